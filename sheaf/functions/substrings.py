@@ -35,16 +35,17 @@ def remove_once(col: Column, words: Sequence[str] = STOP_SUBSTRINGS) -> Column:
 
 
 def delete_until_gone(text: str, word: str) -> str:
-    """Delete the leftmost ``word`` until none is left; linear time with a stack."""
-    if word not in text:
-        return text
+    """Delete the leftmost ``word`` until none is left.
+
+    Nothing before a deleted occurrence contained the word, so the next search can start
+    just before the junction the deletion made.
+    """
     n = len(word)
-    out: list[str] = []
-    for ch in text:
-        out.append(ch)
-        if len(out) >= n and ch == word[-1] and "".join(out[-n:]) == word:
-            del out[-n:]
-    return "".join(out)
+    i = text.find(word)
+    while i >= 0:
+        text = text[:i] + text[i + n:]
+        i = text.find(word, max(0, i - n + 1))
+    return text
 
 
 def _junction_pattern(word: str) -> str:
