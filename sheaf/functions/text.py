@@ -73,3 +73,22 @@ def long_pairs(tokens: Column, min_len: int = 4) -> Column:
 def month_key(ts: Column) -> Column:
     """Calendar month of a timestamp or date as ``yyyy-MM`` text."""
     return F.date_format(ts, "yyyy-MM")
+
+
+def long_tokens_in(text: Column, min_len: int) -> Column:
+    """Tokens of at least ``min_len`` characters, found by one regex pass over the text.
+
+    Same tokens as filtering :func:`tokenize` by length: a token is a run of non-space
+    characters between single spaces or the ends of the text.
+    """
+    return F.regexp_extract_all(text, F.lit(rf"(?<=^| )[^ ]{{{min_len},}}(?= |\z)"), 0)
+
+
+def long_pairs_in(text: Column, min_len: int) -> Column:
+    """``first second`` phrases of adjacent tokens both of at least ``min_len`` characters.
+
+    Same phrases as :func:`long_pairs` over :func:`tokenize`, in one regex pass: a zero-width
+    lookahead at every token start captures the pair starting there, so pairs overlap.
+    """
+    pattern = rf"(?<=^| )(?=([^ ]{{{min_len},}} [^ ]{{{min_len},}})(?: |\z))"
+    return F.regexp_extract_all(text, F.lit(pattern), 1)

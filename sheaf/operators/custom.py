@@ -22,7 +22,9 @@ def expand_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schem
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            yield fn(pdf)
+            out = fn(pdf)
+            if len(out):
+                yield out
 
     return df.mapInPandas(run, schema)
 

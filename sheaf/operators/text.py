@@ -8,18 +8,20 @@ task, not one row per occurrence.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheaf.functions.substrings import STOP_SUBSTRINGS, remove_substrings
 from sheaf.functions.text import (
     clean_text,
-    long_pairs,
+    long_pairs_in,
+    long_tokens_in,
     lower_then_clean,
     month_key,
     strip_line_break,
     tokenize,
-    word_pairs,
 )
 
 MIN_WORD_LEN = 7
@@ -36,7 +38,8 @@ def line_tokens(line: Column) -> Column:
 
 
 def long_words(line: Column, min_len: int = MIN_WORD_LEN) -> Column:
-    return F.filter(line_tokens(line), lambda t: F.length(t) >= min_len)
+    """Cleaned tokens of at least ``min_len`` characters of a prose line."""
+    return long_tokens_in(clean_text(strip_line_break(line)), min_len)
 
 
 def word_counts(lines: DataFrame, min_len: int = MIN_WORD_LEN, line_col: str = "line") -> DataFrame:
@@ -107,10 +110,20 @@ def approx_distinct_words_per_source(lines: DataFrame, rsd: float = 0.01) -> Dat
 
 # ---- forum post bodies -------------------------------------------------------------
 
-def body_tokens(body: Column, stop_mode: str | None = None, stop_words=STOP_SUBSTRINGS) -> Column:
-    """Tokens of a post body: lower-cased, stop substrings optionally deleted, cleaned, split."""
+def body_text(body: Column, stop_mode: str | None = None, stop_words=STOP_SUBSTRINGS) -> Column:
+    """A post body lower-cased, stop substrings optionally deleted, non-letters deleted."""
     text = F.lower(body) if stop_mode is None else remove_substrings(body, stop_words, stop_mode)
-    return tokenize(lower_then_clean(text))
+    return lower_then_clean(text)
+
+
+def body_tokens(body: Column, stop_mode: str | None = None, stop_words=STOP_SUBSTRINGS) -> Column:
+    """Tokens of a post body (see :func:`body_text`), split at single spaces."""
+    return tokenize(body_text(body, stop_mode, stop_words))
+
+
+def body_pairs(body: Column, min_len: int = MIN_PAIR_LEN, stop_mode: str | None = None) -> Column:
+    """Phrases of adjacent long tokens of a post body."""
+    return long_pairs_in(body_text(body, stop_mode), min_len)
 
 
 def phrase_counts(
@@ -124,26 +137,31 @@ def phrase_counts(
 
     The threshold applies after the final merge of the counts (a HAVING clause).
     """
-    pairs = bodies.select(F.explode(long_pairs(body_tokens(F.col(body_col), stop_mode), min_len)).alias("phrase"))
+    pairs = bodies.select(F.explode(body_pairs(F.col(body_col), min_len, stop_mode)).alias("phrase"))
     counts = pairs.groupBy("phrase").agg(F.count(F.lit(1)).alias("count"))
     return counts.where(F.col("count") >= min_count)
 
 
-def _has_length(n: int):
-    return lambda x: F.length(x) == n
+def _count_tokens_of_length(text: Column, n: int) -> Column:
+    """Tokens of exactly ``n`` characters in ``text`` (already right-trimmed of spaces)."""
+    body = rf"[^ ]{{{n}}}" if n else ""
+    return F.size(F.regexp_extract_all(text, F.lit(rf"(?<=^| ){body}(?= |\z)"), 0))
 
 
 def phrase_audit_counts(bodies: DataFrame, min_len: int = MIN_PAIR_LEN, stop_mode: str = "single_pass") -> DataFrame:
     """``metric, value``: tokens of length 0 to 3 (``short_N``) and ``phrases_removed``.
 
-    Computed per body on the token arrays and summed, so no token row is materialised.
+    Counted per body with regex passes over the text and summed, so no token row or
+    array lambda is needed: a body of n tokens has n - 1 adjacent pairs, and the removed
+    ones are those that are not long pairs.
     """
-    toks = body_tokens(F.col("body"), stop_mode)
-    per_body = bodies.select(toks.alias("t")).select(
-        *[F.size(F.filter("t", _has_length(n))).alias(f"short_{n}") for n in range(min_len)],
-        F.size(
-            F.filter(word_pairs(F.col("t")), lambda p: (F.length(p["first"]) < min_len) | (F.length(p["second"]) < min_len))
-        ).alias("phrases_removed"),
+    cleaned = bodies.select(body_text(F.col("body"), stop_mode).alias("c"))
+    trimmed = F.rtrim(F.col("c"))
+    spaces_only = (F.col("c") != "") & (trimmed == "")
+    n_tokens = F.when(spaces_only, 0).otherwise(F.size(F.split(trimmed, " ", -1)))
+    per_body = cleaned.select(
+        *[F.when(spaces_only, 0).otherwise(_count_tokens_of_length(trimmed, n)).alias(f"short_{n}") for n in range(min_len)],
+        (F.greatest(n_tokens - 1, F.lit(0)) - F.size(long_pairs_in(F.col("c"), min_len))).alias("phrases_removed"),
     )
     names = [f"short_{n}" for n in range(min_len)] + ["phrases_removed"]
     totals = per_body.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in names])
@@ -151,13 +169,23 @@ def phrase_audit_counts(bodies: DataFrame, min_len: int = MIN_PAIR_LEN, stop_mod
 
 
 def rejected_phrases(bodies: DataFrame, prefix: str = "j", min_len: int = MIN_PAIR_LEN, stop_mode: str = "single_pass") -> DataFrame:
-    """``post_id, pos, first, second`` of each pair failing the length test with a word starting ``prefix``."""
-    pairs = F.filter(
-        word_pairs(body_tokens(F.col("body"), stop_mode)),
-        lambda p: ((F.length(p["first"]) < min_len) | (F.length(p["second"]) < min_len))
-        & (p["first"].startswith(prefix) | p["second"].startswith(prefix)),
+    """``post_id, pos, first, second`` of each pair failing the length test with a word starting ``prefix``.
+
+    Only bodies holding a token that starts with ``prefix`` are split into pairs; the pairs
+    are exploded with their positions and filtered by native expressions.
+    """
+    tok = bodies.select("post_id", body_text(F.col("body"), stop_mode).alias("c")).where(
+        F.col("c").rlike("(^| )" + re.escape(prefix))
+    ).select("post_id", tokenize(F.col("c")).alias("t"))
+    n = F.size("t")
+    zipped = F.arrays_zip(F.slice("t", 1, n - 1).alias("first"), F.slice("t", 2, n - 1).alias("second"))
+    pairs = tok.where(n >= 2).select("post_id", F.posexplode(zipped).alias("i", "p"))
+    first, second = F.col("p.first"), F.col("p.second")
+    fails = (F.length(first) < min_len) | (F.length(second) < min_len)
+    starts = first.startswith(prefix) | second.startswith(prefix)
+    return pairs.where(fails & starts).select(
+        "post_id", (F.col("i") + 1).cast("int").alias("pos"), first.alias("first"), second.alias("second")
     )
-    return bodies.select("post_id", F.inline(pairs)).select("post_id", "pos", "first", "second")
 
 
 def phrase_trends_by_month(bodies: DataFrame, min_count: int = 20, min_len: int = MIN_PAIR_LEN) -> DataFrame:
@@ -165,7 +193,7 @@ def phrase_trends_by_month(bodies: DataFrame, min_count: int = 20, min_len: int
     rows = bodies.where(F.col("created").isNotNull())
     pairs = rows.select(
         month_key(F.col("created")).alias("month"),
-        F.explode(long_pairs(body_tokens(F.col("body")), min_len)).alias("phrase"),
+        F.explode(body_pairs(F.col("body"), min_len)).alias("phrase"),
     )
     counts = pairs.groupBy("month", "phrase").agg(F.count(F.lit(1)).alias("count"))
     return counts.where(F.col("count") >= min_count)
@@ -179,7 +207,7 @@ def frequent_phrases(bodies: DataFrame, support: float = 0.001, min_len: int = M
     candidates, at most ``1/support`` of them, are broadcast and counted exactly in a
     second pass, which also yields the total number of pairs.
     """
-    pairs = bodies.select(F.explode(long_pairs(body_tokens(F.col("body")), min_len)).alias("phrase"))
+    pairs = bodies.select(F.explode(body_pairs(F.col("body"), min_len)).alias("phrase"))
     candidates = pairs.stat.freqItems(["phrase"], support).select(F.explode("phrase_freqItems").alias("cand"))
     tagged = pairs.join(F.broadcast(candidates), pairs["phrase"] == candidates["cand"], "left")
     grouped = tagged.groupBy("cand").agg(F.count(F.lit(1)).alias("count"))
