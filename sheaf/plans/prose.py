@@ -130,11 +130,15 @@ USER_ROW_EXPANSION_SQL = WORD_COUNTS_BY_SOURCE_SQL
 
 # ---- jobs with paths ---------------------------------------------------------------
 
-def run_word_count(spark: SparkSession, input_path: str, output_path: str, min_len: int = 7) -> None:
+def _prose(spark: SparkSession, path: str, fmt: str) -> DataFrame:
+    return spark.read.parquet(path) if fmt == "parquet" else read_lines(spark, path)
+
+
+def run_word_count(spark: SparkSession, input_path: str, output_path: str, min_len: int = 7, fmt: str = "lines") -> None:
     """Read every line of every file in ``input_path``; write ``word<TAB>count`` lines."""
-    write_key_value(text.word_counts(read_lines(spark, input_path), min_len), output_path, "word", "count")
+    write_key_value(text.word_counts(_prose(spark, input_path, fmt), min_len), output_path, "word", "count")
 
 
-def run_vowel_count(spark: SparkSession, input_path: str, output_path: str) -> None:
+def run_vowel_count(spark: SparkSession, input_path: str, output_path: str, fmt: str = "lines") -> None:
     """Read every line of every file in ``input_path``; write ``vowel<TAB>count`` lines."""
-    write_key_value(text.vowel_counts(read_lines(spark, input_path)), output_path, "vowel", "count")
+    write_key_value(text.vowel_counts(_prose(spark, input_path, fmt)), output_path, "vowel", "count")

@@ -8,7 +8,7 @@ classified in one pass with no per-row Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheaf.functions.fields import parse_int, parse_long
@@ -77,28 +77,43 @@ def parse_dump_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
+LINE_KEYS = ("post_id", "line", "clean_line", *POST_COLUMNS[1:])
+
+
+def count_copies(valid: DataFrame) -> DataFrame:
+    """Valid parsed lines grouped by id and text, with ``copies``, the times each occurs."""
+    return valid.groupBy(*LINE_KEYS).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def resolve_ids(copies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(posts, duplicate rejects) from distinct valid lines with their copy counts.
+
+    An id whose valid lines (CR removed) all have one text gives one post; an id with
+    several different texts sends every copy of each of its lines to the rejects. The
+    number of texts per id comes from two aggregations, never from collecting an id's
+    lines in one task, so an id shared by a huge number of lines stays cheap.
+    """
+    variants = (
+        copies.select("post_id", "clean_line").distinct().groupBy("post_id").agg(F.count(F.lit(1)).alias("variants"))
+    )
+    marked = copies.join(variants, "post_id", "inner")
+    posts = marked.where(F.col("variants") == 1).select(*POST_COLUMNS).distinct()
+    dups = marked.where(F.col("variants") > 1).select(
+        F.explode(F.array_repeat(F.col("line"), F.col("copies").cast("int"))).alias("line"),
+        F.lit("duplicate_id").alias("reason"),
+    )
+    return posts, dups
+
+
 def split_dump(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame, DataFrame]:
     """(posts, rejects) of a dump.
 
     posts: one row per distinct valid line (repeats once), keyed by post id.
     rejects: ``line, reason`` per failing line, repeats as often as they occur; a valid line
     whose id another different valid line also has is rejected as ``duplicate_id``.
-
-    Valid lines are shuffled once by id; the grouping of repeats and the per-id check both
-    reuse that partitioning.
     """
     parsed = parse_dump_lines(lines, line_col)
     bad = parsed.where(F.col("reason").isNotNull()).select("line", "reason")
-
-    valid = parsed.where(F.col("reason").isNull()).drop("reason").repartition("post_id")
-    copies = valid.groupBy("post_id", "line", "clean_line", *POST_COLUMNS[1:]).agg(F.count(F.lit(1)).alias("copies"))
-    by_id = Window.partitionBy("post_id")
-    marked = copies.withColumn("variants", F.size(F.collect_set("clean_line").over(by_id))).withColumn(
-        "pick", F.row_number().over(by_id.orderBy("line"))
-    )
-    posts = marked.where((F.col("variants") == 1) & (F.col("pick") == 1)).select(*POST_COLUMNS)
-    dup = marked.where(F.col("variants") > 1).select(
-        F.explode(F.array_repeat(F.col("line"), F.col("copies").cast("int"))).alias("line"),
-        F.lit("duplicate_id").alias("reason"),
-    )
-    return posts, bad.unionByName(dup)
+    copies = count_copies(parsed.where(F.col("reason").isNull()).drop("reason"))
+    posts, dups = resolve_ids(copies)
+    return posts, bad.unionByName(dups)

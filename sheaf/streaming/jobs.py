@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from sheaf.functions.loans import is_late
 from sheaf.functions.text import month_key
 from sheaf.operators.text import long_words
-from sheaf.sources.forum_dump import POST_COLUMNS, parse_dump_lines
+from sheaf.sources.forum_dump import LINE_KEYS, count_copies, parse_dump_lines, resolve_ids
 from sheaf.streaming import table as vtable
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -84,21 +84,6 @@ def payment_totals_updates(payments: DataFrame) -> DataFrame:
 
 # ---- the dump ingest -----------------------------------------------------------------
 
-def _derive_posts_and_dups(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    from pyspark.sql import Window
-
-    by_id = Window.partitionBy("post_id")
-    marked = lines.withColumn("variants", F.size(F.collect_set("clean_line").over(by_id))).withColumn(
-        "pick", F.row_number().over(by_id.orderBy("line"))
-    )
-    posts = marked.where((F.col("variants") == 1) & (F.col("pick") == 1)).select(*POST_COLUMNS)
-    dups = marked.where(F.col("variants") > 1).select(
-        F.explode(F.array_repeat(F.col("line"), F.col("copies").cast("int"))).alias("line"),
-        F.lit("duplicate_id").alias("reason"),
-    )
-    return posts, dups
-
-
 def start_dump_ingest(
     lines: DataFrame, root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -110,18 +95,17 @@ def start_dump_ingest(
     each batch; ``root/bad/batch=N`` holds the lines that fail a rule.
     """
     spark = lines.sparkSession
-    line_keys = ["post_id", "line", "clean_line", *POST_COLUMNS[1:]]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_dump_lines(batch)
         bad = parsed.where(F.col("reason").isNotNull()).select("line", "reason")
         bad.write.mode("overwrite").parquet(f"{root}/bad/batch={batch_id:012d}")
-        fresh = parsed.where(F.col("reason").isNull()).groupBy(*line_keys).agg(F.count(F.lit(1)).alias("copies"))
+        fresh = count_copies(parsed.where(F.col("reason").isNull()).drop("reason"))
         before = vtable.read_table(spark, f"{root}/lines", fresh.schema, before=batch_id)
-        ledger = before.unionByName(fresh).groupBy(*line_keys).agg(F.sum("copies").cast("bigint").alias("copies"))
+        ledger = before.unionByName(fresh).groupBy(*LINE_KEYS).agg(F.sum("copies").cast("bigint").alias("copies"))
         vtable.replace(f"{root}/lines", ledger, batch_id)
         saved = spark.read.parquet(vtable.version_path(f"{root}/lines", batch_id))
-        posts, dups = _derive_posts_and_dups(saved)
+        posts, dups = resolve_ids(saved)
         vtable.replace(f"{root}/posts", posts, batch_id)
         vtable.replace(f"{root}/dup_rejects", dups, batch_id)
 
