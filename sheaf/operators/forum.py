@@ -173,3 +173,9 @@ def top_answer_per_thread(posts: DataFrame, votes: DataFrame) -> DataFrame:
         F.col("best.votes").cast("bigint").alias("votes"),
         "answers",
     )
+
+
+def posts_per_type_by_month(posts: DataFrame) -> DataFrame:
+    """``month, post_type, posts``: posts (one copy each) of every type per month of creation."""
+    p = one_copy(posts.where(F.col("post_type").isNotNull() & F.col("created").isNotNull()), "post_type", "created")
+    return p.groupBy(month_key(F.col("created")).alias("month"), "post_type").agg(F.count(F.lit(1)).alias("posts"))

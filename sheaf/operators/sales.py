@@ -58,3 +58,15 @@ def region_monthly_revenue(sales: DataFrame) -> DataFrame:
         F.sum("quantity").cast("bigint").alias("quantity"),
         F.sum(F.col("quantity").cast("decimal(10,0)") * F.col("price")).cast("decimal(38,3)").alias("revenue"),
     )
+
+
+def order_count_histogram(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """``orders, customers``: how many customers placed each number of orders (0 included).
+
+    Refund rows count as orders; orders of unknown customers are left out.
+    """
+    per = orders.groupBy("cust_id").agg(F.count(F.lit(1)).alias("n"))
+    joined = customers.select("cust_id").join(per, "cust_id", "left")
+    return joined.groupBy(F.coalesce("n", F.lit(0)).cast("bigint").alias("orders")).agg(
+        F.count(F.lit(1)).alias("customers")
+    )

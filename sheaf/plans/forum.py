@@ -437,3 +437,14 @@ UNION ALL SELECT 'months', month, questions FROM ({QUESTIONS_BY_MONTH_SQL}) b
 UNION ALL SELECT 'busy', CAST(thread_id AS VARCHAR), responses FROM {THREADS_SQL} c WHERE responses >= 20
 UNION ALL SELECT 'unanswered', CAST(post_id AS VARCHAR), CAST(NULL AS BIGINT) FROM ({UNANSWERED_POSTS_SQL}) d
 """
+
+
+def posts_per_type_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts of every type per month, to follow how answers and other kinds track questions."""
+    return forum.posts_per_type_by_month(_posts(spark, tables_dir))
+
+
+POSTS_PER_TYPE_BY_MONTH_SQL = f"""
+SELECT strftime(created, '%Y-%m') AS month, post_type, CAST(COUNT(*) AS BIGINT) AS posts
+FROM {POSTS_SQL} p WHERE post_type IS NOT NULL AND created IS NOT NULL GROUP BY 1, 2
+"""

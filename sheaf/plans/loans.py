@@ -226,3 +226,11 @@ def run_loan_risk(
 def loan_nonrepayment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chance that a loan starting from 2012 on is not fully repaid, learnt from earlier loans."""
     return ops.nonrepayment_scores(loan_summaries_build(spark, tables_dir))
+
+
+def loan_risk_by_term(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status percentages per rating and loan term, to compare short and long loans."""
+    return ops.risk_metrics(loan_summaries_build(spark, tables_dir), ["rating", "term"])
+
+
+LOAN_RISK_BY_TERM_SQL = _pct_sql(SUMMARIES_SQL, "rating, term")

@@ -112,3 +112,16 @@ def run_region_quantity(
     else:
         write_table(result, url, "results", properties, mode="append", column_types="region VARCHAR(64)")
     return result
+
+
+def customer_order_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers placed each number of orders, zero included."""
+    return sales.order_count_histogram(*_shop(spark, tables_dir))
+
+
+CUSTOMER_ORDER_HISTOGRAM_SQL = """
+SELECT CAST(COALESCE(o.n, 0) AS BIGINT) AS orders, CAST(COUNT(*) AS BIGINT) AS customers
+FROM shop_customers c LEFT JOIN (SELECT cust_id, COUNT(*) AS n FROM shop_orders GROUP BY cust_id) o
+  ON o.cust_id = c.cust_id
+GROUP BY 1
+"""
