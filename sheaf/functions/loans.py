@@ -46,3 +46,9 @@ def parse_rating(rating: Column, missing: str = "x", default: int = 5) -> Column
     """Rating text to an integer: exactly ``missing`` becomes ``default``; non-integers null."""
     as_int = F.when(rating.rlike(r"^[+-]?[0-9]{1,10}$"), rating.try_cast("int"))
     return F.when(rating == missing, F.lit(default)).otherwise(as_int).cast("int")
+
+
+def loan_date(text: Column, legacy_calendar: bool = False) -> Column:
+    """``y-m-d`` text to a date; with ``legacy_calendar`` read as the lenient calendar does."""
+    d = F.try_to_date(text, "yyyy-M-d")
+    return legacy_date(d) if legacy_calendar else d

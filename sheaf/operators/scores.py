@@ -66,11 +66,8 @@ def school_ranks(averages: DataFrame) -> DataFrame:
 def top_school_passing(scores: DataFrame, above: int = PASS_ABOVE) -> DataFrame:
     """Top school per exact subject over passing rows, subject upper-cased after grouping."""
     top = top_school_per_subject(school_subject_averages(passing_scores(scores, above)))
-    return top.select(
-        F.col("subject").alias("source_subject"),
-        F.upper("subject").alias("subject"),
-        "school",
-        "mean_score",
+    return uppercase_keys(top.withColumn("source_subject", F.col("subject"))).select(
+        "source_subject", "subject", "school", "mean_score"
     )
 
 
@@ -171,3 +168,8 @@ def handoff_key(averages: DataFrame) -> DataFrame:
 def top_school_lines(top: DataFrame) -> DataFrame:
     """``subject`` and the ``school - mean`` label of the published report."""
     return top.select("subject", report_label(F.col("school"), F.col("mean_score")).alias("label"))
+
+
+def uppercase_keys(df: DataFrame, col: str = "subject") -> DataFrame:
+    """Upper-case a key after aggregation, so groups that differ in case stay apart."""
+    return df.withColumn(col, F.upper(col))

@@ -139,7 +139,7 @@ def phrase_counts(
     """
     pairs = bodies.select(F.explode(body_pairs(F.col(body_col), min_len, stop_mode)).alias("phrase"))
     counts = pairs.groupBy("phrase").agg(F.count(F.lit(1)).alias("count"))
-    return counts.where(F.col("count") >= min_count)
+    return frequent_only(counts, min_count)
 
 
 def _count_tokens_of_length(text: Column, n: int) -> Column:
@@ -217,3 +217,8 @@ def frequent_phrases(bodies: DataFrame, support: float = 0.001, min_len: int = M
         .where(F.col("cand").isNotNull() & (F.col("count") >= F.col("_total") * support))
         .select(F.col("cand").alias("phrase"), "count")
     )
+
+
+def frequent_only(counts: DataFrame, min_count: int = MIN_PHRASE_COUNT, col: str = "count") -> DataFrame:
+    """Keep rows whose final (fully merged) count is at least ``min_count``."""
+    return counts.where(F.col(col) >= min_count)

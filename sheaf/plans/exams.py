@@ -9,7 +9,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from sheaf.operators import custom, scores
 from sheaf.plans.common import read_input
 from sheaf.session import shared_dir
-from sheaf.sources.lines import read_key_value, write_key_value
+from sheaf.sources.lines import read_key_value, split_composite_key, write_key_value
 from sheaf.sources.sequence import read_sequence_file, write_sequence_file
 from sheaf.sources.tables import table
 
@@ -296,13 +296,9 @@ def run_top_school(
         stage2 = read_averages_binary(spark, intermediate_path)
     else:
         write_key_value(scores.handoff_key(averages), intermediate_path, "key", "mean_score")
-        kv = read_key_value(spark, intermediate_path)
+        kv = read_key_value(spark, intermediate_path).withColumn("value", F.col("value").cast("double"))
         # the key is split at its last comma: school names may hold commas, subjects do not
-        stage2 = kv.select(
-            F.regexp_extract("key", r"^(.*),([^,]*)$", 1).alias("school"),
-            F.regexp_extract("key", r"^(.*),([^,]*)$", 2).alias("subject"),
-            F.col("value").cast("double").alias("mean_score"),
-        )
+        stage2 = split_composite_key(kv, "key", ["school", "subject"]).withColumnRenamed("value", "mean_score")
     top = scores.top_school_per_subject(stage2)
     write_key_value(scores.top_school_lines(top), output_path, "subject", "label")
 

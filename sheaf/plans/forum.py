@@ -11,7 +11,7 @@ from sheaf.operators import forum, text
 from sheaf.plans.common import read_input
 from sheaf.sources.forum_dump import split_dump
 from sheaf.sources.jdbc import write_table
-from sheaf.sources.lines import write_key_value, write_keys
+from sheaf.sources.lines import key_ordered, write_key_value, write_keys
 from sheaf.sources.tables import table
 
 POST_SCHEMA = StructType(
@@ -336,7 +336,7 @@ def run_forum_combined(spark: SparkSession, input_path: str, output_root: str) -
 def run_vote_totals(spark: SparkSession, input_path: str, output_path: str, fmt: str = "parquet") -> None:
     """Write ``id<TAB>total`` lines ordered by id as text."""
     totals = forum.net_votes(read_input(spark, input_path, VOTE_SCHEMA, fmt, sep="\t"))
-    write_key_value(totals.orderBy(F.col("post_id").cast("string")), output_path, "post_id", "votes")
+    write_key_value(key_ordered(totals, "post_id", as_text=True), output_path, "post_id", "votes")
 
 
 def run_popular_questions(spark: SparkSession, totals_path: str, posts_path: str, output_path: str, above: int = 100) -> None:

@@ -80,3 +80,25 @@ def write_keys(df: DataFrame, path: str, key: str | Column, trailing_tab: bool =
 
 def _quote(sep: str) -> str:
     return re.escape(sep)
+
+
+def split_composite_key(df: DataFrame, col: str, names: list[str], sep: str = ",") -> DataFrame:
+    """Split a stored ``a,b`` key back into columns; the last field takes no separator.
+
+    The split is at the last ``sep`` for two names, so a first part holding commas survives.
+    """
+    key = F.col(col)
+    if len(names) == 2:
+        esc = re.escape(sep)
+        pattern = rf"^(.*){esc}([^{esc}]*)$"
+        parts = [F.regexp_extract(key, pattern, 1), F.regexp_extract(key, pattern, 2)]
+    else:
+        arr = F.split(key, re.escape(sep), len(names))
+        parts = [F.get(arr, i) for i in range(len(names))]
+    rest = [c for c in df.columns if c != col]
+    return df.select(*[p.alias(n) for p, n in zip(parts, names)], *rest)
+
+
+def key_ordered(df: DataFrame, key: str, as_text: bool = False) -> DataFrame:
+    """Sort by key before a sink: numerically, or bytewise as text (``1, 10, 1000, 2``)."""
+    return df.orderBy(F.col(key).cast("string") if as_text else F.col(key))

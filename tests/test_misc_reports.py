@@ -116,3 +116,50 @@ def test_streamed_word_counts_vs_custom(spark, sf001):
     a = prose.user_row_expansion(spark, sf001)
     b = prose.word_counts_by_source(spark, sf001)
     assert_same_rows([tuple(r) for r in a.collect()], [tuple(r) for r in b.collect()])
+
+
+def test_customer_totals_job_reads_tagged_text(spark, scratch):
+    from sheaf.plans.shop import run_customer_totals
+
+    # made-up customer and sale lines
+    c, s = os.path.join(scratch, "countries.txt"), os.path.join(scratch, "sales.txt")
+    with open(c, "w") as f:
+        f.write("1,France\n2,Peru\n3,France\n")
+    with open(s, "w") as f:
+        f.write("1,10.50\n1,-0.50\n2,3.25\n9,99.00\n")
+    out = os.path.join(scratch, "out")
+    run_customer_totals(spark, c, s, out)
+    got = sorted(r["line"] for r in read_lines(spark, out).collect())
+    assert got == ["France\t0.00", "France\t10.00", "Peru\t3.25"]
+
+
+def test_single_value_sequence_file(spark, scratch):
+    from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+
+    from sheaf.sources.sequence import read_sequence_file, write_sequence_file
+
+    df = spark.createDataFrame([("a,b", 1.5), ("c", -2.0)], "k string, v double")
+    path = os.path.join(scratch, "seq")
+    write_sequence_file(df, path, key="k", value="v")
+    schema = StructType([StructField("k", StringType()), StructField("v", DoubleType())])
+    back = read_sequence_file(spark, path, schema, key="k", value="v")
+    assert sorted(tuple(r) for r in back.collect()) == [("a,b", 1.5), ("c", -2.0)]
+
+
+def test_composite_key_and_order(spark):
+    from sheaf.sources.lines import key_ordered, split_composite_key
+
+    df = spark.createDataFrame([("St. Mary, North,art", 1.0)], "key string, v double")
+    assert tuple(split_composite_key(df, "key", ["school", "subject"]).first()) == ("St. Mary, North", "art", 1.0)
+    ids = spark.createDataFrame([(2,), (10,), (1,), (1000,)], "id long")
+    assert [r[0] for r in key_ordered(ids, "id", as_text=True).collect()] == [1, 10, 1000, 2]
+
+
+def test_loan_date_text(spark):
+    import datetime as dt
+
+    from sheaf.functions.loans import loan_date
+
+    df = spark.createDataFrame([("2014-01-31",), ("2014-1-5",), ("bad",)], "s string")
+    got = [tuple(r) for r in df.select(loan_date(F.col("s")), loan_date(F.col("s"), legacy_calendar=True)).collect()]
+    assert got == [(dt.date(2014, 1, 31), dt.date(2014, 3, 3)), (dt.date(2014, 1, 5), dt.date(2014, 2, 5)), (None, None)]
