@@ -1,8 +1,11 @@
 """The dump parser: each rule on a hand-made line, and the whole table against plain Python."""
 
 import datetime as dt
+import os
 import re
 
+import pytest
+
 from sheaf.sources.forum_dump import split_dump
 
 
@@ -120,8 +123,12 @@ def test_lines_match_plain_python(spark):
     assert got_rejects == sorted(want_rejects)
 
 
-def test_table_matches_plain_python(spark, sf001):
-    lines = [r["line"] for r in spark.read.parquet(f"{sf001}/forum_export_lines.parquet").collect()]
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_table_matches_plain_python(spark, data_root, folder):
+    path = os.path.join(data_root, folder, "forum_export_lines.parquet")
+    if not os.path.exists(path):
+        pytest.skip("no such table")
+    lines = [r["line"] for r in spark.read.parquet(path).collect()]
     got_posts, got_rejects = _collect(spark, lines)
     want_posts, want_rejects = _brute(lines)
     assert got_posts == sorted(want_posts)

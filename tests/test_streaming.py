@@ -99,3 +99,47 @@ def test_replayed_batch_rewrites_same_version(spark, scratch):
     vtable.upsert(spark, root, b, ["k"], 1)  # the same batch again after a restart
     got = sorted(tuple(r) for r in vtable.read_table(spark, root, a.schema).collect())
     assert got == [(1, 5), (2, 9)]
+
+
+def _drop_last_commit(checkpoint):
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        p = os.path.join(commits, name)
+        if os.path.exists(p):
+            os.remove(p)
+    return last
+
+
+def test_batch_replayed_after_crash_is_not_counted_twice(spark, sf001, scratch):
+    folder = os.path.join(scratch, "in")
+    src_file = os.path.join(sf001, "post_votes.parquet")
+    _split_into_files(src_file, folder, 3)
+    schema = spark.read.parquet(src_file).schema
+    root = os.path.join(scratch, "out")
+    src = jobs.stream_files(spark, folder, schema, max_files_per_trigger=1)
+    jobs.start_upsert(jobs.vote_totals_updates(src), f"{root}/table", ["post_id"], f"{root}/ck").awaitTermination()
+    replayed = _drop_last_commit(f"{root}/ck")
+    src = jobs.stream_files(spark, folder, schema, max_files_per_trigger=1)
+    jobs.start_upsert(jobs.vote_totals_updates(src), f"{root}/table", ["post_id"], f"{root}/ck").awaitTermination()
+    assert replayed in vtable.complete_versions(spark, f"{root}/table")
+    got = vtable.read_table(spark, f"{root}/table", jobs.vote_totals_updates(src).schema)
+    want = forum.net_votes(spark.read.parquet(src_file))
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+
+
+def test_dump_batch_replayed_after_crash(spark, sf001, scratch):
+    folder = os.path.join(scratch, "in")
+    src_file = os.path.join(sf001, "forum_export_lines.parquet")
+    _split_into_files(src_file, folder, 3)
+    schema = spark.read.parquet(src_file).schema
+    root = os.path.join(scratch, "out")
+    src = jobs.stream_files(spark, folder, schema, max_files_per_trigger=1)
+    jobs.start_dump_ingest(src, f"{root}/t", f"{root}/ck").awaitTermination()
+    _drop_last_commit(f"{root}/ck")
+    src = jobs.stream_files(spark, folder, schema, max_files_per_trigger=1)
+    jobs.start_dump_ingest(src, f"{root}/t", f"{root}/ck").awaitTermination()
+    posts, quarantine = jobs.dump_ingest_results(spark, f"{root}/t", POST_SCHEMA)
+    want_posts, want_rejects = split_dump(spark.read.parquet(src_file))
+    assert_same_rows([tuple(r) for r in posts.collect()], [tuple(r) for r in want_posts.collect()])
+    assert_same_rows([tuple(r) for r in quarantine.collect()], [tuple(r) for r in want_rejects.collect()])
