@@ -109,6 +109,7 @@ def scores_in_order(scores: DataFrame) -> DataFrame:
     The rank is 1 plus the number of rows of the subject with a strictly greater score. It
     is computed from per-(subject, score) counts, so no task ever holds a whole subject;
     the counts are joined back (AQE broadcasts them when their measured size is small).
+    The final order is a range-partitioned sort.
     """
     rows = scores.where(F.col("subject").isNotNull() & F.col("score").isNotNull())
     counts = rows.groupBy("subject", "score").agg(F.count(F.lit(1)).alias("_n"))
@@ -116,10 +117,12 @@ def scores_in_order(scores: DataFrame) -> DataFrame:
     ranks = counts.select(
         "subject", "score", (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("bigint").alias("rank_in_subject")
     )
+    # order among equal scores is free; the extra sort keys let the range partitioner split
+    # a (subject, score) group that is too large for one task
     return (
         rows.join(ranks, ["subject", "score"], "inner")
         .select("student_id", "school", "subject", "score", "rank_in_subject")
-        .orderBy(F.asc("subject"), F.desc("score"))
+        .orderBy(F.asc("subject"), F.desc("score"), F.asc("student_id"), F.asc("school"))
     )
 
 
