@@ -245,3 +245,38 @@ def nonrepayment_scores(summaries: DataFrame, split_date: str = "2012-01-01") ->
     ).fit(train)
     out = model.transform(score)
     return out.select("loan_id", vector_to_array("probability")[1].alias("p_nonrepaid"))
+
+
+def vintage_curves(ratings: DataFrame, loans: DataFrame, payments: DataFrame) -> DataFrame:
+    """``start_year, rating, pay_no, loans, repaid, repaid_share`` per loan cohort.
+
+    A loan is repaid at the first payment number at which its cumulative received amount
+    (payments in pay_no order, one copy each) reaches what it borrowed. ``repaid`` counts
+    the cohort's loans repaid at or before ``pay_no``; ``loans`` is the cohort size.
+    The running sum is a window per loan (a loan's own payments); the cumulative counts
+    run over per-cohort totals, one row per payment number.
+    """
+    from pyspark.sql import Window
+
+    rated = loans.select("loan_id", "start_date", "borrowed").join(impute_ratings(ratings), "loan_id", "inner")
+    p = distinct_payments(payments, "received_amount").join(rated.select("loan_id", "borrowed"), "loan_id", "inner")
+    running = Window.partitionBy("loan_id").orderBy("pay_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    p = p.withColumn("cum", F.sum("received_amount").over(running))
+    repaid_at = p.groupBy("loan_id").agg(F.min(F.when(F.col("cum") >= F.col("borrowed"), F.col("pay_no"))).alias("repaid_at"))
+    cohort = rated.join(repaid_at, "loan_id", "left").select(
+        F.year("start_date").alias("start_year"), "rating", "repaid_at"
+    )
+    per_step = cohort.groupBy("start_year", "rating", "repaid_at").agg(F.count(F.lit(1)).alias("n"))
+    by_cohort = Window.partitionBy("start_year", "rating")
+    upto = by_cohort.orderBy("repaid_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = per_step.withColumn("loans", F.sum("n").over(by_cohort)).withColumn(
+        "repaid", F.sum(F.when(F.col("repaid_at").isNotNull(), F.col("n")).otherwise(0)).over(upto)
+    )
+    return out.where(F.col("repaid_at").isNotNull()).select(
+        F.col("start_year").cast("int"),
+        "rating",
+        F.col("repaid_at").cast("int").alias("pay_no"),
+        F.col("loans").cast("bigint"),
+        F.col("repaid").cast("bigint"),
+        (F.col("repaid").cast("double") / F.col("loans")).alias("repaid_share"),
+    )

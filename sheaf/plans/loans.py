@@ -234,3 +234,32 @@ def loan_risk_by_term(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 LOAN_RISK_BY_TERM_SQL = _pct_sql(SUMMARIES_SQL, "rating, term")
+
+
+def loan_vintage_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cumulative share of each start-year and rating cohort fully repaid by payment number."""
+    return ops.vintage_curves(*_inputs(spark, tables_dir))
+
+
+LOAN_VINTAGE_CURVES_SQL = f"""
+WITH rated AS (
+  SELECT l.loan_id, l.start_date, l.borrowed, r.rating FROM loans l
+  JOIN {RATINGS_SQL} r ON r.loan_id = l.loan_id AND r.rating IS NOT NULL),
+cum AS (
+  SELECT p.loan_id, p.pay_no, rt.borrowed,
+         SUM(p.received_amount) OVER (PARTITION BY p.loan_id ORDER BY p.pay_no
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS c
+  FROM (SELECT DISTINCT loan_id, pay_no, received_amount FROM loan_payments) p JOIN rated rt ON rt.loan_id = p.loan_id),
+firsts AS (SELECT loan_id, MIN(CASE WHEN c >= borrowed THEN pay_no END) AS repaid_at FROM cum GROUP BY loan_id),
+steps AS (
+  SELECT CAST(year(rt.start_date) AS INTEGER) AS start_year, rt.rating, a.repaid_at, COUNT(*) AS n
+  FROM rated rt LEFT JOIN firsts a ON a.loan_id = rt.loan_id GROUP BY 1, 2, 3)
+SELECT start_year, rating, CAST(repaid_at AS INTEGER) AS pay_no,
+       CAST(SUM(n) OVER (PARTITION BY start_year, rating) AS BIGINT) AS loans,
+       CAST(SUM(CASE WHEN repaid_at IS NOT NULL THEN n ELSE 0 END) OVER (PARTITION BY start_year, rating ORDER BY repaid_at
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS repaid,
+       CAST(SUM(CASE WHEN repaid_at IS NOT NULL THEN n ELSE 0 END) OVER (PARTITION BY start_year, rating ORDER BY repaid_at
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE)
+         / SUM(n) OVER (PARTITION BY start_year, rating) AS repaid_share
+FROM steps QUALIFY repaid_at IS NOT NULL
+"""
