@@ -119,3 +119,7 @@ def main(argv: list[str] | None = None) -> None:
         print(json.dumps(result))
     elif isinstance(result, int):
         print(result)
+
+
+if __name__ == "__main__":
+    main()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
@@ -12,6 +11,7 @@ from sheaf.plans.common import read_input
 from sheaf.sources.forum_dump import split_dump
 from sheaf.sources.jdbc import write_table
 from sheaf.sources.lines import key_ordered, write_key_value, write_keys
+from sheaf.session import shared_dir
 from sheaf.sources.tables import table
 
 POST_SCHEMA = StructType(
@@ -320,17 +320,16 @@ def run_thread_report(spark: SparkSession, input_path: str, output_path: str, mo
 def run_forum_combined(spark: SparkSession, input_path: str, output_root: str) -> None:
     """All four forum reports from one read of the posts, written to four outputs.
 
-    The deduplicated posts are kept (memory, then disk) while the four reports run.
+    The posts are deduplicated once and written to the shared checkpoint folder; the four
+    reports read that table, so a lost executor costs a re-read, not a re-parse.
     """
-    posts = spark.read.parquet(input_path).distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        r = forum_reports(posts)
-        write_key_value(r["phrases"], f"{output_root}/phrases", "phrase", "count")
-        write_key_value(r["months"], f"{output_root}/months", "month", "questions")
-        write_keys(r["busy"], f"{output_root}/busy", "thread_id")
-        write_keys(r["unanswered"], f"{output_root}/unanswered", "post_id")
-    finally:
-        posts.unpersist()
+    shared = shared_dir(spark, "forum-posts")
+    spark.read.parquet(input_path).distinct().write.parquet(shared)
+    r = forum_reports(spark.read.parquet(shared))
+    write_key_value(r["phrases"], f"{output_root}/phrases", "phrase", "count")
+    write_key_value(r["months"], f"{output_root}/months", "month", "questions")
+    write_keys(r["busy"], f"{output_root}/busy", "thread_id")
+    write_keys(r["unanswered"], f"{output_root}/unanswered", "post_id")
 
 
 def run_vote_totals(spark: SparkSession, input_path: str, output_path: str, fmt: str = "parquet") -> None:

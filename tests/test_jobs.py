@@ -75,3 +75,12 @@ def test_phrase_audit_job(spark, sf0001, scratch):
     want = {r["metric"]: r["value"] for r in forum.phrase_audit_counts(spark, sf0001).collect()}
     assert counters == want
     assert spark.read.parquet(os.path.join(scratch, "log")).count() == forum.rejected_j_phrases(spark, sf0001).count()
+
+
+def test_forum_combined_job(spark, sf0001, scratch):
+    out = os.path.join(scratch, "out")
+    main(["forum-combined", f"{sf0001}/forum_posts.parquet", out])
+    months = {r["key"]: int(r["value"]) for r in read_key_value(spark, f"{out}/months").collect()}
+    assert months == {r["month"]: r["questions"] for r in forum.questions_by_month_report(spark, sf0001).collect()}
+    unanswered = {int(r["line"]) for r in read_lines(spark, f"{out}/unanswered").collect()}
+    assert unanswered == {r[0] for r in forum.unanswered_posts_report(spark, sf0001).collect()}
