@@ -1,7 +1,7 @@
 """Ready-made reports over a folder of Parquet tables, and job entry points taking paths.
 
 Each report is a function ``(spark, tables_dir) -> DataFrame`` that reads the tables it
-needs from ``tables_dir`` and returns one lazy plan. Next to some reports sits reference
-SQL (a module constant ending in ``_SQL``) that states the same result for an independent
+needs from ``tables_dir`` and returns one lazy plan. Next to most reports sits an SQL
+statement of the same result (a module constant ending in ``_SQL``) for an independent
 engine; the tests compare the two.
 """

@@ -221,7 +221,7 @@ def _mean_of_group(pdf):
 
 
 def user_group_reduce(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Subject means by caller code: a type-keeping (total, n) combiner, then a reducer."""
+    """Subject means by caller code: a type-keeping (total, n) combiner, then a final reduce."""
     rows = _scores(spark, tables_dir).where(F.col("subject").isNotNull() & F.col("score").isNotNull())
     start = rows.select("subject", F.col("score").cast("double").alias("total"), F.lit(1).cast("bigint").alias("n"))
     return custom.aggregate_groups(

@@ -372,7 +372,7 @@ def run_posts_snapshot(spark: SparkSession, input_path: str, output_path: str) -
     forum.dedup_posts(spark.read.parquet(input_path)).write.mode("overwrite").parquet(output_path)
 
 
-# ---- reference SQL for the phrase reports ----------------------------------------------
+# ---- SQL statements of the phrase reports ----------------------------------------------
 
 def _tokens_sql(stop: bool, with_created: bool = False) -> str:
     from sheaf.functions.substrings import STOP_SUBSTRINGS

@@ -28,20 +28,22 @@ def test_cleaning_fuses_words_and_drops_accents(spark):
 
 
 def test_pairs_need_adjacent_long_tokens(spark):
-    rows = ["heavy a lifting", "heavy  lifting", "single", "MRUnit is an easy to use testing framework for Hadoop"]
+    rows = ["heavy a lifting", "heavy  lifting", "single", "Spark is an easy to use testing framework for us"]
     df = spark.createDataFrame([(r,) for r in rows], "s string")
     got = [r["p"] for r in df.select(long_pairs(tokenize(lower_then_clean(F.col("s")))).alias("p")).collect()]
     assert got == [[], [], [], ["testing framework"]]
 
 
 def test_stop_substrings_single_pass(spark):
-    assert _one(spark, lambda c: remove_substrings(c), "I like to eat that Cookies") == "i like to eat  cookies"
+    assert _one(spark, lambda c: remove_substrings(c), "You said that Bread is good") == "you said  bread is good"
     assert _one(spark, lambda c: remove_substrings(c), "something like") == "thing like"
     assert _one(spark, lambda c: remove_substrings(c), "ththatat") == "that"
 
 
 def test_stop_substrings_fixpoint(spark):
-    f = lambda c: remove_substrings(c, mode="fixpoint")
+    def f(c):
+        return remove_substrings(c, mode="fixpoint")
+
     assert _one(spark, f, "ththatat") == ""
     assert _one(spark, f, "ththatathathat") == "ha"
     assert _one(spark, f, "Something like") == "thing like"
@@ -100,9 +102,10 @@ def test_vowels_count_ascii_only(spark):
 
 
 def test_phrase_audit_on_example(spark):
-    df = spark.createDataFrame([(1, "MRUnit is an easy to use testing framework for Hadoop")], "post_id long, body string")
+    # a made-up sentence with exactly one pair of long words
+    df = spark.createDataFrame([(1, "Spark is an easy to use testing framework for us")], "post_id long, body string")
     got = {r["metric"]: r["value"] for r in text.phrase_audit_counts(df).collect()}
-    assert got["short_2"] == 3 and got["short_0"] == 0
+    assert got["short_2"] == 4 and got["short_3"] == 2 and got["short_0"] == 0
     assert got["phrases_removed"] == 8
 
 
