@@ -171,20 +171,31 @@ def phrase_audit_counts(bodies: DataFrame, min_len: int = MIN_PAIR_LEN, stop_mod
 def rejected_phrases(bodies: DataFrame, prefix: str = "j", min_len: int = MIN_PAIR_LEN, stop_mode: str = "single_pass") -> DataFrame:
     """``post_id, pos, first, second`` of each pair failing the length test with a word starting ``prefix``.
 
-    Only bodies holding a token that starts with ``prefix`` are split into pairs; the pairs
-    are exploded with their positions and filtered by native expressions.
+    Only bodies holding a token that starts with ``prefix`` are tokenized; within them the
+    positions of the qualifying pairs are picked from the token array, so only those
+    pairs become rows.
     """
-    tok = bodies.select("post_id", body_text(F.col("body"), stop_mode).alias("c")).where(
-        F.col("c").rlike("(^| )" + re.escape(prefix))
-    ).select("post_id", tokenize(F.col("c")).alias("t"))
+    tok = (
+        bodies.select("post_id", body_text(F.col("body"), stop_mode).alias("c"))
+        .where(F.col("c").rlike("(^| )" + re.escape(prefix)))
+        .select("post_id", tokenize(F.col("c")).alias("t"))
+    )
     n = F.size("t")
-    zipped = F.arrays_zip(F.slice("t", 1, n - 1).alias("first"), F.slice("t", 2, n - 1).alias("second"))
-    pairs = tok.where(n >= 2).select("post_id", F.posexplode(zipped).alias("i", "p"))
-    first, second = F.col("p.first"), F.col("p.second")
-    fails = (F.length(first) < min_len) | (F.length(second) < min_len)
-    starts = first.startswith(prefix) | second.startswith(prefix)
-    return pairs.where(fails & starts).select(
-        "post_id", (F.col("i") + 1).cast("int").alias("pos"), first.alias("first"), second.alias("second")
+
+    def qualifies(i):
+        a, b = F.element_at("t", i), F.element_at("t", i + 1)
+        return ((F.length(a) < min_len) | (F.length(b) < min_len)) & (a.startswith(prefix) | b.startswith(prefix))
+
+    positions = F.filter(F.sequence(F.lit(1), n - 1), qualifies)
+    return (
+        tok.where(n >= 2)
+        .select("post_id", F.explode(positions).alias("pos"), "t")
+        .select(
+            "post_id",
+            F.col("pos").cast("int").alias("pos"),
+            F.element_at("t", F.col("pos")).alias("first"),
+            F.element_at("t", F.col("pos") + 1).alias("second"),
+        )
     )
 
 
