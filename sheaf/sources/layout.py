@@ -1,0 +1,27 @@
+"""Co-located table layout: tables bucketed and sorted by their join key.
+
+Inputs that are joined and grouped on the same key again and again (the three loan tables
+on ``loan_id``) can be written once into the same number of buckets. Spark then plans the
+joins and the per-key aggregates of later runs without any shuffle, because every bucket
+of one table meets the same bucket of the others in one task.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def write_bucketed(df: DataFrame, table: str, key: str, buckets: int, path: str) -> None:
+    """Write ``df`` as table ``table`` at ``path``, bucketed and sorted by ``key``."""
+    (
+        df.write.mode("overwrite")
+        .bucketBy(buckets, key)
+        .sortBy(key)
+        .option("path", path)
+        .saveAsTable(table)
+    )
+
+
+def read_bucketed(spark: SparkSession, table: str) -> DataFrame:
+    """A bucketed table as a DataFrame (its layout is kept for later joins)."""
+    return spark.table(table)

@@ -1,0 +1,27 @@
+"""Bucketed loan tables give the same summaries with no shuffle at all."""
+
+import os
+
+from sheaf.operators import loans
+from sheaf.sources.layout import read_bucketed, write_bucketed
+from tests.oracle import assert_same_rows
+
+
+def test_bucketed_loan_tables_need_no_shuffle(spark, sf001, scratch):
+    names = {"loan_ratings": "r", "loans": "l", "loan_payments": "p"}
+    prev = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        for name, short in names.items():
+            df = spark.read.parquet(os.path.join(sf001, f"{name}.parquet"))
+            write_bucketed(df, f"bucketed_{short}", "loan_id", 8, os.path.join(scratch, name))
+        r, l, p = (read_bucketed(spark, f"bucketed_{s}") for s in names.values())
+        out = loans.loan_summaries(r, l, p)
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange hashpartitioning" not in plan
+        want = loans.loan_summaries(*(spark.read.parquet(os.path.join(sf001, f"{n}.parquet")) for n in names))
+        assert_same_rows([tuple(x) for x in out.collect()], [tuple(x) for x in want.collect()])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", prev)
+        for s in names.values():
+            spark.sql(f"DROP TABLE IF EXISTS bucketed_{s}")
