@@ -179,3 +179,22 @@ def posts_per_type_by_month(posts: DataFrame) -> DataFrame:
     """``month, post_type, posts``: posts (one copy each) of every type per month of creation."""
     p = one_copy(posts.where(F.col("post_type").isNotNull() & F.col("created").isNotNull()), "post_type", "created")
     return p.groupBy(month_key(F.col("created")).alias("month"), "post_type").agg(F.count(F.lit(1)).alias("posts"))
+
+
+def vote_distribution_by_type(posts: DataFrame, votes: DataFrame) -> DataFrame:
+    """``post_type, posts, voted, total_votes, mean_votes, min_votes, max_votes`` per post type.
+
+    ``posts`` counts posts of the type (one copy each), ``voted`` those with a non-null vote;
+    the other columns describe the voted posts' net totals. Totals are summed per post first,
+    so the hot post is one row when it meets the posts.
+    """
+    p = one_copy(posts.where(F.col("post_type").isNotNull()), "post_type")
+    joined = p.join(net_votes(votes), "post_id", "left")
+    return joined.groupBy("post_type").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.count("votes").alias("voted"),
+        F.coalesce(F.sum("votes"), F.lit(0)).cast("bigint").alias("total_votes"),
+        (F.sum("votes").cast("double") / F.count("votes")).alias("mean_votes"),
+        F.min("votes").alias("min_votes"),
+        F.max("votes").alias("max_votes"),
+    )

@@ -447,3 +447,18 @@ POSTS_PER_TYPE_BY_MONTH_SQL = f"""
 SELECT strftime(created, '%Y-%m') AS month, post_type, CAST(COUNT(*) AS BIGINT) AS posts
 FROM {POSTS_SQL} p WHERE post_type IS NOT NULL AND created IS NOT NULL GROUP BY 1, 2
 """
+
+
+def vote_distribution_per_post_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How net vote totals are spread over questions, answers and the other kinds of post."""
+    return forum.vote_distribution_by_type(_posts(spark, tables_dir), _votes(spark, tables_dir))
+
+
+VOTE_DISTRIBUTION_SQL = f"""
+SELECT p.post_type, CAST(COUNT(*) AS BIGINT) AS posts, CAST(COUNT(v.votes) AS BIGINT) AS voted,
+       CAST(COALESCE(SUM(v.votes), 0) AS BIGINT) AS total_votes,
+       CAST(SUM(v.votes) AS DOUBLE) / COUNT(v.votes) AS mean_votes,
+       CAST(MIN(v.votes) AS BIGINT) AS min_votes, CAST(MAX(v.votes) AS BIGINT) AS max_votes
+FROM {POSTS_SQL} p LEFT JOIN ({VOTE_TOTALS_SQL}) v ON v.post_id = p.post_id
+WHERE p.post_type IS NOT NULL GROUP BY p.post_type
+"""
