@@ -462,3 +462,49 @@ SELECT p.post_type, CAST(COUNT(*) AS BIGINT) AS posts, CAST(COUNT(v.votes) AS BI
 FROM {POSTS_SQL} p LEFT JOIN ({VOTE_TOTALS_SQL}) v ON v.post_id = p.post_id
 WHERE p.post_type IS NOT NULL GROUP BY p.post_type
 """
+
+
+# The dump rules restated in SQL: one trailing CR removed, split at the first tab, comma
+# fields with trailing empty ones dropped, strict integers and real timestamps.
+_DUMP_FIELDS_SQL = r"""
+(SELECT line, s, tab, id_txt, f, len(f) AS n, f[1] AS type_txt, f[2] AS parent_txt, f[3] AS created_txt,
+        f[4] AS comments_txt, array_to_string(list_slice(f, 5, len(f)), ',') AS body
+ FROM (SELECT line, s, tab, substr(s, 1, tab - 1) AS id_txt,
+              string_split(regexp_replace(substr(s, tab + 1), ',+$', ''), ',') AS f
+       FROM (SELECT line, s, strpos(s, chr(9)) AS tab
+             FROM (SELECT line, CASE WHEN right(line, 1) = chr(13) THEN left(line, length(line) - 1) ELSE line END AS s
+                   FROM forum_export_lines) a) b) c)
+"""
+
+_DUMP_CHECKED_SQL = rf"""
+(SELECT *, CASE
+   WHEN s = '' THEN 'empty'
+   WHEN tab = 0 THEN 'no_tab'
+   WHEN NOT regexp_full_match(id_txt, '[0-9]{{1,19}}') OR TRY_CAST(id_txt AS BIGINT) IS NULL THEN 'bad_id'
+   WHEN n < 4 THEN 'too_few_fields'
+   WHEN NOT regexp_full_match(type_txt, '[+-]?[0-9]{{1,10}}') OR TRY_CAST(type_txt AS INTEGER) IS NULL THEN 'bad_type'
+   WHEN TRY_CAST(type_txt AS INTEGER) = 2 AND (parent_txt IS NULL OR NOT regexp_full_match(parent_txt, '[+-]?[0-9]{{1,19}}')
+        OR TRY_CAST(parent_txt AS BIGINT) IS NULL) THEN 'bad_parent'
+   WHEN NOT regexp_full_match(created_txt, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}\.[0-9]{{3}}')
+        OR try_strptime(created_txt, '%Y-%m-%dT%H:%M:%S.%g') IS NULL THEN 'bad_created'
+   WHEN NOT regexp_full_match(comments_txt, '[+-]?[0-9]{{1,10}}') OR TRY_CAST(comments_txt AS INTEGER) IS NULL THEN 'bad_comments'
+ END AS reason
+ FROM {_DUMP_FIELDS_SQL} d)
+"""
+
+_DUMP_VALID_SQL = f"""
+(SELECT *, COUNT(DISTINCT s) OVER (PARTITION BY id_txt) AS variants FROM {_DUMP_CHECKED_SQL} k WHERE reason IS NULL)
+"""
+
+FORUM_EXPORT_INGEST_SQL = f"""
+SELECT DISTINCT CAST(id_txt AS BIGINT) AS post_id, CAST(type_txt AS INTEGER) AS post_type,
+       CASE WHEN CAST(type_txt AS INTEGER) = 2 THEN CAST(parent_txt AS BIGINT) END AS parent_id,
+       CAST(strptime(created_txt, '%Y-%m-%dT%H:%M:%S.%g') AS TIMESTAMP) AS created,
+       CAST(comments_txt AS INTEGER) AS n_comments, body
+FROM {_DUMP_VALID_SQL} v WHERE variants = 1
+"""
+
+FORUM_EXPORT_REJECTS_SQL = f"""
+SELECT line, reason FROM {_DUMP_CHECKED_SQL} k WHERE reason IS NOT NULL
+UNION ALL SELECT line, 'duplicate_id' FROM {_DUMP_VALID_SQL} v WHERE variants > 1
+"""

@@ -51,3 +51,10 @@ def streaming_forum_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = shared_dir(spark, "stream-dump")
     jobs.start_dump_ingest(source, f"{root}/out", f"{root}/checkpoint").awaitTermination()
     return jobs.dump_ingest_results(spark, f"{root}/out", POST_SCHEMA)[0]
+
+
+STREAMING_PAYMENT_TOTALS_SQL = """
+SELECT loan_id, CAST(COUNT(*) AS BIGINT) AS payments, CAST(SUM(received_amount) AS DECIMAL(28,2)) AS received,
+       CAST(count_if(COALESCE(received_date > due_date, false)) AS BIGINT) AS late_payments
+FROM (SELECT DISTINCT * FROM loan_payments) p GROUP BY loan_id
+"""
