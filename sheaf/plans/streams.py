@@ -18,7 +18,7 @@ def _run(spark: SparkSession, tables_dir: str, name: str, build, keys: list[str]
     root = shared_dir(spark, f"stream-{name}")
     q = jobs.start_upsert(updates, f"{root}/table", keys, f"{root}/checkpoint")
     q.awaitTermination()
-    return vtable.read_table(spark, f"{root}/table", updates.schema)
+    return vtable.read_table(spark, f"{root}/table", updates.schema, keys)
 
 
 def streaming_vote_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

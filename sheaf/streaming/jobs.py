@@ -101,10 +101,10 @@ def start_dump_ingest(
         bad = parsed.where(F.col("reason").isNotNull()).select("line", "reason")
         bad.write.mode("overwrite").parquet(f"{root}/bad/batch={batch_id:012d}")
         fresh = count_copies(parsed.where(F.col("reason").isNull()).drop("reason"))
-        before = vtable.read_table(spark, f"{root}/lines", fresh.schema, before=batch_id)
+        before = vtable.read_latest(spark, f"{root}/lines", fresh.schema, before=batch_id)
         ledger = before.unionByName(fresh).groupBy(*LINE_KEYS).agg(F.sum("copies").cast("bigint").alias("copies"))
         vtable.replace(f"{root}/lines", ledger, batch_id)
-        saved = spark.read.parquet(vtable.version_path(f"{root}/lines", batch_id))
+        saved = spark.read.parquet(vtable.folder(f"{root}/lines", vtable.WHOLE, batch_id))
         posts, dups = resolve_ids(saved)
         vtable.replace(f"{root}/posts", posts, batch_id)
         vtable.replace(f"{root}/dup_rejects", dups, batch_id)
@@ -119,9 +119,9 @@ def dump_ingest_results(spark: SparkSession, root: str, post_schema: StructType)
     from pyspark.sql.types import StringType, StructField
 
     reject_schema = StructType([StructField("line", StringType()), StructField("reason", StringType())])
-    posts = vtable.read_table(spark, f"{root}/posts", post_schema)
-    dups = vtable.read_table(spark, f"{root}/dup_rejects", reject_schema)
-    fs_versions = vtable.complete_versions(spark, f"{root}/lines")
+    posts = vtable.read_latest(spark, f"{root}/posts", post_schema)
+    dups = vtable.read_latest(spark, f"{root}/dup_rejects", reject_schema)
+    fs_versions = vtable.complete(spark, f"{root}/lines", vtable.WHOLE)
     if not fs_versions:
         return posts, dups
     bad = spark.read.parquet(f"{root}/bad")

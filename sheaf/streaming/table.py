@@ -1,20 +1,27 @@
-"""A keyed result table that streaming micro-batches upsert into.
+"""A keyed result table that streaming micro-batches upsert into (merge on read).
 
-Batch ``N`` writes version ``v=N`` (merged from the newest complete version before ``N``)
-and marks it complete with ``_SUCCESS``. A replayed batch rewrites the same version from
-the same inputs, so a restart after a failure gives the same table. Readers take the
-newest complete version. Each version is read back from files, which also keeps the
-lineage of every batch short.
+Batch ``N`` writes only its changed rows, as delta ``d=N``; once ``compact_every`` deltas
+have gathered since the last snapshot it also writes snapshot ``s=N``, the full table as
+of that batch. Every folder is
+marked complete with ``_SUCCESS``. Readers take the newest snapshot and the deltas after
+it and keep, per key, the row of the latest batch. A replayed batch rewrites the same
+delta (and snapshot) from the same inputs, so a restart after a failure gives the same
+table, and a batch costs its changed keys, not the whole table.
+
+Tables that are replaced whole each batch use :func:`replace` and :func:`read_latest`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_PREFIX = "v="
+DELTA, SNAPSHOT, WHOLE = "d=", "s=", "v="
+COMPACT_EVERY = 10
+_ORDER = "__batch"
 
 
 def _fs(spark: SparkSession, root: str):
@@ -23,8 +30,8 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
 
-def complete_versions(spark: SparkSession, root: str) -> list[int]:
-    """Version numbers under ``root`` whose write finished."""
+def complete(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    """Batch numbers of the finished folders ``{prefix}N`` under ``root``."""
     fs, jvm = _fs(spark, root)
     base = jvm.org.apache.hadoop.fs.Path(root)
     if not fs.exists(base):
@@ -32,31 +39,59 @@ def complete_versions(spark: SparkSession, root: str) -> list[int]:
     out = []
     for st in fs.listStatus(base):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(_PREFIX):
+        if st.isDirectory() and name.startswith(prefix):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[len(_PREFIX):]))
+                out.append(int(name[len(prefix):]))
     return sorted(out)
 
 
-def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/{_PREFIX}{version:012d}"
+def folder(root: str, prefix: str, batch: int) -> str:
+    return f"{root.rstrip('/')}/{prefix}{batch:012d}"
 
 
-def read_table(spark: SparkSession, root: str, schema: StructType, before: int | None = None) -> DataFrame:
-    """The newest complete version (older than ``before`` if given), or an empty table."""
-    versions = [v for v in complete_versions(spark, root) if before is None or v < before]
+def read_table(spark: SparkSession, root: str, schema: StructType, keys: Sequence[str], upto: int | None = None) -> DataFrame:
+    """The table as of batch ``upto`` (default: the newest), or an empty table."""
+    snaps = [v for v in complete(spark, root, SNAPSHOT) if upto is None or v <= upto]
+    base = snaps[-1] if snaps else -1
+    deltas = [v for v in complete(spark, root, DELTA) if v > base and (upto is None or v <= upto)]
+    parts = []
+    if snaps:
+        parts.append(spark.read.schema(schema).parquet(folder(root, SNAPSHOT, base)).withColumn(_ORDER, F.lit(base)))
+    for v in deltas:
+        parts.append(spark.read.schema(schema).parquet(folder(root, DELTA, v)).withColumn(_ORDER, F.lit(v)))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    if len(parts) == 1:
+        return rows.drop(_ORDER)
+    # a key appears at most once per folder, so each key's group is small
+    newest = Window.partitionBy(*keys).orderBy(F.desc(_ORDER))
+    return rows.withColumn("__rn", F.row_number().over(newest)).where(F.col("__rn") == 1).drop("__rn", _ORDER)
+
+
+def upsert(
+    spark: SparkSession, root: str, updates: DataFrame, keys: Sequence[str], batch: int, compact_every: int = COMPACT_EVERY
+) -> None:
+    """Record batch ``batch``: its rows replace the rows with the same keys."""
+    updates.write.mode("overwrite").parquet(folder(root, DELTA, batch))
+    snaps = [v for v in complete(spark, root, SNAPSHOT) if v < batch]
+    base = snaps[-1] if snaps else -1
+    pending = [v for v in complete(spark, root, DELTA) if base < v <= batch]
+    if not snaps or len(pending) >= compact_every:
+        snap = read_table(spark, root, updates.schema, keys, upto=batch)
+        snap.write.mode("overwrite").parquet(folder(root, SNAPSHOT, batch))
+
+
+def replace(root: str, df: DataFrame, batch: int) -> None:
+    """Write ``df`` whole as the table of batch ``batch``."""
+    df.write.mode("overwrite").parquet(folder(root, WHOLE, batch))
+
+
+def read_latest(spark: SparkSession, root: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """The newest whole table written by :func:`replace` (older than ``before`` if given)."""
+    versions = [v for v in complete(spark, root, WHOLE) if before is None or v < before]
     if not versions:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(root, versions[-1]))
-
-
-def upsert(spark: SparkSession, root: str, updates: DataFrame, keys: Sequence[str], version: int) -> None:
-    """Write version ``version``: rows of ``updates`` replace the rows with the same keys."""
-    current = read_table(spark, root, updates.schema, before=version)
-    kept = current.join(updates.select(*keys).distinct(), list(keys), "left_anti")
-    kept.unionByName(updates).write.mode("overwrite").parquet(version_path(root, version))
-
-
-def replace(root: str, df: DataFrame, version: int) -> None:
-    """Write ``df`` whole as version ``version``."""
-    df.write.mode("overwrite").parquet(version_path(root, version))
+    return spark.read.schema(schema).parquet(folder(root, WHOLE, versions[-1]))

@@ -50,7 +50,7 @@ def test_stream_equals_batch_with_restart(spark, sf001, scratch, name, build, ke
     pq.write_table(t.slice(n // 4, n // 2 - n // 4), os.path.join(folder, "part-0002.parquet"))
     src = jobs.stream_files(spark, folder, schema, max_files_per_trigger=1)
     jobs.start_upsert(build(src), f"{root}/table", keys, f"{root}/ck").awaitTermination()
-    got = vtable.read_table(spark, f"{root}/table", build(src).schema)
+    got = vtable.read_table(spark, f"{root}/table", build(src).schema, keys)
     want = batch(spark.read.parquet(src_file))
     assert_same_rows([tuple(r) for r in got.select(*want.columns).collect()], [tuple(r) for r in want.collect()])
 
@@ -65,7 +65,7 @@ def test_payment_stream_counts_copies_once(spark, sf001, scratch):
     root = os.path.join(scratch, "out")
     src = jobs.stream_files(spark, folder, schema, max_files_per_trigger=1)
     jobs.start_upsert(jobs.payment_totals_updates(src), f"{root}/table", ["loan_id"], f"{root}/ck").awaitTermination()
-    got = vtable.read_table(spark, f"{root}/table", jobs.payment_totals_updates(src).schema)
+    got = vtable.read_table(spark, f"{root}/table", jobs.payment_totals_updates(src).schema, ["loan_id"])
     p = loans.distinct_payments(spark.read.parquet(src_file), "due_date", "received_date", "received_amount")
     want = p.groupBy("loan_id").agg(
         F.count(F.lit(1)).alias("payments"),
@@ -93,12 +93,17 @@ def test_dump_stream_equals_batch_ingest(spark, sf001, scratch):
 def test_replayed_batch_rewrites_same_version(spark, scratch):
     root = os.path.join(scratch, "t")
     a = spark.createDataFrame([(1, 5), (2, 7)], "k long, v long")
-    vtable.upsert(spark, root, a, ["k"], 0)
+    vtable.upsert(spark, root, a, ["k"], 0, compact_every=2)
     b = spark.createDataFrame([(2, 9)], "k long, v long")
-    vtable.upsert(spark, root, b, ["k"], 1)
-    vtable.upsert(spark, root, b, ["k"], 1)  # the same batch again after a restart
-    got = sorted(tuple(r) for r in vtable.read_table(spark, root, a.schema).collect())
-    assert got == [(1, 5), (2, 9)]
+    vtable.upsert(spark, root, b, ["k"], 1, compact_every=2)
+    vtable.upsert(spark, root, b, ["k"], 1, compact_every=2)  # the same batch again after a restart
+    assert sorted(tuple(r) for r in vtable.read_table(spark, root, a.schema, ["k"]).collect()) == [(1, 5), (2, 9)]
+    c = spark.createDataFrame([(3, 1), (1, 6)], "k long, v long")
+    vtable.upsert(spark, root, c, ["k"], 2, compact_every=2)  # compacts into a snapshot
+    assert vtable.complete(spark, root, vtable.SNAPSHOT) == [0, 2]
+    got = sorted(tuple(r) for r in vtable.read_table(spark, root, a.schema, ["k"]).collect())
+    assert got == [(1, 6), (2, 9), (3, 1)]
+    assert sorted(tuple(r) for r in vtable.read_table(spark, root, a.schema, ["k"], upto=1).collect()) == [(1, 5), (2, 9)]
 
 
 def _drop_last_commit(checkpoint):
@@ -122,8 +127,8 @@ def test_batch_replayed_after_crash_is_not_counted_twice(spark, sf001, scratch):
     replayed = _drop_last_commit(f"{root}/ck")
     src = jobs.stream_files(spark, folder, schema, max_files_per_trigger=1)
     jobs.start_upsert(jobs.vote_totals_updates(src), f"{root}/table", ["post_id"], f"{root}/ck").awaitTermination()
-    assert replayed in vtable.complete_versions(spark, f"{root}/table")
-    got = vtable.read_table(spark, f"{root}/table", jobs.vote_totals_updates(src).schema)
+    assert replayed in vtable.complete(spark, f"{root}/table", vtable.DELTA)
+    got = vtable.read_table(spark, f"{root}/table", jobs.vote_totals_updates(src).schema, ["post_id"])
     want = forum.net_votes(spark.read.parquet(src_file))
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
 
