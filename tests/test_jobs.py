@@ -84,3 +84,24 @@ def test_forum_combined_job(spark, sf0001, scratch):
     assert months == {r["month"]: r["questions"] for r in forum.questions_by_month_report(spark, sf0001).collect()}
     unanswered = {int(r["line"]) for r in read_lines(spark, f"{out}/unanswered").collect()}
     assert unanswered == {r[0] for r in forum.unanswered_posts_report(spark, sf0001).collect()}
+
+
+def test_loan_jobs_read_headerless_lines(spark, scratch):
+    # made-up rating, loan and payment lines in their positional layouts
+    files = {
+        "ratings.txt": "1,2\n2,x\n",
+        "loans.txt": "1,2007-06-04,3,300\n2,2015-06-04,3,300\n",
+        "payments.txt": "1,1,2007-07-04,100,2007-07-04,100\n1,2,2007-08-04,100,2007-08-04,100\n1,3,2007-09-04,100,2007-09-04,100\n",
+    }
+    for name, body in files.items():
+        with open(os.path.join(scratch, name), "w") as f:
+            f.write(body)
+
+    def p(name):
+        return os.path.join(scratch, name)
+
+    out = os.path.join(scratch, "summaries")
+    future = loans.run_loan_summaries(spark, p("ratings.txt"), p("loans.txt"), p("payments.txt"), out, fmt="records")
+    rows = spark.read.parquet(out).collect()
+    assert future == 1
+    assert [(r["loan_id"], r["rating"], float(r["received"]), r["late_payments"], r["status"]) for r in rows] == [(1, 2, 300.0, 0, 0)]
