@@ -198,3 +198,14 @@ def vote_distribution_by_type(posts: DataFrame, votes: DataFrame) -> DataFrame:
         F.min("votes").alias("min_votes"),
         F.max("votes").alias("max_votes"),
     )
+
+
+def answer_depth_by_month(posts: DataFrame) -> DataFrame:
+    """``month, questions, mean_answers, stddev_answers, max_answers`` per month of asking."""
+    t = thread_stats(posts).where((F.col("starter_type") == QUESTION) & F.col("started").isNotNull())
+    return t.groupBy(month_key(F.col("started")).alias("month")).agg(
+        F.count(F.lit(1)).alias("questions"),
+        F.avg("responses").alias("mean_answers"),
+        F.stddev_samp("responses").alias("stddev_answers"),
+        F.max("responses").alias("max_answers"),
+    )

@@ -176,3 +176,10 @@ def top_school_lines(top: DataFrame) -> DataFrame:
 def uppercase_keys(df: DataFrame, col: str = "subject") -> DataFrame:
     """Upper-case a key after aggregation, so groups that differ in case stay apart."""
     return df.withColumn(col, F.upper(col))
+
+
+def score_bands(scores: DataFrame, width: int = 10) -> DataFrame:
+    """``school, subject, band, rows``: rows per ``width``-point score band (band = lower bound)."""
+    rows = scores.where(F.col("school").isNotNull() & F.col("subject").isNotNull() & F.col("score").isNotNull())
+    band = (F.floor(F.col("score") / width) * width).cast("bigint")
+    return rows.groupBy("school", "subject", band.alias("band")).agg(F.count(F.lit(1)).alias("rows"))

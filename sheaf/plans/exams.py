@@ -336,3 +336,15 @@ def run_max_score(spark: SparkSession, input_path: str, output_path: str, fmt: s
 def run_scores_secondary_sort(spark: SparkSession, input_path: str, fmt: str = "parquet") -> DataFrame:
     """Every row in subject and descending score order, ready to print or write."""
     return scores.scores_in_order(read_input(spark, input_path, EXAM_SCHEMA, fmt))
+
+
+def school_score_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per school and subject in ten-point score bands, to compare results beyond the mean."""
+    return scores.score_bands(_scores(spark, tables_dir))
+
+
+SCHOOL_SCORE_BANDS_SQL = """
+SELECT school, subject, CAST(FLOOR(score / 10) * 10 AS BIGINT) AS band, CAST(COUNT(*) AS BIGINT) AS rows
+FROM exam_scores WHERE school IS NOT NULL AND subject IS NOT NULL AND score IS NOT NULL
+GROUP BY 1, 2, 3
+"""

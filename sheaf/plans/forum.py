@@ -508,3 +508,19 @@ FORUM_EXPORT_REJECTS_SQL = f"""
 SELECT line, reason FROM {_DUMP_CHECKED_SQL} k WHERE reason IS NOT NULL
 UNION ALL SELECT line, 'duplicate_id' FROM {_DUMP_VALID_SQL} v WHERE variants > 1
 """
+
+
+def answer_depth_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean, spread and maximum of answers per question for each month of asking."""
+    return forum.answer_depth_by_month(_posts(spark, tables_dir))
+
+
+ANSWER_DEPTH_SQL = f"""
+SELECT strftime(q.created, '%Y-%m') AS month, CAST(COUNT(*) AS BIGINT) AS questions,
+       AVG(COALESCE(a.n, 0)) AS mean_answers, STDDEV_SAMP(COALESCE(a.n, 0)) AS stddev_answers,
+       CAST(MAX(COALESCE(a.n, 0)) AS BIGINT) AS max_answers
+FROM {POSTS_SQL} q
+LEFT JOIN (SELECT parent_id, COUNT(*) AS n FROM {POSTS_SQL} x WHERE post_type = 2 AND parent_id IS NOT NULL GROUP BY parent_id) a
+  ON a.parent_id = q.post_id
+WHERE q.post_type = 1 AND q.created IS NOT NULL GROUP BY 1
+"""
