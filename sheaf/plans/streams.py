@@ -49,7 +49,8 @@ def streaming_forum_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema = table(spark, tables_dir, name).schema
     source = jobs.stream_files(spark, tables_dir, schema, glob=f"{name}.parquet")
     root = shared_dir(spark, "stream-dump")
-    jobs.start_dump_ingest(source, f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    for q in jobs.start_dump_ingest(source, f"{root}/out", f"{root}/checkpoint"):
+        q.awaitTermination()
     return jobs.dump_ingest_results(spark, f"{root}/out", POST_SCHEMA)[0]
 
 

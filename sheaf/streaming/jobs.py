@@ -7,12 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from sheaf.functions.loans import is_late
 from sheaf.functions.text import month_key
 from sheaf.operators.text import long_words
-from sheaf.sources.forum_dump import LINE_KEYS, count_copies, parse_dump_lines, resolve_ids
+from sheaf.sources.forum_dump import POST_COLUMNS, parse_dump_lines
 from sheaf.streaming import table as vtable
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -84,47 +92,69 @@ def payment_totals_updates(payments: DataFrame) -> DataFrame:
 
 # ---- the dump ingest -----------------------------------------------------------------
 
-def start_dump_ingest(
-    lines: DataFrame, root: str, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
-    """Validate arriving dump lines; keep posts, quarantine and the valid-line ledger under ``root``.
-
-    ``root/lines`` holds every distinct valid line with its number of copies, so a later
-    line that gives an id a second, different text moves both to the quarantine, exactly
-    as the batch ingest decides. ``root/posts`` and ``root/dup_rejects`` are derived from it
-    each batch; ``root/bad/batch=N`` holds the lines that fail a rule.
+IDS_SCHEMA = StructType(
+    [
+        StructField("post_id", LongType()),
+        StructField("conflict", BooleanType()),
+        StructField("post_type", IntegerType()),
+        StructField("parent_id", LongType()),
+        StructField("created", TimestampNTZType()),
+        StructField("n_comments", IntegerType()),
+        StructField("body", StringType()),
+    ]
+)
+
+
+def start_dump_ingest(lines: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> list[StreamingQuery]:
+    """Validate arriving dump lines; two exactly-once queries keep what the ingest needs.
+
+    ``root/lines``: every line with its parse result, appended by the file sink (the
+    quarantine of bad lines and the ledger of valid ones). ``root/ids``: per post id the
+    smallest and largest valid text seen so far, from Spark's streaming aggregation, so an
+    id's state stays two values however many lines it gets; the id conflicts, and all its
+    lines go to the quarantine, exactly when the two differ. Each batch upserts only the
+    ids it changed.
     """
     spark = lines.sparkSession
+    parsed = parse_dump_lines(lines)
+    w1 = (
+        parsed.select("line", "reason", "post_id")
+        .writeStream.format("parquet")
+        .option("path", f"{root}/lines")
+        .option("checkpointLocation", f"{checkpoint}/lines")
+    )
+    fields = F.struct("clean_line", *POST_COLUMNS[1:])
+    per_id = (
+        parsed.where(F.col("reason").isNull())
+        .groupBy("post_id")
+        .agg(F.min(fields).alias("lo"), F.max("clean_line").alias("hi"))
+    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_dump_lines(batch)
-        bad = parsed.where(F.col("reason").isNotNull()).select("line", "reason")
-        bad.write.mode("overwrite").parquet(f"{root}/bad/batch={batch_id:012d}")
-        fresh = count_copies(parsed.where(F.col("reason").isNull()).drop("reason"))
-        before = vtable.read_latest(spark, f"{root}/lines", fresh.schema, before=batch_id)
-        ledger = before.unionByName(fresh).groupBy(*LINE_KEYS).agg(F.sum("copies").cast("bigint").alias("copies"))
-        vtable.replace(f"{root}/lines", ledger, batch_id)
-        saved = spark.read.parquet(vtable.folder(f"{root}/lines", vtable.WHOLE, batch_id))
-        posts, dups = resolve_ids(saved)
-        vtable.replace(f"{root}/posts", posts, batch_id)
-        vtable.replace(f"{root}/dup_rejects", dups, batch_id)
-
-    w = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
+        rows = batch.select(
+            "post_id",
+            (F.col("lo.clean_line") != F.col("hi")).alias("conflict"),
+            *[F.col(f"lo.{c}").alias(c) for c in POST_COLUMNS[1:]],
+        )
+        vtable.upsert(spark, f"{root}/ids", rows, ["post_id"], batch_id)
+
+    w2 = per_id.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/ids").foreachBatch(write_batch)
+    trig = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
+    return [w1.trigger(**trig).start(), w2.trigger(**trig).start()]
 
 
 def dump_ingest_results(spark: SparkSession, root: str, post_schema: StructType) -> tuple[DataFrame, DataFrame]:
     """(posts, quarantine) as the ingest left them under ``root``."""
-    from pyspark.sql.types import StringType, StructField
-
     reject_schema = StructType([StructField("line", StringType()), StructField("reason", StringType())])
-    posts = vtable.read_latest(spark, f"{root}/posts", post_schema)
-    dups = vtable.read_latest(spark, f"{root}/dup_rejects", reject_schema)
-    fs_versions = vtable.complete(spark, f"{root}/lines", vtable.WHOLE)
-    if not fs_versions:
-        return posts, dups
-    bad = spark.read.parquet(f"{root}/bad")
-    # batch folders beyond the newest complete ledger version belong to an unfinished batch
-    bad = bad.where(F.col("batch") <= fs_versions[-1]).select("line", "reason")
+    ids = vtable.read_table(spark, f"{root}/ids", IDS_SCHEMA, ["post_id"])
+    posts = ids.where(~F.col("conflict")).select(*[F.col(f.name).cast(f.dataType) for f in post_schema.fields])
+    fs, jvm = vtable._fs(spark, f"{root}/lines")
+    if not fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/lines/_spark_metadata")):
+        return posts, spark.createDataFrame([], reject_schema)
+    ledger = spark.read.parquet(f"{root}/lines")
+    bad = ledger.where(F.col("reason").isNotNull()).select("line", "reason")
+    conflicted = ids.where(F.col("conflict")).select("post_id")
+    dups = ledger.where(F.col("reason").isNull()).join(conflicted, "post_id", "left_semi").select(
+        "line", F.lit("duplicate_id").alias("reason")
+    )
     return posts, bad.unionByName(dups)

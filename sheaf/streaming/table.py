@@ -7,8 +7,6 @@ marked complete with ``_SUCCESS``. Readers take the newest snapshot and the delt
 it and keep, per key, the row of the latest batch. A replayed batch rewrites the same
 delta (and snapshot) from the same inputs, so a restart after a failure gives the same
 table, and a batch costs its changed keys, not the whole table.
-
-Tables that are replaced whole each batch use :func:`replace` and :func:`read_latest`.
 """
 
 from __future__ import annotations
@@ -19,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-DELTA, SNAPSHOT, WHOLE = "d=", "s=", "v="
+DELTA, SNAPSHOT = "d=", "s="
 COMPACT_EVERY = 10
 _ORDER = "__batch"
 
@@ -83,15 +81,3 @@ def upsert(
         snap = read_table(spark, root, updates.schema, keys, upto=batch)
         snap.write.mode("overwrite").parquet(folder(root, SNAPSHOT, batch))
 
-
-def replace(root: str, df: DataFrame, batch: int) -> None:
-    """Write ``df`` whole as the table of batch ``batch``."""
-    df.write.mode("overwrite").parquet(folder(root, WHOLE, batch))
-
-
-def read_latest(spark: SparkSession, root: str, schema: StructType, before: int | None = None) -> DataFrame:
-    """The newest whole table written by :func:`replace` (older than ``before`` if given)."""
-    versions = [v for v in complete(spark, root, WHOLE) if before is None or v < before]
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(folder(root, WHOLE, versions[-1]))

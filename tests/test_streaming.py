@@ -83,7 +83,8 @@ def test_dump_stream_equals_batch_ingest(spark, sf001, scratch):
     root = os.path.join(scratch, "out")
     for _ in range(2):  # the second start resumes and finds nothing new
         src = jobs.stream_files(spark, folder, schema, max_files_per_trigger=1)
-        jobs.start_dump_ingest(src, f"{root}/t", f"{root}/ck").awaitTermination()
+        for q in jobs.start_dump_ingest(src, f"{root}/t", f"{root}/ck"):
+            q.awaitTermination()
     posts, quarantine = jobs.dump_ingest_results(spark, f"{root}/t", POST_SCHEMA)
     want_posts, want_rejects = split_dump(spark.read.parquet(src_file))
     assert_same_rows([tuple(r) for r in posts.collect()], [tuple(r) for r in want_posts.collect()])
@@ -140,11 +141,40 @@ def test_dump_batch_replayed_after_crash(spark, sf001, scratch):
     schema = spark.read.parquet(src_file).schema
     root = os.path.join(scratch, "out")
     src = jobs.stream_files(spark, folder, schema, max_files_per_trigger=1)
-    jobs.start_dump_ingest(src, f"{root}/t", f"{root}/ck").awaitTermination()
-    _drop_last_commit(f"{root}/ck")
+    for q in jobs.start_dump_ingest(src, f"{root}/t", f"{root}/ck"):
+        q.awaitTermination()
+    _drop_last_commit(f"{root}/ck/ids")
+    _drop_last_commit(f"{root}/ck/lines")
     src = jobs.stream_files(spark, folder, schema, max_files_per_trigger=1)
-    jobs.start_dump_ingest(src, f"{root}/t", f"{root}/ck").awaitTermination()
+    for q in jobs.start_dump_ingest(src, f"{root}/t", f"{root}/ck"):
+        q.awaitTermination()
     posts, quarantine = jobs.dump_ingest_results(spark, f"{root}/t", POST_SCHEMA)
     want_posts, want_rejects = split_dump(spark.read.parquet(src_file))
     assert_same_rows([tuple(r) for r in posts.collect()], [tuple(r) for r in want_posts.collect()])
     assert_same_rows([tuple(r) for r in quarantine.collect()], [tuple(r) for r in want_rejects.collect()])
+
+
+def test_dump_stream_conflicts_across_batches(spark, scratch):
+    import pyarrow as pa
+
+    # made-up dump lines: id 15 gets a second, different text two files later; id 7 repeats
+    files = [
+        ["15\t1,0,2011-01-01T00:00:00.000,1,first", "7\t2,6,2011-03-13T19:49:22.470,4,Squats, deadlifts"],
+        ["bad line", "7\t2,6,2011-03-13T19:49:22.470,4,Squats, deadlifts", "8\t1,,2012-01-01T00:00:00.000,0,x\r"],
+        ["15\t1,0,2011-01-01T00:00:00.000,1,second", "15\t1,0,2011-01-01T00:00:00.000,1,first\r"],
+    ]
+    folder = os.path.join(scratch, "in")
+    os.makedirs(folder)
+    for i, rows in enumerate(files):
+        pq.write_table(pa.table({"line": rows}), os.path.join(folder, f"part-{i:04d}.parquet"))
+    schema = spark.read.parquet(folder).schema
+    root = os.path.join(scratch, "out")
+    src = jobs.stream_files(spark, folder, schema, max_files_per_trigger=1)
+    for q in jobs.start_dump_ingest(src, f"{root}/t", f"{root}/ck"):
+        q.awaitTermination()
+    posts, quarantine = jobs.dump_ingest_results(spark, f"{root}/t", POST_SCHEMA)
+    want_posts, want_rejects = split_dump(spark.read.parquet(folder))
+    assert_same_rows([tuple(r) for r in posts.collect()], [tuple(r) for r in want_posts.collect()])
+    assert_same_rows([tuple(r) for r in quarantine.collect()], [tuple(r) for r in want_rejects.collect()])
+    assert sorted(r["post_id"] for r in posts.collect()) == [7, 8]
+    assert sum(1 for r in quarantine.collect() if r["reason"] == "duplicate_id") == 3
