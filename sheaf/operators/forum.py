@@ -1,8 +1,8 @@
 """Q&A forum analyses: threads, answers, months, votes and popular questions.
 
 Posts may be re-exported, but a repeated post id is always an exact copy, so "one copy
-per post id" is a ``distinct`` over the projected columns: a hash aggregate that drops
-copies inside each task before the shuffle. Every join below joins pre-aggregated sides
+per post id" keeps the first row of each id over the projected columns, dropping copies
+inside each task before the shuffle. Every join below joins pre-aggregated sides
 (one row per key), so the hot question that a tenth of all answers point to is reduced
 by partial aggregation before it can skew a join.
 """
@@ -20,16 +20,19 @@ ANSWER = 2
 
 
 def one_copy(posts: DataFrame, *cols: str) -> DataFrame:
-    """One row per post id holding ``cols`` (copies of a post are identical)."""
+    """One row per post id holding ``cols`` (copies of a post are identical).
+
+    Grouping by the id alone keeps the shuffle key small however long the bodies are.
+    """
     cols = cols or tuple(posts.columns)
     if "post_id" not in cols:
         cols = ("post_id", *cols)
-    return posts.select(*cols).distinct()
+    return posts.select(*cols).dropDuplicates(["post_id"])
 
 
 def dedup_posts(posts: DataFrame) -> DataFrame:
     """The clean posts table: one row per post id with all columns as stored."""
-    return posts.distinct()
+    return posts.dropDuplicates(["post_id"])
 
 
 def questions_only(posts: DataFrame) -> DataFrame:

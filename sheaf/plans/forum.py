@@ -324,7 +324,7 @@ def run_forum_combined(spark: SparkSession, input_path: str, output_root: str) -
     reports read that table, so a lost executor costs a re-read, not a re-parse.
     """
     shared = shared_dir(spark, "forum-posts")
-    spark.read.parquet(input_path).distinct().write.parquet(shared)
+    forum.dedup_posts(spark.read.parquet(input_path)).write.parquet(shared)
     r = forum_reports(spark.read.parquet(shared))
     write_key_value(r["phrases"], f"{output_root}/phrases", "phrase", "count")
     write_key_value(r["months"], f"{output_root}/months", "month", "questions")
