@@ -39,15 +39,20 @@ def questions_only(posts: DataFrame) -> DataFrame:
     return posts.where(F.col("post_type") == QUESTION)
 
 
+def _in_a_thread():
+    is_answer = F.col("post_type") == ANSWER
+    return F.col("post_type").isNotNull() & ~(is_answer & F.col("parent_id").isNull())
+
+
 def assign_threads(posts: DataFrame) -> DataFrame:
     """``thread_id``: an answer's parent; any other post starts its own thread.
 
     Rows with a null type and answers with a null parent belong to no thread and are dropped.
     """
     is_answer = F.col("post_type") == ANSWER
-    return posts.where(
-        F.col("post_type").isNotNull() & ~(is_answer & F.col("parent_id").isNull())
-    ).withColumn("thread_id", F.when(is_answer, F.col("parent_id")).otherwise(F.col("post_id")))
+    return posts.where(_in_a_thread()).withColumn(
+        "thread_id", F.when(is_answer, F.col("parent_id")).otherwise(F.col("post_id"))
+    )
 
 
 def thread_stats(posts: DataFrame) -> DataFrame:
@@ -56,7 +61,8 @@ def thread_stats(posts: DataFrame) -> DataFrame:
     One aggregation serves the answer counts, busy threads, unanswered posts and the
     per-month answer reports, with no self-join.
     """
-    p = assign_threads(one_copy(posts, "post_type", "parent_id", "created"))
+    # copies are identical, so the thread filter can run before the dedup (and in the scan)
+    p = assign_threads(one_copy(posts.where(_in_a_thread()), "post_type", "parent_id", "created"))
     is_answer = F.col("post_type") == ANSWER
     return p.groupBy("thread_id").agg(
         F.count_if(is_answer).alias("responses"),
