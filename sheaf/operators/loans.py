@@ -117,8 +117,7 @@ def late_payment_rates(ratings: DataFrame, loans: DataFrame, payments: DataFrame
     """``rating, payments, late, late_rate`` over received payments of rated loans."""
     rated = loans.select("loan_id").join(impute_ratings(ratings), "loan_id", "inner")
     per_loan = (
-        distinct_payments(payments, "due_date", "received_date")
-        .where(F.col("received_date").isNotNull())
+        distinct_payments(payments.where(F.col("received_date").isNotNull()), "due_date", "received_date")
         .groupBy("loan_id")
         .agg(F.count(F.lit(1)).alias("n"), F.count_if(is_late(F.col("due_date"), F.col("received_date"))).alias("l"))
     )
