@@ -213,13 +213,15 @@ def phrase_trends_by_month(bodies: DataFrame, min_count: int = 20, min_len: int
 def frequent_phrases(bodies: DataFrame, support: float = 0.001, min_len: int = MIN_PAIR_LEN) -> DataFrame:
     """Heavy-hitter phrases: every phrase with at least ``support`` of all pair occurrences.
 
-    A Misra-Gries summary (``freqItems``, at most ``1/support`` counters per task) proposes
-    candidates in bounded memory; every phrase above the support is among them. The
-    candidates, at most ``1/support`` of them, are broadcast and counted exactly in a
-    second pass, which also yields the total number of pairs.
+    A Misra-Gries summary (``freqItems``) proposes candidates in bounded memory. It runs at
+    half the support, so every phrase above the support is among the candidates with room to
+    spare for the merging of per-task summaries; the candidates, at most ``2/support`` of
+    them, are broadcast and counted exactly in a second pass, which also yields the total
+    number of pairs.
     """
     pairs = bodies.select(F.explode(body_pairs(F.col("body"), min_len)).alias("phrase"))
-    candidates = pairs.stat.freqItems(["phrase"], support).select(F.explode("phrase_freqItems").alias("cand"))
+    candidate_support = max(support / 2, 1e-4)
+    candidates = pairs.stat.freqItems(["phrase"], candidate_support).select(F.explode("phrase_freqItems").alias("cand"))
     tagged = pairs.join(F.broadcast(candidates), pairs["phrase"] == candidates["cand"], "left")
     grouped = tagged.groupBy("cand").agg(F.count(F.lit(1)).alias("count"))
     total = F.sum("count").over(Window.partitionBy())
