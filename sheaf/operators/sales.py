@@ -70,3 +70,18 @@ def order_count_histogram(customers: DataFrame, orders: DataFrame) -> DataFrame:
     return joined.groupBy(F.coalesce("n", F.lit(0)).cast("bigint").alias("orders")).agg(
         F.count(F.lit(1)).alias("customers")
     )
+
+
+def repeat_customer_share(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """``country, customers, repeat_customers, repeat_share`` per exact country text.
+
+    A repeat customer has more than one order row; refunds count as orders and customers
+    without orders count in ``customers``. Orders are counted per customer before the join.
+    """
+    per = orders.groupBy("cust_id").agg(F.count(F.lit(1)).alias("n"))
+    joined = customers.select("cust_id", "country").join(per, "cust_id", "left")
+    return (
+        joined.groupBy("country")
+        .agg(F.count(F.lit(1)).alias("customers"), F.count_if(F.col("n") > 1).alias("repeat_customers"))
+        .withColumn("repeat_share", F.col("repeat_customers").cast("double") / F.col("customers"))
+    )

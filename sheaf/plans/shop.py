@@ -125,3 +125,18 @@ FROM shop_customers c LEFT JOIN (SELECT cust_id, COUNT(*) AS n FROM shop_orders
   ON o.cust_id = c.cust_id
 GROUP BY 1
 """
+
+
+def repeat_customer_share_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of customers with more than one order in each country."""
+    return sales.repeat_customer_share(*_shop(spark, tables_dir))
+
+
+REPEAT_CUSTOMER_SHARE_SQL = """
+SELECT c.country, CAST(COUNT(*) AS BIGINT) AS customers,
+       CAST(count_if(COALESCE(o.n, 0) > 1) AS BIGINT) AS repeat_customers,
+       CAST(count_if(COALESCE(o.n, 0) > 1) AS DOUBLE) / COUNT(*) AS repeat_share
+FROM shop_customers c LEFT JOIN (SELECT cust_id, COUNT(*) AS n FROM shop_orders GROUP BY cust_id) o
+  ON o.cust_id = c.cust_id
+GROUP BY c.country
+"""
