@@ -279,3 +279,26 @@ def vintage_curves(ratings: DataFrame, loans: DataFrame, payments: DataFrame) ->
         F.col("repaid").cast("bigint"),
         (F.col("repaid").cast("double") / F.col("loans")).alias("repaid_share"),
     )
+
+
+def late_payment_streaks(payments: DataFrame) -> DataFrame:
+    """``loan_id, payments, late_payments, longest_late_streak`` per loan with payments.
+
+    A streak is a run of late payments next to each other in pay_no order (one copy per
+    payment). Runs are found with two running counts over the loan's own payments: within
+    a run, position minus late payments so far stays constant.
+    """
+    from pyspark.sql import Window
+
+    p = distinct_payments(payments, "due_date", "received_date").withColumn(
+        "late", is_late(F.col("due_date"), F.col("received_date")).cast("int")
+    )
+    order = Window.partitionBy("loan_id").orderBy("pay_no")
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    p = p.withColumn("run", F.row_number().over(order) - F.sum("late").over(upto))
+    runs = p.where(F.col("late") == 1).groupBy("loan_id", "run").agg(F.count(F.lit(1)).alias("length"))
+    longest = runs.groupBy("loan_id").agg(F.max("length").alias("longest_late_streak"))
+    totals = p.groupBy("loan_id").agg(F.count(F.lit(1)).alias("payments"), F.sum("late").cast("bigint").alias("late_payments"))
+    return totals.join(longest, "loan_id", "left").select(
+        "loan_id", "payments", "late_payments", F.coalesce("longest_late_streak", F.lit(0)).cast("bigint").alias("longest_late_streak")
+    )

@@ -263,3 +263,23 @@ SELECT start_year, rating, CAST(repaid_at AS INTEGER) AS pay_no,
          / SUM(n) OVER (PARTITION BY start_year, rating) AS repaid_share
 FROM steps QUALIFY repaid_at IS NOT NULL
 """
+
+
+def late_payment_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longest run of consecutive late payments of every loan with payments."""
+    return ops.late_payment_streaks(table(spark, tables_dir, "loan_payments"))
+
+
+LATE_PAYMENT_STREAKS_SQL = f"""
+WITH p AS (
+  SELECT loan_id, pay_no, CASE WHEN COALESCE(received_date > due_date, false) THEN 1 ELSE 0 END AS late
+  FROM {PAYMENTS_SQL} x),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY loan_id ORDER BY pay_no)
+            - SUM(late) OVER (PARTITION BY loan_id ORDER BY pay_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM p),
+runs AS (SELECT loan_id, run, COUNT(*) AS length FROM r WHERE late = 1 GROUP BY loan_id, run)
+SELECT t.loan_id, t.payments, t.late_payments, CAST(COALESCE(m.longest, 0) AS BIGINT) AS longest_late_streak
+FROM (SELECT loan_id, CAST(COUNT(*) AS BIGINT) AS payments, CAST(SUM(late) AS BIGINT) AS late_payments FROM p GROUP BY loan_id) t
+LEFT JOIN (SELECT loan_id, MAX(length) AS longest FROM runs GROUP BY loan_id) m ON m.loan_id = t.loan_id
+"""

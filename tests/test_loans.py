@@ -108,3 +108,15 @@ def test_model_scores_are_probabilities_and_stable(spark, data_root):
         p, n = np.array(pos), np.array(neg)
         auc = (np.sum(p[:, None] > n[None, :]) + 0.5 * np.sum(p[:, None] == n[None, :])) / (len(p) * len(n))
         assert auc >= 0.60
+
+
+def test_late_streaks(spark):
+    # pay_no 1..7 late, late, on time, late, late, late, missed (not late); pay 3 repeated
+    pattern = [5, 5, 0, 3, 3, 3, None]
+    rows = [
+        (1, i + 1, d("2014-01-10"), D("1"), None if lag is None else d("2014-01-10") + dt.timedelta(days=lag), D("1"))
+        for i, lag in enumerate(pattern)
+    ] + [(1, 3, d("2014-01-10"), D("1"), d("2014-01-10"), D("1")), (2, 1, d("2014-01-10"), D("1"), d("2014-01-01"), D("1"))]
+    pays = spark.createDataFrame(rows, P)
+    got = sorted(tuple(r) for r in loans.late_payment_streaks(pays).collect())
+    assert got == [(1, 7, 5, 3), (2, 1, 0, 0)]
