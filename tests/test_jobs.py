@@ -105,3 +105,22 @@ def test_loan_jobs_read_headerless_lines(spark, scratch):
     rows = spark.read.parquet(out).collect()
     assert future == 1
     assert [(r["loan_id"], r["rating"], float(r["received"]), r["late_payments"], r["status"]) for r in rows] == [(1, 2, 300.0, 0, 0)]
+
+
+def test_cli_options(spark, sf0001, scratch):
+    from sheaf.operators.text import phrase_counts
+    from sheaf.plans.forum import _bodies
+
+    out = os.path.join(scratch, "phr")
+    main(["phrases", f"{sf0001}/forum_posts.parquet", out, "--mode", "fixpoint", "--min-count", "2"])
+    got = {}
+    for r in read_lines(spark, out).collect():
+        phrase, count = r["line"].rsplit("\t", 1)
+        got[phrase] = int(count)
+    bodies = _bodies(spark.read.parquet(f"{sf0001}/forum_posts.parquet"))
+    assert got == {r[0]: r[1] for r in phrase_counts(bodies, min_count=2, stop_mode="fixpoint").collect()}
+    src = os.path.join(scratch, "p.txt")
+    with open(src, "w") as f:
+        f.write("Coast;10\nCoast;30\n")  # made-up price lines with a chosen separator
+    main(["region-prices", src, os.path.join(scratch, "o"), os.path.join(scratch, "q"), "--sep", ";"])
+    assert [r["line"] for r in read_lines(spark, os.path.join(scratch, "o")).collect()] == ["Coast\t20.0"]
