@@ -58,3 +58,13 @@ def test_partial_aggregation_before_shuffle(spark, sf0001):
 def test_top_k_limits_before_shuffle(spark, sf0001):
     plan = _plan(shop.top_customers_per_country(spark, sf0001))
     assert "WindowGroupLimit" in plan
+
+
+def test_top_words_and_top_school_limit_before_shuffle(spark, sf0001):
+    for plan in (_plan(prose.top_words_per_source(spark, sf0001)), _plan(exams.top_school_report(spark, sf0001))):
+        assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_thread_filter_reaches_the_scan(spark, sf0001):
+    plan = _plan(forum.response_counts(spark, sf0001))
+    assert "DataFilters: [isnotnull(post_type)" in plan
