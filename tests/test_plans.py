@@ -67,4 +67,4 @@ def test_top_words_and_top_school_limit_before_shuffle(spark, sf0001):
 
 def test_thread_filter_reaches_the_scan(spark, sf0001):
     plan = _plan(forum.response_counts(spark, sf0001))
-    assert "DataFilters: [isnotnull(post_type)" in plan
+    assert "PushedFilters: [IsNotNull(post_type)" in plan
