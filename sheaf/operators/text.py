@@ -89,9 +89,9 @@ def token_length_histogram(lines: DataFrame) -> DataFrame:
     )
 
 
-def _nonempty_tokens(lines: DataFrame) -> DataFrame:
+def _nonempty_tokens(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     toks = F.filter(line_tokens(F.col("line")), lambda t: t != "")
-    return lines.select("source", F.explode(toks).alias("token"))
+    return lines.select("source", *(keep or []), F.explode(toks).alias("token"))
 
 
 def distinct_words_per_source(lines: DataFrame) -> DataFrame:
@@ -235,3 +235,27 @@ def frequent_phrases(bodies: DataFrame, support: float = 0.001, min_len: int = M
 def frequent_only(counts: DataFrame, min_count: int = MIN_PHRASE_COUNT, col: str = "count") -> DataFrame:
     """Keep rows whose final (fully merged) count is at least ``min_count``."""
     return counts.where(F.col(col) >= min_count)
+
+
+def vocabulary_growth(lines: DataFrame) -> DataFrame:
+    """``source, line_no, new_words, distinct_words`` for every line of every file.
+
+    ``new_words`` counts the cleaned, non-empty tokens first seen in the file on that line;
+    ``distinct_words`` is the file's vocabulary up to and including it. First sightings are
+    an aggregate per (file, word); the running total is a window over each file's lines.
+    """
+    first = (
+        _nonempty_tokens(lines.select("source", "line_no", "line"), keep=["line_no"])
+        .groupBy("source", "token")
+        .agg(F.min("line_no").alias("line_no"))
+        .groupBy("source", "line_no")
+        .agg(F.count(F.lit(1)).alias("new_words"))
+    )
+    per_line = lines.select("source", "line_no").join(first, ["source", "line_no"], "left")
+    upto = Window.partitionBy("source").orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_line.select(
+        "source",
+        "line_no",
+        F.coalesce("new_words", F.lit(0)).cast("bigint").alias("new_words"),
+        F.sum(F.coalesce("new_words", F.lit(0))).over(upto).cast("bigint").alias("distinct_words"),
+    )

@@ -142,3 +142,23 @@ def run_word_count(spark: SparkSession, input_path: str, output_path: str, min_l
 def run_vowel_count(spark: SparkSession, input_path: str, output_path: str, fmt: str = "lines") -> None:
     """Read every line of every file in ``input_path``; write ``vowel<TAB>count`` lines."""
     write_key_value(text.vowel_counts(_prose(spark, input_path, fmt)), output_path, "vowel", "count")
+
+
+def vocabulary_growth_by_line(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cumulative distinct words of each prose file by line, to see how fast it saturates."""
+    return text.vocabulary_growth(_lines(spark, tables_dir))
+
+
+VOCABULARY_GROWTH_SQL = f"""
+WITH firsts AS (
+  SELECT source, line_no, CAST(COUNT(*) AS BIGINT) AS n FROM (
+    SELECT source, word, MIN(line_no) AS line_no
+    FROM (SELECT source, line_no, unnest(toks) AS word FROM
+          (SELECT l.source, l.line_no, t.toks FROM text_lines l JOIN {TOKENS_SQL} t ON t.line_id = l.line_id) y) w
+    WHERE word <> '' GROUP BY source, word) f
+  GROUP BY source, line_no)
+SELECT l.source, l.line_no, CAST(COALESCE(f.n, 0) AS BIGINT) AS new_words,
+       CAST(SUM(COALESCE(f.n, 0)) OVER (PARTITION BY l.source ORDER BY l.line_no
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS distinct_words
+FROM text_lines l LEFT JOIN firsts f ON f.source = l.source AND f.line_no = l.line_no
+"""

@@ -34,3 +34,10 @@ def test_dump_lines_kept_plus_rejected_is_all(spark, sf001):
     kept_lines = valid.join(posts.select("post_id"), "post_id", "left_semi").count()
     assert kept_lines + rejects.count() == lines.count()
     assert posts.select("post_id").distinct().count() == posts.count()
+
+
+def test_vocabulary_growth_ends_at_vocabulary_size(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/text_lines.parquet")
+    growth = text.vocabulary_growth(lines).groupBy("source").agg(F.max("distinct_words").alias("d"))
+    exact = text.distinct_words_per_source(lines).select("source", F.col("distinct_words").alias("d"))
+    assert _rows(growth.where("d > 0")) == _rows(exact)
