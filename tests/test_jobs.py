@@ -124,3 +124,23 @@ def test_cli_options(spark, sf0001, scratch):
         f.write("Coast;10\nCoast;30\n")  # made-up price lines with a chosen separator
     main(["region-prices", src, os.path.join(scratch, "o"), os.path.join(scratch, "q"), "--sep", ";"])
     assert [r["line"] for r in read_lines(spark, os.path.join(scratch, "o")).collect()] == ["Coast\t20.0"]
+
+
+def test_vote_jobs_chain(spark, sf0001, scratch):
+    totals = os.path.join(scratch, "totals")
+    main(["vote-totals", f"{sf0001}/post_votes.parquet", totals])
+    lines = [r["value"] for r in spark.read.text(totals).collect()]
+    ids = [line.split("\t")[0] for line in lines]
+    assert ids == sorted(ids)  # ordered by id as text
+    want = {r["post_id"]: r["votes"] for r in forum.vote_totals_report(spark, sf0001).collect()}
+    assert {int(k): int(v) for k, v in (line.split("\t") for line in lines)} == want
+    out = os.path.join(scratch, "popular")
+    main(["popular-questions", totals, f"{sf0001}/forum_posts.parquet", out, "--above", "0"])
+    got = [r["value"] for r in spark.read.text(out).collect()]
+    from sheaf.operators.forum import popular_questions
+
+    pop = popular_questions(
+        spark.read.parquet(f"{sf0001}/post_votes.parquet"), spark.read.parquet(f"{sf0001}/forum_posts.parquet"), above=0
+    )
+    expect = [f"{r['votes']}\t{r['post_id']} - ,{r['body'] or ''}" for r in pop.orderBy("post_id").collect()]
+    assert got == expect
