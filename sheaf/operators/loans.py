@@ -239,7 +239,7 @@ def nonrepayment_scores(summaries: DataFrame, split_date: str = "2012-01-01") ->
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=names, outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01, tol=1e-9),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01, tol=1e-6),
         ]
     ).fit(train)
     out = model.transform(score)
