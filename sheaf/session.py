@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -29,21 +28,23 @@ def build_session(app_name: str = "sheaf", master: str | None = None, conf: dict
     return builder.getOrCreate()
 
 
-def shared_dir(spark: SparkSession, name: str) -> str:
-    """A new folder under the cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+def checkpoint_root(spark: SparkSession) -> str:
+    """The folder, shared by the cluster, where hand-offs and lineage cuts are written.
 
-    Hand-offs between stages and lineage cuts are written there, so they survive the loss
-    of an executor. Only a local session without that setting gets a folder of its own.
+    It comes from ``spark.checkpoint.dir``. Only a local session without that setting gets
+    a folder of its own.
     """
     sc = spark.sparkContext
-    base = sc.getConf().get("spark.checkpoint.dir", None)
-    if not base:
-        base = sc.getCheckpointDir()
-    if not base:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        base = tempfile.mkdtemp(prefix="sheaf-")
+    if not sc.getCheckpointDir():
+        base = sc.getConf().get("spark.checkpoint.dir", None)
+        if not base:
+            if not sc.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+            base = tempfile.mkdtemp(prefix="sheaf-")
         sc.setCheckpointDir(base)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
+    return sc.getCheckpointDir()
+
+
+def shared_dir(spark: SparkSession, name: str) -> str:
+    """A new folder name under :func:`checkpoint_root`, for files that outlive an executor."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
