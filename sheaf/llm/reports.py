@@ -3,11 +3,49 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sheaf.llm import simhash
+from sheaf.llm import decontaminate, language, mixture, quality, simhash, tokens, warc
 from sheaf.sources.tables import table
 
 
 def simhash_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate group of every document: 3-word shingles, at most 2 differing bits."""
     return simhash.near_duplicate_groups(table(spark, tables_dir, "documents"), shingle_words=3, max_bits=2)
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that lie in passages of benchmark items, and which items."""
+    found = decontaminate.contamination(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated",
+    )
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a mix of 1.5 times the corpus takes of every document, two epochs at most."""
+    mixed = mixture.mix_sources(table(spark, tables_dir, "documents"), weights=(5, 2, 1), total_share=1.5, max_epochs=2.0)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"))
+
+
+def warc_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as its WARC record has it, after writing and reading the archives."""
+    records = warc.read_archives(warc.write_archives(table(spark, tables_dir, "pages")))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, read from the files written."""
+    files = tokens.write_token_files(table(spark, tables_dir, "documents"), end_id=2)
+    return tokens.read_token_files(files).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones."""
+    return quality.score_quality(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"), cutoff=0.3)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document."""
+    return language.identify_languages(table(spark, tables_dir, "documents"))
