@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheaf.llm import decontaminate, language, mixture, quality, simhash, tokens, warc
+from sheaf.llm import decontaminate, language, licences, mixture, quality, rules, scoring, simhash, tokens, warc
 from sheaf.sources.tables import table
 
 
@@ -49,3 +49,26 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document."""
     return language.identify_languages(table(spark, tables_dir, "documents"))
+
+
+def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures of every document and whether the quality rules keep it."""
+    found = rules.apply_rules(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def document_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document under a language model of nine tenths of them."""
+    return scoring.score_documents(table(spark, tables_dir, "documents"))
+
+
+def licence_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases and templates of every document."""
+    found = licences.scan_licences(table(spark, tables_dir, "documents"))
+    joined = lambda labels: F.concat_ws(",", F.array_sort(F.array_distinct(labels)))
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(F.col("phrases.start")).alias("first_word"), F.array_max(F.col("phrases.start")).alias("last_word"),
+        joined(F.col("phrases.label")).alias("base_labels"),
+        joined(F.concat(F.col("phrases.label"), F.col("spans.label"))).alias("labels"), "score",
+    )

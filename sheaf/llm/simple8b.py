@@ -32,16 +32,22 @@ def pack(values: np.ndarray) -> Packed:
     n = len(values)
     if not n:
         return Packed(np.zeros(0, np.uint64), np.zeros(1, np.int64), np.zeros(0, np.uint64))
-    width = np.frexp(values.astype(np.float64))[1].astype(np.int8)
-    at = np.arange(n, dtype=np.int32 if n < 1 << 31 else np.int64)
-    block_end = np.minimum((at // BLOCK + 1) * BLOCK, n)
-    # The selector with the most values that fits from each place on; a narrower one wins.
-    selector = np.zeros(n, np.uint8)
+    # The widest of the next 1, 2, 4, ... values from each place on, as a row per block; the
+    # room after a block's end counts as too wide for anything.
+    blocks = (n + BLOCK - 1) // BLOCK
+    width = np.full((blocks, BLOCK + COUNTS[0]), 127, np.int8)
+    width[:, :BLOCK] = np.pad(np.frexp(values.astype(np.float64))[1].astype(np.int8), (0, blocks * BLOCK - n), constant_values=127).reshape(blocks, BLOCK)
+    widest = {1: width}
+    while 2 * (last := max(widest)) <= COUNTS[0]:
+        widest[2 * last] = np.maximum(widest[last], np.pad(widest[last][:, last:], ((0, 0), (0, last)), constant_values=127))
+    # The selector with the most values that fits from each place on.
+    selector = np.zeros((blocks, BLOCK), np.uint8)
     for s in range(len(COUNTS), 0, -1):
-        bits = 60 // COUNTS[s - 1]
-        wide = np.where(width > bits, at, n)
-        room = np.minimum(np.minimum.accumulate(wide[::-1])[::-1], block_end) - at
-        selector[room >= COUNTS[s - 1]] = s
+        count, power = COUNTS[s - 1], 1 << COUNTS[s - 1].bit_length() - 1
+        part = widest[power]
+        fits = np.maximum(part[:, :BLOCK], part[:, count - power : count - power + BLOCK]) <= 60 // count
+        np.copyto(selector, np.uint8(s), where=fits)
+    selector = selector.ravel()[:n]
     # From word to word in all blocks at once.
     place = np.arange(0, n, BLOCK)
     end = np.minimum(place + BLOCK, n)

@@ -16,6 +16,8 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
+from string import punctuation
 from zlib import crc32
 
 import numpy as np
@@ -33,66 +35,96 @@ from sheaf.session import checkpoint_root, shared_dir
 MAGIC = b"TIDS"
 #: A segment is closed once it has this many ids.
 SEGMENT_IDS = 1 << 20
-#: Encoded pieces of text that a task remembers; it begins anew when they are more.
-REMEMBERED = 400_000
+#: Encoded words that a Python worker remembers; it begins anew when they are more.
+REMEMBERED = 1_000_000
 BROADCAST_FILES = 1_000_000
 
-_SPACE_RUN = re.compile(r" \s| $")
-_BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
+# Texts with these are encoded in one go: runs of spaces, and white space other than the usual.
+_UNUSUAL = re.compile(r" \s| $|[^\S \n\t\r]")
+_LINE_END = re.compile(r"([\n\t\r]+)")
+# The characters that stand for bytes in a byte-level vocabulary: printable ones for
+# themselves, the others for those from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_SPELLING = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 
-class PieceEncoder:
-    """Encodes texts with a byte-level tokenizer, each different piece of text only once.
+class WordEncoder:
+    """Encodes texts with a byte-level BPE tokenizer, each different word only once.
 
-    Such a tokenizer never joins a space to what stands before it, so a text may be cut
-    before any space that follows another character, and the ids of the pieces make up the
-    ids of the text. Natural text repeats most of its pieces.
+    Such a tokenizer cuts a text before it looks for merges: always before white space,
+    after the white space that ends a line, and between a letter or digit and the
+    punctuation after it. So the ids of these parts make up the ids of the text, and
+    natural text repeats most of its words.
     """
 
     def __init__(self, tokenizer: str):
         self._tokenizer = Tokenizer.from_str(tokenizer)
         self._tokenizer.encode_special_tokens = True
-        self._spaced: dict[str, bytes] = {}  # pieces without the space they begin with
-        self._exact: dict[str, bytes] = {}
+        self._model = self._tokenizer.model
+        self._after_space: dict[str, bytes] = {}
+        self._elsewhere: dict[str, bytes] = {}
+        self._white: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """The token ids as little-endian unsigned 32-bit integers."""
-        if _SPACE_RUN.search(text):
-            return b"".join(map(self._whole, _BEFORE_SPACE.split(text)))
+        if not text or _UNUSUAL.search(text):
+            return self._plain(text)
         first, *rest = text.split(" ")
-        found = list(map(self._spaced.get, rest))
+        found = list(map(self._after_space.get, rest))
         if None in found:
-            new = {p for p, ids in zip(rest, found, strict=True) if ids is None}
-            if len(self._spaced) >= REMEMBERED:
-                self._spaced, new = {}, set(rest)
-            self._learn(list(new))
-            found = map(self._spaced.__getitem__, rest)
-        return b"".join((self._whole(first), *found))
-
-    def _whole(self, piece: str) -> bytes:
-        ids = self._exact.get(piece)
+            for i, ids in enumerate(found):
+                if ids is None:
+                    found[i] = self._piece(rest[i], self._after_space)
+        return b"".join((self._piece(first, self._elsewhere), *found))
+
+    def _plain(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _piece(self, piece: str, known: dict[str, bytes]) -> bytes:
+        """Ids of what stands between two spaces, without these."""
+        if piece.isalpha():
+            return self._word(piece, known)
+        lead, *more = _LINE_END.split(piece)
+        if more and not (lead and more[-1]):
+            return self._plain(" " + piece if known is self._after_space else piece)
+        ids = self._marked(lead, known)
+        for white, word in zip(more[::2], more[1::2], strict=True):
+            if white not in self._white:
+                self._white[white] = self._plain(white + "a")[:-4]
+            ids += self._white[white] + self._marked(word, self._elsewhere)
+        return ids
+
+    def _marked(self, word: str, known: dict[str, bytes]) -> bytes:
+        """Ids of a word with the punctuation after it."""
+        core = word.rstrip(punctuation)
+        if core and core != word and core[-1].isalnum():
+            return self._word(core, known) + self._word(word[len(core) :], self._elsewhere)
+        return self._word(word, known)
+
+    def _word(self, word: str, known: dict[str, bytes]) -> bytes:
+        ids = known.get(word)
         if ids is None:
-            if len(self._exact) >= REMEMBERED:
-                self._exact.clear()
-            ids = np.array(self._tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
-            if len(piece) < 100:
-                self._exact[piece] = ids
+            if len(known) >= REMEMBERED:
+                known.clear()
+            spaced = " " + word if known is self._after_space else word
+            if word.isalpha():
+                spelled = spaced.encode().decode("latin-1").translate(_SPELLING)
+                ids = np.array([t.id for t in self._model.tokenize(spelled)], "<u4").tobytes()
+            else:
+                ids = self._plain(spaced)
+            if len(word) < 100:
+                known[word] = ids
         return ids
 
-    def _learn(self, pieces: list[str]) -> None:
-        together = self._tokenizer.encode(" " + " ".join(pieces), add_special_tokens=False)
-        begins = np.cumsum([0] + [len(p) + 1 for p in pieces])
-        token_at = np.array([at for at, _ in together.offsets], np.int64)
-        cuts = np.searchsorted(token_at, begins).tolist()
-        ids = np.array(together.ids, "<u4").tobytes()
-        for piece, low, high in zip(pieces, cuts, cuts[1:], strict=False):
-            self._spaced[piece] = ids[4 * low : 4 * high]
-        if len(ids) > 4 * cuts[-1]:
-            raise ValueError("the tokenizer joins pieces that a space separates")
+
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer: str) -> WordEncoder:
+    """One encoder per Python worker, which keeps its words from task to task."""
+    return WordEncoder(tokenizer)
 
 
 def format_segment(doc_ids: list[int | None], ids: list[bytes]) -> bytes:
-    """A segment of documents with their token ids (as :meth:`PieceEncoder.encode` gives them)."""
+    """A segment of documents with their token ids (as :meth:`WordEncoder.encode` gives them)."""
     packed = pack(np.frombuffer(b"".join(ids), "<u4"))
     sizes = np.array([len(doc_ids), sum(map(len, ids)) // 4, len(packed.offsets) - 1, len(packed.words), len(packed.escapes)], "<i8")
     parts = (
@@ -144,7 +176,7 @@ def write_token_files(docs: DataFrame, tokenizer: str | None = None, end_id: int
     end = np.array([end_id], "<u4").tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, out = PieceEncoder(definition.value), None
+        encoder, out = word_encoder(definition.value), None
         documents = total = held = 0
         doc_ids, ids = [], []
         for batch in batches:
