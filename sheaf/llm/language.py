@@ -23,11 +23,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheaf.llm.common import fold
+from sheaf.session import checkpoint_root
 
 #: Bytes of context.
 ORDER = 3
-#: The most frequent runs of ORDER + 1 bytes that the trees are built from.
-NODES = 1_000_000
+#: The trees are built from the runs of ORDER + 1 bytes that make up at least one in so
+#: many, of which there can't be more than this.
+NODES = 5_000_000
 FOLDS = 5
 #: Text bytes priced or counted at a time.
 CHUNK = 1 << 20
@@ -136,7 +138,7 @@ def learn_languages(docs: DataFrame, nodes: int = NODES) -> Trees:
     """Trees from all rows of (``doc_id``, ``text``, ``lang``) outside the first of ``FOLDS`` parts.
 
     Rows without text or language are left out. Counts cover all others; the trees keep
-    the ``nodes`` most frequent runs of bytes, which bounds them.
+    the runs of bytes that are at least one in ``nodes``, which bounds them.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,12 +155,15 @@ def learn_languages(docs: DataFrame, nodes: int = NODES) -> Trees:
                 names = pa.array([lang]).take(pa.array(np.zeros(len(known), np.int32)))
                 yield pa.RecordBatch.from_arrays([names, pa.array(known.astype(np.int64)), pa.array(counts)], names=["lang", "run", "n"])
 
+    checkpoint_root(docs.sparkSession)
     rows = docs.where((fold("doc_id", FOLDS) != 0) & F.col("lang").isNotNull() & F.col("text").isNotNull())
     counted = rows.select("lang", F.col("text").cast("binary")).mapInArrow(count, "lang string, run bigint, n bigint")
     by_run = counted.groupBy("run", "lang").agg(F.sum("n").alias("n")).groupBy("run").agg(
         F.sum("n").alias("total"), F.collect_list(F.struct("lang", "n")).alias("by")
     )
-    kept = by_run.orderBy(F.desc("total"), "run").limit(nodes).select("run", F.inline("by")).toArrow()
+    by_run = by_run.checkpoint()
+    everything = by_run.agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0]
+    kept = by_run.where(F.col("total") * nodes >= everything).select("run", F.inline("by")).toArrow()
     languages = sorted(set(kept["lang"].to_pylist()))
     runs, place = np.unique(kept["run"].to_numpy().astype(np.uint32), return_inverse=True)
     counts = np.zeros((len(runs), len(languages)))

@@ -71,7 +71,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, documents: int = FIT_DOCUMEN
     """
     known = labels.where((fold("doc_id", FOLDS) != 0) & F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
     known = known.groupBy("doc_id").agg((F.avg("quality") >= 0.5).cast("int").alias("quality"))
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
+    # Far larger hashes than those that will be taken needn't be sorted.
+    most = int(-(2**63) + min(1.0, 2 * documents / max(known.count(), 1)) * (2**64 - 2**11))
+    sample = known.where(F.xxhash64("doc_id") <= most).orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
     sample = sample.select(F.col("doc_id").alias("_doc_id"), "quality")
     # The sample is at most ``documents`` rows of two numbers.
     rows = docs.join(F.broadcast(sample), F.col("doc_id") == F.col("_doc_id"))

@@ -26,8 +26,9 @@ from sheaf.llm import lblm
 from sheaf.llm.common import fold
 from sheaf.session import checkpoint_root
 
-#: Words whose counts every executor holds.
-FREQUENT = 100_000
+#: Every executor holds the counts of words that make up at least one in so many tokens,
+#: of which there can't be more than this.
+FREQUENT = 1_000_000
 #: Words that the model tells apart.
 VOCABULARY = 2_000
 #: Of this many parts of the ids, the first is never learned from.
@@ -132,7 +133,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     texts = docs.where(~held_out).select(F.col("text").cast("binary").alias("text"))
     counts = count_words(texts).checkpoint()
     tokens, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
+    top = counts.where(F.col("n") * FREQUENT >= tokens).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     frequent = top["n"].to_numpy().astype(np.float64)
     places = spark.sparkContext.broadcast({w: i for i, w in enumerate(top["word"].to_pylist())})
 
