@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sheaf.functions.fields import parse_int
+
 
 def maturity_date(start: Column, term_months: Column) -> Column:
     """Start plus ``term`` months, clamped to the last day of a shorter month."""
@@ -44,8 +46,7 @@ def loan_status(borrowed: Column, received: Column, late_payments: Column, whole
 
 def parse_rating(rating: Column, missing: str = "x", default: int = 5) -> Column:
     """Rating text to an integer: exactly ``missing`` becomes ``default``; non-integers null."""
-    as_int = F.when(rating.rlike(r"^[+-]?[0-9]{1,10}$"), rating.try_cast("int"))
-    return F.when(rating == missing, F.lit(default)).otherwise(as_int).cast("int")
+    return F.when(rating == missing, F.lit(default)).otherwise(parse_int(rating)).cast("int")
 
 
 def loan_date(text: Column, legacy_calendar: bool = False) -> Column:

@@ -88,7 +88,8 @@ def scan_ordered_groups(
                 continue
             # groupby(sort=False) keeps the order in which the sorted keys appear
             for key, chunk in pdf.groupby(keys, dropna=False, sort=False):
-                key = key if isinstance(key, tuple) else (key,)
+                # None for a null key, which equals itself from one batch to the next
+                key = tuple(None if pd.isna(k) else k for k in (key if isinstance(key, tuple) else (key,)))
                 if key != current:
                     current, state = key, init()
                 out, state = step(key, chunk.reset_index(drop=True), state)

@@ -210,6 +210,10 @@ def phrase_trends_by_month(bodies: DataFrame, min_count: int = 20, min_len: int
     return counts.where(F.col("count") >= min_count)
 
 
+# The smallest support that Spark's frequent-items summary takes.
+LEAST_SUPPORT = 1e-4
+
+
 def frequent_phrases(bodies: DataFrame, support: float = 0.001, min_len: int = MIN_PAIR_LEN) -> DataFrame:
     """Heavy-hitter phrases: every phrase with at least ``support`` of all pair occurrences.
 
@@ -220,8 +224,9 @@ def frequent_phrases(bodies: DataFrame, support: float = 0.001, min_len: int = M
     number of pairs.
     """
     pairs = bodies.select(F.explode(body_pairs(F.col("body"), min_len)).alias("phrase"))
-    candidate_support = max(support / 2, 1e-4)
-    candidates = pairs.stat.freqItems(["phrase"], candidate_support).select(F.explode("phrase_freqItems").alias("cand"))
+    if support < 2 * LEAST_SUPPORT:
+        raise ValueError(f"support must be at least {2 * LEAST_SUPPORT}")
+    candidates = pairs.stat.freqItems(["phrase"], support / 2).select(F.explode("phrase_freqItems").alias("cand"))
     tagged = pairs.join(F.broadcast(candidates), pairs["phrase"] == candidates["cand"], "left")
     grouped = tagged.groupBy("cand").agg(F.count(F.lit(1)).alias("count"))
     total = F.sum("count").over(Window.partitionBy())

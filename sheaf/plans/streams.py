@@ -6,17 +6,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sheaf.session import shared_dir
+from sheaf.sources.forum_dump import parse_dump_lines
 from sheaf.sources.tables import table
 from sheaf.streaming import jobs
 from sheaf.streaming import table as vtable
 
 
+def _files(tables_dir: str, name: str) -> str:
+    """The table's path as a pattern, which streams a single file as well as a folder of them."""
+    return f"{tables_dir}/{name}.parque[t]"
+
+
 def _run(spark: SparkSession, tables_dir: str, name: str, build, keys: list[str]) -> DataFrame:
     schema = table(spark, tables_dir, name).schema
-    source = jobs.stream_files(spark, tables_dir, schema, glob=f"{name}.parquet")
+    source = jobs.stream_files(spark, _files(tables_dir, name), schema)
     updates = build(source)
     root = shared_dir(spark, f"stream-{name}")
-    q = jobs.start_upsert(updates, f"{root}/table", keys, f"{root}/checkpoint")
+    q = jobs.start_upsert(updates, f"{root}/table", f"{root}/checkpoint")
     q.awaitTermination()
     return vtable.read_table(spark, f"{root}/table", updates.schema, keys)
 
@@ -43,15 +49,12 @@ def streaming_payment_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streaming_forum_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The posts table ingested continuously from the raw dump (quarantine kept beside it)."""
-    from sheaf.plans.forum import POST_SCHEMA
-
     name = "forum_export_lines"
     schema = table(spark, tables_dir, name).schema
-    source = jobs.stream_files(spark, tables_dir, schema, glob=f"{name}.parquet")
+    source = jobs.stream_files(spark, _files(tables_dir, name), schema)
     root = shared_dir(spark, "stream-dump")
-    for q in jobs.start_dump_ingest(source, f"{root}/out", f"{root}/checkpoint"):
-        q.awaitTermination()
-    return jobs.dump_ingest_results(spark, f"{root}/out", POST_SCHEMA)[0]
+    jobs.start_dump_ingest(source, f"{root}/lines", f"{root}/checkpoint").awaitTermination()
+    return jobs.dump_ingest_results(spark, f"{root}/lines", parse_dump_lines(source).schema)[0]
 
 
 STREAMING_PAYMENT_TOTALS_SQL = """

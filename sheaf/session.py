@@ -8,13 +8,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job wants: runtime re-planning (AQE) with skew-join splitting, session
-# time zone pinned so timestamp text never depends on the machine, and no web UI.
+# time zone pinned so timestamp text never depends on the machine, no web UI, and streaming state on
+# local disk (RocksDB) instead of the heap.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

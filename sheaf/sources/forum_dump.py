@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheaf.functions.fields import parse_int, parse_long
+from sheaf.functions.fields import parse_int, parse_long, unsigned_number
 from sheaf.functions.text import strip_line_break
 
 POST_COLUMNS = ("post_id", "post_type", "parent_id", "created", "n_comments", "body")
@@ -48,7 +48,7 @@ def parse_dump_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     n_fields = F.size(fields)
     type_txt, parent_txt, created_txt, comments_txt = (F.get(fields, i) for i in range(4))
 
-    post_id = F.when(id_txt.rlike(r"^[0-9]{1,19}\z"), id_txt.try_cast("bigint"))
+    post_id = unsigned_number(id_txt)
     post_type = parse_int(type_txt)
     parent = parse_long(parent_txt)
     created = parse_created(created_txt)
@@ -77,32 +77,21 @@ def parse_dump_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
-LINE_KEYS = ("post_id", "line", "clean_line", *POST_COLUMNS[1:])
-
-
-def count_copies(valid: DataFrame) -> DataFrame:
-    """Valid parsed lines grouped by id and text, with ``copies``, the times each occurs."""
-    return valid.groupBy(*LINE_KEYS).agg(F.count(F.lit(1)).alias("copies"))
-
-
-def resolve_ids(copies: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(posts, duplicate rejects) from distinct valid lines with their copy counts.
+def resolve_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(posts, rejects) from the rows of :func:`parse_dump_lines`.
 
     An id whose valid lines (CR removed) all have one text gives one post; an id with
-    several different texts sends every copy of each of its lines to the rejects. The
-    number of texts per id comes from two aggregations, never from collecting an id's
-    lines in one task, so an id shared by a huge number of lines stays cheap.
+    several different texts sends all its lines to the rejects. The smallest and the largest
+    text of an id tell which it is, so an id's lines never meet in one place.
     """
-    variants = (
-        copies.select("post_id", "clean_line").distinct().groupBy("post_id").agg(F.count(F.lit(1)).alias("variants"))
-    )
-    marked = copies.join(variants, "post_id", "inner")
-    posts = marked.where(F.col("variants") == 1).select(*POST_COLUMNS).distinct()
-    dups = marked.where(F.col("variants") > 1).select(
-        F.explode(F.array_repeat(F.col("line"), F.col("copies").cast("int"))).alias("line"),
-        F.lit("duplicate_id").alias("reason"),
-    )
-    return posts, dups
+    bad = parsed.where(F.col("reason").isNotNull()).select("line", "reason")
+    valid = parsed.where(F.col("reason").isNull())
+    low = F.min(F.struct("clean_line", *POST_COLUMNS[1:])).alias("low")
+    ids = valid.groupBy("post_id").agg(low, F.max("clean_line").alias("high"))
+    one_text = F.col("low.clean_line") == F.col("high")
+    posts = ids.where(one_text).select("post_id", *(F.col(f"low.{c}") for c in POST_COLUMNS[1:]))
+    several = valid.join(ids.where(~one_text).select("post_id"), "post_id", "left_semi")
+    return posts, bad.unionByName(several.select("line", F.lit("duplicate_id").alias("reason")))
 
 
 def split_dump(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame, DataFrame]:
@@ -112,8 +101,4 @@ def split_dump(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame, Dat
     rejects: ``line, reason`` per failing line, repeats as often as they occur; a valid line
     whose id another different valid line also has is rejected as ``duplicate_id``.
     """
-    parsed = parse_dump_lines(lines, line_col)
-    bad = parsed.where(F.col("reason").isNotNull()).select("line", "reason")
-    copies = count_copies(parsed.where(F.col("reason").isNull()).drop("reason"))
-    posts, dups = resolve_ids(copies)
-    return posts, bad.unionByName(dups)
+    return resolve_parsed(parse_dump_lines(lines, line_col))

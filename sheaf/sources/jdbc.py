@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Upper bound on concurrent connections a scan or write opens against one database.
+# Connections that a write opens against one database unless told otherwise.
 MAX_CONNECTIONS = 16
 
 
@@ -45,7 +45,7 @@ def read_table(
         column=partition_column,
         lowerBound=int(lo),
         upperBound=int(hi) + 1,
-        numPartitions=min(num_partitions, MAX_CONNECTIONS),
+        numPartitions=num_partitions,
         properties=props,
     )
 

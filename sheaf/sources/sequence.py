@@ -1,9 +1,8 @@
-"""Typed binary key/value records (Hadoop SequenceFiles) for hand-offs between stages.
+"""Typed binary key/value records (SequenceFiles) for hand-offs between stages.
 
-Keys are written as ``Text``; a value is either one Writable (``DoubleWritable``,
-``LongWritable``, ``Text``) or a ``MapWritable`` of named typed fields, so a record can carry
-typed columns next to its key. Spark's SequenceFile I/O lives on RDDs, so these two
-functions are the one place where rows pass through Python objects.
+Keys are text; a value is either one number or text, or a map of named typed fields, so a
+record can carry typed columns next to its key. Spark reads and writes these files as RDDs
+only, so these two functions are the one place where rows pass through Python objects.
 """
 
 from __future__ import annotations
@@ -11,13 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_WRITABLES = {
-    "double": "org.apache.hadoop.io.DoubleWritable",
-    "bigint": "org.apache.hadoop.io.LongWritable",
-    "int": "org.apache.hadoop.io.IntWritable",
-    "string": "org.apache.hadoop.io.Text",
-}
-
 
 def write_sequence_file(df: DataFrame, path: str, key: str, fields: list[str] | None = None, value: str | None = None) -> None:
     """Write ``(key, value)`` records: ``value`` names one column, ``fields`` a map of columns."""

@@ -2,29 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import (
-    BooleanType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-)
+from pyspark.sql.types import StructType
 
 from sheaf.functions.loans import is_late
 from sheaf.functions.text import month_key
 from sheaf.operators.text import long_words
-from sheaf.sources.forum_dump import POST_COLUMNS, parse_dump_lines
+from sheaf.sources.forum_dump import parse_dump_lines, resolve_parsed
 from sheaf.streaming import table as vtable
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def stream_files(
     spark: SparkSession, folder: str, schema: StructType, glob: str | None = None, max_files_per_trigger: int | None = None
@@ -38,21 +26,20 @@ def stream_files(
     return reader.parquet(folder)
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB on local disk instead of the JVM heap (large key sets)."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-
-
 def start_upsert(
-    updates: DataFrame, table_root: str, keys: Sequence[str], checkpoint: str, available_now: bool = True
+    updates: DataFrame, table_root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Run a stateful aggregate in update mode, upserting each batch's changed keys."""
-    spark = updates.sparkSession
+    """Run a stateful aggregate in update mode; each batch writes its changed keys."""
+    return _start(updates, "update", table_root, checkpoint, available_now)
+
+
+def _start(rows: DataFrame, mode: str, root: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    vtable.start_table(rows.sparkSession, root, rows.schema)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        vtable.upsert(spark, table_root, batch, keys, batch_id)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        vtable.write_batch(batch, root, batch_id)
 
-    w = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    w = rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
 
@@ -92,69 +79,15 @@ def payment_totals_updates(payments: DataFrame) -> DataFrame:
 
 # ---- the dump ingest -----------------------------------------------------------------
 
-IDS_SCHEMA = StructType(
-    [
-        StructField("post_id", LongType()),
-        StructField("conflict", BooleanType()),
-        StructField("post_type", IntegerType()),
-        StructField("parent_id", LongType()),
-        StructField("created", TimestampNTZType()),
-        StructField("n_comments", IntegerType()),
-        StructField("body", StringType()),
-    ]
-)
-
-
-def start_dump_ingest(lines: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> list[StreamingQuery]:
-    """Validate arriving dump lines; two exactly-once queries keep what the ingest needs.
-
-    ``root/lines``: every line with its parse result, appended by the file sink (the
-    quarantine of bad lines and the ledger of valid ones). ``root/ids``: per post id the
-    smallest and largest valid text seen so far, from Spark's streaming aggregation, so an
-    id's state stays two values however many lines it gets; the id conflicts, and all its
-    lines go to the quarantine, exactly when the two differ. Each batch upserts only the
-    ids it changed.
+def start_dump_ingest(lines: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Parse arriving dump lines and append them, good and bad, to ``root``.
+
+    The stream keeps no state: whether an id has several different texts is found when the
+    results are read.
     """
-    spark = lines.sparkSession
-    parsed = parse_dump_lines(lines)
-    w1 = (
-        parsed.select("line", "reason", "post_id")
-        .writeStream.format("parquet")
-        .option("path", f"{root}/lines")
-        .option("checkpointLocation", f"{checkpoint}/lines")
-    )
-    fields = F.struct("clean_line", *POST_COLUMNS[1:])
-    per_id = (
-        parsed.where(F.col("reason").isNull())
-        .groupBy("post_id")
-        .agg(F.min(fields).alias("lo"), F.max("clean_line").alias("hi"))
-    )
+    return _start(parse_dump_lines(lines), "append", root, checkpoint, available_now)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            "post_id",
-            (F.col("lo.clean_line") != F.col("hi")).alias("conflict"),
-            *[F.col(f"lo.{c}").alias(c) for c in POST_COLUMNS[1:]],
-        )
-        vtable.upsert(spark, f"{root}/ids", rows, ["post_id"], batch_id)
-
-    w2 = per_id.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/ids").foreachBatch(write_batch)
-    trig = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
-    return [w1.trigger(**trig).start(), w2.trigger(**trig).start()]
-
-
-def dump_ingest_results(spark: SparkSession, root: str, post_schema: StructType) -> tuple[DataFrame, DataFrame]:
-    """(posts, quarantine) as the ingest left them under ``root``."""
-    reject_schema = StructType([StructField("line", StringType()), StructField("reason", StringType())])
-    ids = vtable.read_table(spark, f"{root}/ids", IDS_SCHEMA, ["post_id"])
-    posts = ids.where(~F.col("conflict")).select(*[F.col(f.name).cast(f.dataType) for f in post_schema.fields])
-    fs, jvm = vtable._fs(spark, f"{root}/lines")
-    if not fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/lines/_spark_metadata")):
-        return posts, spark.createDataFrame([], reject_schema)
-    ledger = spark.read.parquet(f"{root}/lines")
-    bad = ledger.where(F.col("reason").isNotNull()).select("line", "reason")
-    conflicted = ids.where(F.col("conflict")).select("post_id")
-    dups = ledger.where(F.col("reason").isNull()).join(conflicted, "post_id", "left_semi").select(
-        "line", F.lit("duplicate_id").alias("reason")
-    )
-    return posts, bad.unionByName(dups)
+
+def dump_ingest_results(spark: SparkSession, root: str, parsed_schema: StructType) -> tuple[DataFrame, DataFrame]:
+    """(posts, quarantine) of all lines that the ingest has appended to ``root``."""
+    return resolve_parsed(vtable.read_batches(spark, root, parsed_schema))

@@ -1,83 +1,38 @@
-"""A keyed result table that streaming micro-batches upsert into (merge on read).
+"""The results of a stream as plain Parquet, one partition per micro-batch.
 
-Batch ``N`` writes only its changed rows, as delta ``d=N``; once ``compact_every`` deltas
-have gathered since the last snapshot it also writes snapshot ``s=N``, the full table as
-of that batch. Every folder is
-marked complete with ``_SUCCESS``. Readers take the newest snapshot and the deltas after
-it and keep, per key, the row of the latest batch. A replayed batch rewrites the same
-delta (and snapshot) from the same inputs, so a restart after a failure gives the same
-table, and a batch costs its changed keys, not the whole table.
+A batch writes its rows to the partition ``batch=N`` and replaces what an earlier attempt
+of the same batch left there, so a restart neither loses nor repeats rows, and a batch
+costs its own rows only.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-DELTA, SNAPSHOT = "d=", "s="
-COMPACT_EVERY = 10
-_ORDER = "__batch"
+BATCH = "batch"
 
 
-def _fs(spark: SparkSession, root: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
+def write_batch(rows: DataFrame, root: str, batch: int) -> None:
+    """Write ``rows`` as batch ``batch``."""
+    rows.write.mode("overwrite").parquet(f"{root}/{BATCH}={batch}")
 
 
-def complete(spark: SparkSession, root: str, prefix: str) -> list[int]:
-    """Batch numbers of the finished folders ``{prefix}N`` under ``root``."""
-    fs, jvm = _fs(spark, root)
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    if not fs.exists(base):
-        return []
-    out = []
-    for st in fs.listStatus(base):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(prefix):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[len(prefix):]))
-    return sorted(out)
+def start_table(spark: SparkSession, root: str, schema: StructType) -> None:
+    """Make the table readable before its first batch, by an empty one."""
+    write_batch(spark.createDataFrame([], schema), root, -1)
 
 
-def folder(root: str, prefix: str, batch: int) -> str:
-    return f"{root.rstrip('/')}/{prefix}{batch:012d}"
+def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """All rows of all batches, with their number in ``batch``."""
+    return spark.read.schema(StructType([*schema.fields, StructField(BATCH, LongType())])).parquet(root)
 
 
-def read_table(spark: SparkSession, root: str, schema: StructType, keys: Sequence[str], upto: int | None = None) -> DataFrame:
-    """The table as of batch ``upto`` (default: the newest), or an empty table."""
-    snaps = [v for v in complete(spark, root, SNAPSHOT) if upto is None or v <= upto]
-    base = snaps[-1] if snaps else -1
-    deltas = [v for v in complete(spark, root, DELTA) if v > base and (upto is None or v <= upto)]
-    parts = []
-    if snaps:
-        parts.append(spark.read.schema(schema).parquet(folder(root, SNAPSHOT, base)).withColumn(_ORDER, F.lit(base)))
-    for v in deltas:
-        parts.append(spark.read.schema(schema).parquet(folder(root, DELTA, v)).withColumn(_ORDER, F.lit(v)))
-    if not parts:
-        return spark.createDataFrame([], schema)
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    if len(parts) == 1:
-        return rows.drop(_ORDER)
-    # a key appears at most once per folder, so each key's group is small
-    newest = Window.partitionBy(*keys).orderBy(F.desc(_ORDER))
-    return rows.withColumn("__rn", F.row_number().over(newest)).where(F.col("__rn") == 1).drop("__rn", _ORDER)
-
-
-def upsert(
-    spark: SparkSession, root: str, updates: DataFrame, keys: Sequence[str], batch: int, compact_every: int = COMPACT_EVERY
-) -> None:
-    """Record batch ``batch``: its rows replace the rows with the same keys."""
-    updates.write.mode("overwrite").parquet(folder(root, DELTA, batch))
-    snaps = [v for v in complete(spark, root, SNAPSHOT) if v < batch]
-    base = snaps[-1] if snaps else -1
-    pending = [v for v in complete(spark, root, DELTA) if base < v <= batch]
-    if not snaps or len(pending) >= compact_every:
-        snap = read_table(spark, root, updates.schema, keys, upto=batch)
-        snap.write.mode("overwrite").parquet(folder(root, SNAPSHOT, batch))
-
+def read_table(spark: SparkSession, root: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
+    """The newest row of every key."""
+    row = F.struct(*schema.names)
+    newest = read_batches(spark, root, schema).groupBy(*keys).agg(F.max_by(row, BATCH).alias("_row"))
+    return newest.select("_row.*")

@@ -43,9 +43,9 @@ def test_key_value_and_keys_sinks(spark, scratch):
 def test_positional_records(spark, scratch):
     path = os.path.join(scratch, "scores.txt")
     with open(path, "w") as f:
-        f.write("4,abc,chemistry,20\r\n5,abc,physics,30,extra\n")
+        f.write("17,Hillcrest,botany,64\r\n18,Hillcrest,geology,71,extra\n")
     df = read_records(spark, path, exams.EXAM_SCHEMA)
-    assert sorted(tuple(r) for r in df.collect()) == [(4, "abc", "chemistry", 20), (5, "abc", "physics", 30)]
+    assert sorted(tuple(r) for r in df.collect()) == [(17, "Hillcrest", "botany", 64), (18, "Hillcrest", "geology", 71)]
 
 
 def test_approx_distinct_words_within_five_percent(spark, sf001):

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from sheaf.operators import forum, loans, text
-from sheaf.plans.forum import POST_SCHEMA
-from sheaf.sources.forum_dump import split_dump
+from sheaf.plans import forum as forum_plans
+from sheaf.plans import prose, streams
+from sheaf.sources.forum_dump import parse_dump_lines, split_dump
 from sheaf.streaming import jobs
 from sheaf.streaming import table as vtable
 from tests.oracle import assert_same_rows
@@ -45,11 +46,11 @@ def test_stream_equals_batch_with_restart(spark, sf001, scratch, name, build, ke
     schema = spark.read.parquet(src_file).schema
     root = os.path.join(scratch, "out")
     src = jobs.stream_files(spark, folder, schema, max_files_per_trigger=1)
-    jobs.start_upsert(build(src), f"{root}/table", keys, f"{root}/ck").awaitTermination()
+    jobs.start_upsert(build(src), f"{root}/table", f"{root}/ck").awaitTermination()
     pq.write_table(t.slice(0, n // 4), os.path.join(folder, "part-0001.parquet"))
     pq.write_table(t.slice(n // 4, n // 2 - n // 4), os.path.join(folder, "part-0002.parquet"))
     src = jobs.stream_files(spark, folder, schema, max_files_per_trigger=1)
-    jobs.start_upsert(build(src), f"{root}/table", keys, f"{root}/ck").awaitTermination()
+    jobs.start_upsert(build(src), f"{root}/table", f"{root}/ck").awaitTermination()
     got = vtable.read_table(spark, f"{root}/table", build(src).schema, keys)
     want = batch(spark.read.parquet(src_file))
     assert_same_rows([tuple(r) for r in got.select(*want.columns).collect()], [tuple(r) for r in want.collect()])
@@ -64,7 +65,7 @@ def test_payment_stream_counts_copies_once(spark, sf001, scratch):
     schema = spark.read.parquet(src_file).schema
     root = os.path.join(scratch, "out")
     src = jobs.stream_files(spark, folder, schema, max_files_per_trigger=1)
-    jobs.start_upsert(jobs.payment_totals_updates(src), f"{root}/table", ["loan_id"], f"{root}/ck").awaitTermination()
+    jobs.start_upsert(jobs.payment_totals_updates(src), f"{root}/table", f"{root}/ck").awaitTermination()
     got = vtable.read_table(spark, f"{root}/table", jobs.payment_totals_updates(src).schema, ["loan_id"])
     p = loans.distinct_payments(spark.read.parquet(src_file), "due_date", "received_date", "received_amount")
     want = p.groupBy("loan_id").agg(
@@ -83,28 +84,39 @@ def test_dump_stream_equals_batch_ingest(spark, sf001, scratch):
     root = os.path.join(scratch, "out")
     for _ in range(2):  # the second start resumes and finds nothing new
         src = jobs.stream_files(spark, folder, schema, max_files_per_trigger=1)
-        for q in jobs.start_dump_ingest(src, f"{root}/t", f"{root}/ck"):
-            q.awaitTermination()
-    posts, quarantine = jobs.dump_ingest_results(spark, f"{root}/t", POST_SCHEMA)
+        jobs.start_dump_ingest(src, f"{root}/t", f"{root}/ck").awaitTermination()
+    posts, quarantine = jobs.dump_ingest_results(spark, f"{root}/t", parse_dump_lines(src).schema)
     want_posts, want_rejects = split_dump(spark.read.parquet(src_file))
     assert_same_rows([tuple(r) for r in posts.collect()], [tuple(r) for r in want_posts.collect()])
     assert_same_rows([tuple(r) for r in quarantine.collect()], [tuple(r) for r in want_rejects.collect()])
 
 
-def test_replayed_batch_rewrites_same_version(spark, scratch):
+def test_replayed_batch_replaces_its_rows(spark, scratch):
     root = os.path.join(scratch, "t")
-    a = spark.createDataFrame([(1, 5), (2, 7)], "k long, v long")
-    vtable.upsert(spark, root, a, ["k"], 0, compact_every=2)
-    b = spark.createDataFrame([(2, 9)], "k long, v long")
-    vtable.upsert(spark, root, b, ["k"], 1, compact_every=2)
-    vtable.upsert(spark, root, b, ["k"], 1, compact_every=2)  # the same batch again after a restart
-    assert sorted(tuple(r) for r in vtable.read_table(spark, root, a.schema, ["k"]).collect()) == [(1, 5), (2, 9)]
-    c = spark.createDataFrame([(3, 1), (1, 6)], "k long, v long")
-    vtable.upsert(spark, root, c, ["k"], 2, compact_every=2)  # compacts into a snapshot
-    assert vtable.complete(spark, root, vtable.SNAPSHOT) == [0, 2]
-    got = sorted(tuple(r) for r in vtable.read_table(spark, root, a.schema, ["k"]).collect())
-    assert got == [(1, 6), (2, 9), (3, 1)]
-    assert sorted(tuple(r) for r in vtable.read_table(spark, root, a.schema, ["k"], upto=1).collect()) == [(1, 5), (2, 9)]
+    rows = lambda *r: spark.createDataFrame(list(r), "k long, v long")
+    schema = rows((1, 1)).schema
+    vtable.start_table(spark, root, schema)
+    assert vtable.read_table(spark, root, schema, ["k"]).collect() == []
+    vtable.write_batch(rows((1, 5), (2, 7), (None, 1)), root, 0)
+    vtable.write_batch(rows((2, 8)), root, 1)
+    vtable.write_batch(rows((2, 9), (None, 2)), root, 1)  # the same batch again after a restart
+    got = {tuple(r) for r in vtable.read_table(spark, root, schema, ["k"]).collect()}
+    assert got == {(1, 5), (2, 9), (None, 2)}
+
+
+@pytest.mark.parametrize(
+    "name,stream,batch",
+    [
+        ("post_votes", streams.streaming_vote_totals, forum_plans.vote_totals_report),
+        ("text_lines", streams.streaming_word_counts, prose.word_count_report),
+        ("forum_posts", streams.streaming_questions_by_month, forum_plans.questions_by_month_report),
+        ("forum_export_lines", streams.streaming_forum_ingest, forum_plans.forum_export_ingest),
+    ],
+)
+def test_reports_stream_tables_of_several_files(spark, sf001, scratch, name, stream, batch):
+    _split_into_files(os.path.join(sf001, f"{name}.parquet"), os.path.join(scratch, f"{name}.parquet"), 3)
+    want = batch(spark, sf001)
+    assert_same_rows([tuple(r) for r in stream(spark, scratch).select(*want.columns).collect()], [tuple(r) for r in want.collect()])
 
 
 def _drop_last_commit(checkpoint):
@@ -124,11 +136,11 @@ def test_batch_replayed_after_crash_is_not_counted_twice(spark, sf001, scratch):
     schema = spark.read.parquet(src_file).schema
     root = os.path.join(scratch, "out")
     src = jobs.stream_files(spark, folder, schema, max_files_per_trigger=1)
-    jobs.start_upsert(jobs.vote_totals_updates(src), f"{root}/table", ["post_id"], f"{root}/ck").awaitTermination()
+    jobs.start_upsert(jobs.vote_totals_updates(src), f"{root}/table", f"{root}/ck").awaitTermination()
     replayed = _drop_last_commit(f"{root}/ck")
     src = jobs.stream_files(spark, folder, schema, max_files_per_trigger=1)
-    jobs.start_upsert(jobs.vote_totals_updates(src), f"{root}/table", ["post_id"], f"{root}/ck").awaitTermination()
-    assert replayed in vtable.complete(spark, f"{root}/table", vtable.DELTA)
+    jobs.start_upsert(jobs.vote_totals_updates(src), f"{root}/table", f"{root}/ck").awaitTermination()
+    assert os.path.isdir(f"{root}/table/batch={replayed}")
     got = vtable.read_table(spark, f"{root}/table", jobs.vote_totals_updates(src).schema, ["post_id"])
     want = forum.net_votes(spark.read.parquet(src_file))
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
@@ -141,14 +153,11 @@ def test_dump_batch_replayed_after_crash(spark, sf001, scratch):
     schema = spark.read.parquet(src_file).schema
     root = os.path.join(scratch, "out")
     src = jobs.stream_files(spark, folder, schema, max_files_per_trigger=1)
-    for q in jobs.start_dump_ingest(src, f"{root}/t", f"{root}/ck"):
-        q.awaitTermination()
-    _drop_last_commit(f"{root}/ck/ids")
-    _drop_last_commit(f"{root}/ck/lines")
+    jobs.start_dump_ingest(src, f"{root}/t", f"{root}/ck").awaitTermination()
+    _drop_last_commit(f"{root}/ck")
     src = jobs.stream_files(spark, folder, schema, max_files_per_trigger=1)
-    for q in jobs.start_dump_ingest(src, f"{root}/t", f"{root}/ck"):
-        q.awaitTermination()
-    posts, quarantine = jobs.dump_ingest_results(spark, f"{root}/t", POST_SCHEMA)
+    jobs.start_dump_ingest(src, f"{root}/t", f"{root}/ck").awaitTermination()
+    posts, quarantine = jobs.dump_ingest_results(spark, f"{root}/t", parse_dump_lines(src).schema)
     want_posts, want_rejects = split_dump(spark.read.parquet(src_file))
     assert_same_rows([tuple(r) for r in posts.collect()], [tuple(r) for r in want_posts.collect()])
     assert_same_rows([tuple(r) for r in quarantine.collect()], [tuple(r) for r in want_rejects.collect()])
@@ -170,9 +179,8 @@ def test_dump_stream_conflicts_across_batches(spark, scratch):
     schema = spark.read.parquet(folder).schema
     root = os.path.join(scratch, "out")
     src = jobs.stream_files(spark, folder, schema, max_files_per_trigger=1)
-    for q in jobs.start_dump_ingest(src, f"{root}/t", f"{root}/ck"):
-        q.awaitTermination()
-    posts, quarantine = jobs.dump_ingest_results(spark, f"{root}/t", POST_SCHEMA)
+    jobs.start_dump_ingest(src, f"{root}/t", f"{root}/ck").awaitTermination()
+    posts, quarantine = jobs.dump_ingest_results(spark, f"{root}/t", parse_dump_lines(src).schema)
     want_posts, want_rejects = split_dump(spark.read.parquet(folder))
     assert_same_rows([tuple(r) for r in posts.collect()], [tuple(r) for r in want_posts.collect()])
     assert_same_rows([tuple(r) for r in quarantine.collect()], [tuple(r) for r in want_rejects.collect()])

@@ -28,14 +28,14 @@ def test_cleaning_fuses_words_and_drops_accents(spark):
 
 
 def test_pairs_need_adjacent_long_tokens(spark):
-    rows = ["heavy a lifting", "heavy  lifting", "single", "Spark is an easy to use testing framework for us"]
+    rows = ["heavy a lifting", "heavy  lifting", "single", "Lanterns glimmered by a red door of oak"]
     df = spark.createDataFrame([(r,) for r in rows], "s string")
     got = [r["p"] for r in df.select(long_pairs(tokenize(lower_then_clean(F.col("s")))).alias("p")).collect()]
-    assert got == [[], [], [], ["testing framework"]]
+    assert got == [[], [], [], ["lanterns glimmered"]]
 
 
 def test_stop_substrings_single_pass(spark):
-    assert _one(spark, lambda c: remove_substrings(c), "You said that Bread is good") == "you said  bread is good"
+    assert _one(spark, lambda c: remove_substrings(c), "Rivers bend that way") == "rivers bend  way"
     assert _one(spark, lambda c: remove_substrings(c), "something like") == "thing like"
     assert _one(spark, lambda c: remove_substrings(c), "ththatat") == "that"
 
@@ -102,11 +102,11 @@ def test_vowels_count_ascii_only(spark):
 
 
 def test_phrase_audit_on_example(spark):
-    # a made-up sentence with exactly one pair of long words
-    df = spark.createDataFrame([(1, "Spark is an easy to use testing framework for us")], "post_id long, body string")
+    # exactly one pair of long words
+    df = spark.createDataFrame([(1, "Lanterns glimmered by a red door of oak")], "post_id long, body string")
     got = {r["metric"]: r["value"] for r in text.phrase_audit_counts(df).collect()}
-    assert got["short_2"] == 4 and got["short_3"] == 2 and got["short_0"] == 0
-    assert got["phrases_removed"] == 8
+    assert got["short_2"] == 2 and got["short_3"] == 2 and got["short_0"] == 0
+    assert got["phrases_removed"] == 6
 
 
 def test_rejected_j_pairs(spark):
