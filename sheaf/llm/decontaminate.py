@@ -48,6 +48,10 @@ def _gram_marks(hashes: Column, words: int) -> Column:
     return F.when(F.size(hashes) >= words, F.transform(runs, mark)).otherwise(F.array().cast("array<bigint>"))
 
 
+def _all_runs(words: int) -> Callable[[Column], Column]:
+    return lambda hashes: _gram_marks(hashes, words)
+
+
 def _winnowed(hashes: Column) -> Column:
     """The marks that winnowing keeps; none for fewer than ``PASSAGE`` words."""
     def kept(marks: Column) -> Column:
@@ -80,7 +84,7 @@ def passage_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     own = F.lit(None).cast("array<bigint>")
     for n in sorted(short):
-        own = F.when(F.size("item") == n, _let(_hashes(F.col("item")), lambda h, n=n: _gram_marks(h, n))).otherwise(own)
+        own = F.when(F.size("item") == n, _let(_hashes(F.col("item")), _all_runs(n))).otherwise(own)
     own = F.when(F.size("item") >= PASSAGE, _let(_hashes(F.col("item")), _winnowed)).otherwise(own)
     marks = items.select("item_id", "item", F.explode(own).alias("mark"))
     marks = marks.select(

@@ -20,7 +20,7 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -139,10 +139,11 @@ def drop_near_duplicates(
     and text, one stays. All columns come back as they were.
     """
     checkpoint_root(docs.sparkSession)
+    key, copy = ("_" * (1 + max(map(len, docs.columns))) + name for name in ("key", "copy"))
     row_key = F.xxhash64(F.col(id_col), F.col(text_col))
     first = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), row_key.alias("row_key"))
     marks = docs.select(first.alias("first"), simhash(F.col(text_col), shingle_words).alias("fp")).checkpoint()
-    kept = _grouped(marks, max_bits).select(F.col("group_first.row_key").alias("_row_key")).distinct()
-    keyed = docs.withColumn("_row_key", row_key).join(kept, "_row_key", "left_semi")
-    once = keyed.withColumn("_copy", F.expr("row_number() over (partition by _row_key order by _row_key)"))
-    return once.where("_copy = 1").select(*(F.col(f"`{c}`") for c in docs.columns))
+    kept = _grouped(marks, max_bits).select(F.col("group_first.row_key").alias(key)).distinct()
+    keyed = docs.withColumn(key, row_key).join(kept, key, "left_semi")
+    once = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+    return once.where(F.col(copy) == 1).select(*(F.col(f"`{c}`") for c in docs.columns))
