@@ -46,8 +46,11 @@ def future_loan_audit(loans: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
 
 
 def distinct_payments(payments: DataFrame, *cols: str) -> DataFrame:
-    """One copy per ``(loan_id, pay_no)`` (a repeated pair is always an exact copy)."""
-    return payments.select("loan_id", "pay_no", *cols).dropDuplicates(["loan_id", "pay_no"])
+    """One copy per ``(loan_id, pay_no)`` (a repeated pair is always an exact copy).
+
+    Rows are dealt out by loan, so that totals per loan need no second shuffle.
+    """
+    return payments.select("loan_id", "pay_no", *cols).repartition("loan_id").dropDuplicates(["loan_id", "pay_no"])
 
 
 def payment_totals(payments: DataFrame, legacy_calendar: bool = False) -> DataFrame:

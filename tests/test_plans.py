@@ -68,3 +68,10 @@ def test_top_words_and_top_school_limit_before_shuffle(spark, sf0001):
 def test_thread_filter_reaches_the_scan(spark, sf0001):
     plan = _plan(forum.response_counts(spark, sf0001))
     assert "PushedFilters: [IsNotNull(post_type)" in plan
+
+
+def test_payments_are_shuffled_once(spark, sf0001):
+    from sheaf.operators.loans import payment_totals
+
+    totals = payment_totals(spark.read.parquet(f"{sf0001}/loan_payments.parquet"))
+    assert totals._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
