@@ -4,7 +4,10 @@ Every run of ``GRAM`` words has a hash; of each ``WINDOW`` neighbouring hashes o
 smallest is kept, on both sides by the same rule. A shared span of ``GRAM + WINDOW - 1``
 words therefore keeps at least one hash in common at the same place. Documents and
 benchmark items meet on these hashes, and each meeting is extended word by word in both
-directions to the whole shared span. Everything is built from SQL functions.
+directions. A mark carries just the words (as hashes) around its run that a passage with
+the run can reach; longer shared spans are the union of the pieces that their marks find.
+So rows stay small however long a document or an item is. Everything is built from SQL
+functions.
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ from sheaf.llm.common import broadcast_within, lower_ascii
 PASSAGE = 10
 GRAM = 5
 WINDOW = PASSAGE - GRAM + 1
+#: A passage that a kept run belongs to begins up to so many words before the run.
+BEFORE = PASSAGE - GRAM
 #: Fingerprint tables of the benchmark up to this many rows are sent to every executor.
 BROADCAST_MARKS = 1_000_000
 #: Contaminated rows up to this many are sent to every executor to be left out.
@@ -48,10 +53,6 @@ def _gram_marks(hashes: Column, words: int) -> Column:
     return F.when(F.size(hashes) >= words, F.transform(runs, mark)).otherwise(F.array().cast("array<bigint>"))
 
 
-def _all_runs(words: int) -> Callable[[Column], Column]:
-    return lambda hashes: _gram_marks(hashes, words)
-
-
 def _winnowed(hashes: Column) -> Column:
     """The marks that winnowing keeps; none for fewer than ``PASSAGE`` words."""
     def kept(marks: Column) -> Column:
@@ -70,6 +71,21 @@ def _hashes(words: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
+def _placed_marks(rows: DataFrame, *columns: str) -> DataFrame:
+    """A row for each of the ``marks`` of ``rows``: its ``hash``, its place ``at`` (from 1),
+    the ``hashes`` ``around`` it and how many of them ``lead`` up to it."""
+    # The marks are a column of their own before they become rows: rows then aren't copied
+    # with all their words for every mark. A row without marks gets a null one, which meets
+    # nothing; leaving it out would make Spark compute the marks once more as a filter.
+    placed = rows.select(*columns, "hashes", F.explode_outer("marks").alias("mark"))
+    at = F.col("mark").bitwiseAND(F.lit(PLACE)).cast("int")
+    lead = F.least(at - 1, F.lit(BEFORE))
+    return placed.select(
+        *columns, F.shiftright("mark", PLACE_BITS).alias("hash"), at.alias("at"), lead.alias("lead"),
+        F.slice("hashes", at - lead, lead + PASSAGE).alias("around"),
+    )
+
+
 def passage_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark passages in documents.
 
@@ -78,43 +94,30 @@ def passage_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     (sorted ids, as strings) for each different document with a hit. An item of fewer than
     ``PASSAGE`` words counts where all of it occurs; one without words never does.
     """
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), _words(F.col("text")).alias("item"))
-    items = items.where("size(item) > 0")
-    short = [r[0] for r in items.where(F.size("item") < PASSAGE).select(F.size("item")).distinct().collect()]
-
-    own = F.lit(None).cast("array<bigint>")
-    for n in sorted(short):
-        own = F.when(F.size("item") == n, _let(_hashes(F.col("item")), _all_runs(n))).otherwise(own)
-    own = F.when(F.size("item") >= PASSAGE, _let(_hashes(F.col("item")), _winnowed)).otherwise(own)
-    marks = items.select("item_id", "item", F.explode(own).alias("mark"))
-    marks = marks.select(
-        F.shiftright("mark", PLACE_BITS).alias("hash"), F.col("mark").bitwiseAND(F.lit(PLACE)).cast("int").alias("item_at"),
-        "item_id", "item",
-    )
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), _hashes(_words(F.col("text"))).alias("hashes"))
+    items = items.where("size(hashes) > 0")
+    short = sorted(r[0] for r in items.where(F.size("hashes") < PASSAGE).select(F.size("hashes")).distinct().collect())
+
+    own = F.when(F.size("hashes") >= PASSAGE, _winnowed(F.col("hashes")))
+    for n in short:
+        own = own.when(F.size("hashes") == n, _gram_marks(F.col("hashes"), n))
+    items = items.withColumn("marks", own).withColumn("least", F.least(F.size("hashes"), F.lit(PASSAGE)))
+    marks = _placed_marks(items, "item_id", "least")
+    marks = marks.withColumnsRenamed({"around": "item", "lead": "item_lead"}).drop("at")
     marks = broadcast_within(marks, BROADCAST_MARKS)
 
-    def all_marks(hashes: Column) -> Column:
-        return F.concat(_winnowed(hashes), *(_gram_marks(hashes, n) for n in sorted(short)))
-
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _words(F.col("text")).alias("words"))
-    found = texts.select("doc_id", "text_hash", "words", F.explode(_let(_hashes(F.col("words")), all_marks)).alias("mark"))
-    found = found.select(
-        "doc_id", "text_hash", "words", F.shiftright("mark", PLACE_BITS).alias("hash"),
-        F.col("mark").bitwiseAND(F.lit(PLACE)).cast("int").alias("at"),
-    )
-    met = found.join(marks, "hash").withColumn("shift", F.expr("at - item_at"))
-    # Places of the item, over the part that lies inside the document, where the two differ.
-    met = met.withColumn("first", F.expr("greatest(1, 1 - shift)"))
-    met = met.withColumn("last", F.expr("least(size(item), size(words) - shift)"))
-    differ = "filter(sequence(first, last), i -> element_at(words, i + shift) <> element_at(item, i))"
-    met = met.select("doc_id", "text_hash", "item_id", "item_at", "shift", "first", "last",
-                     F.size("item").alias("item_words"), F.expr(differ).alias("differ"))
-    spans = met.where("not array_contains(differ, item_at)").select(
-        "doc_id", "text_hash", "item_id", "item_words", "shift",
-        F.expr("coalesce(array_max(filter(differ, i -> i < item_at)) + 1, first)").alias("start"),
-        F.expr("coalesce(array_min(filter(differ, i -> i > item_at)) - 1, last)").alias("end"),
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _hashes(_words(F.col("text"))).alias("hashes"))
+    own = F.concat(_winnowed(F.col("hashes")), *(_gram_marks(F.col("hashes"), n) for n in short))
+    found = _placed_marks(texts.withColumn("marks", own), "doc_id", "text_hash")
+    # Places around the item's run, counted from 0, where the document has another word or none.
+    differ = "filter(sequence(0, size(item) - 1), i -> not (get(around, i - item_lead + lead) <=> item[i]))"
+    met = found.join(marks, "hash").withColumn("differ", F.expr(differ))
+    spans = met.where("not array_contains(differ, item_lead)").select(
+        "doc_id", "text_hash", "item_id", "least", F.expr("at - item_lead").alias("shift"),
+        F.expr("coalesce(array_max(filter(differ, i -> i < item_lead)) + 1, 0)").alias("start"),
+        F.expr("coalesce(array_min(filter(differ, i -> i > item_lead)), size(item)) - 1").alias("end"),
     )
-    spans = spans.where(F.col("end") - F.col("start") + 1 >= F.least(F.lit(PASSAGE), F.col("item_words")))
+    spans = spans.where("end - start + 1 >= least")
     per_doc = spans.groupBy("doc_id", "text_hash").agg(
         F.array_sort(F.collect_set(F.expr("struct(start + shift as start, end + shift as end)"))).alias("spans"),
         F.array_sort(F.collect_set("item_id")).alias("items"),
