@@ -42,6 +42,7 @@ JOBS = {
     "top-school-passing": (exams.run_top_school_passing, ["input", "output"]),
     "passing-average-audited": (exams.run_passing_average_audited, ["input", "output", "rejected"]),
     "max-score": (exams.run_max_score, ["input", "output"]),
+    "ordered-scores": (exams.run_scores_secondary_sort, ["input", "output"]),
     "forum-ingest": (forum.run_forum_ingest, ["input", "output", "quarantine"]),
     "questions-by-month": (forum.run_questions_by_month, ["input", "output"]),
     "thread-report": (forum.run_thread_report, ["input", "output"]),
@@ -72,7 +73,8 @@ OPTIONS = {
     "word-count": {"--min-len": ("min_len", int)},
 }
 FORMATS = {"word-count", "vowel-count", "subject-average", "school-subject-average", "top-school", "top-school-passing", "passing-average-audited",
-           "max-score", "vote-totals", "loan-summaries", "loan-risk", "forum-ingest"}
+           "max-score", "vote-totals", "loan-summaries", "loan-risk", "forum-ingest", "ordered-scores", "questions-by-month",
+           "thread-report", "forum-combined", "popular-questions", "phrases", "phrases-audited", "posts-snapshot"}
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -115,6 +117,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "loan-risk" and args.url:
         kwargs["url"], kwargs["properties"] = args.url, _db_props(args)
     result = fn(spark, *[getattr(args, a) for a in paths], **kwargs)
+    if args.job == "loan-risk":
+        result = {"future_loans": result[1]}
     if isinstance(result, dict):
         print(json.dumps(result))
     elif isinstance(result, int):

@@ -6,11 +6,11 @@ The words are deleted as substrings, in order, with the surrounding spaces kept,
 * ``single_pass``: each word's non-overlapping occurrences, found left to right, are
   deleted once (Spark's ``replace``, like Java's ``String.replace``).
 * ``fixpoint``: for each word in turn, the leftmost occurrence is deleted again and again
-  until the word no longer occurs. Plain ``replace`` gives the same text unless some
-  occurrence directly follows a proper prefix of the word (``tthat``, ``ththat``,
-  ``thathat``), because only then can a deletion join two pieces into a new occurrence.
-  Rows where that happens at any step (rare) are recomputed exactly by a small vectorised
-  helper; every other row stays on the JVM.
+  until the word no longer occurs. Plain ``replace`` gives the same text unless
+  deletions join pieces into a new occurrence: a proper prefix of the word, whole words, and
+  the word's remaining letters with whole words between them (``ththatat``). Rows where that
+  happens at any step are recomputed exactly by a small vectorised helper; every other row
+  stays on the JVM.
 """
 
 from __future__ import annotations
@@ -49,8 +49,9 @@ def delete_until_gone(text: str, word: str) -> str:
 
 
 def _junction_pattern(word: str) -> str:
-    prefixes = [re.escape(word[:k]) for k in range(1, len(word))]
-    return "(?:" + "|".join(prefixes) + ")" + re.escape(word)
+    whole = f"(?:{re.escape(word)})"
+    splits = (re.escape(word[:k]) + whole + "+" + f"{whole}*".join(map(re.escape, word[k:])) for k in range(1, len(word)))
+    return "|".join(splits)
 
 
 def _exact_fixpoint(words: Sequence[str]):

@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from sheaf.functions.fields import report_label
 from sheaf.functions.text import month_key
+from sheaf.session import broadcast_within
 
 QUESTION = 1
 ANSWER = 2
+#: Tables of post ids up to this many rows are sent to every executor.
+BROADCAST_IDS = 1_000_000
 
 
 def one_copy(posts: DataFrame, *cols: str) -> DataFrame:
@@ -30,6 +33,17 @@ def one_copy(posts: DataFrame, *cols: str) -> DataFrame:
     return posts.select(*cols).dropDuplicates(["post_id"])
 
 
+def with_copies(posts: DataFrame) -> DataFrame:
+    """``posts`` with ``copies``: how many rows hold the post.
+
+    Counts over long columns can leave the copies in and divide by their number; then only
+    ids are shuffled to find the repeated ones, and no body is while those are few.
+    """
+    repeated = posts.groupBy("post_id").agg(F.count("*").alias("copies")).where("copies > 1")
+    joined = posts.join(broadcast_within(repeated, BROADCAST_IDS), "post_id", "left")
+    return joined.withColumn("copies", F.coalesce("copies", F.lit(1).cast("bigint")))
+
+
 def dedup_posts(posts: DataFrame) -> DataFrame:
     """The clean posts table: one row per post id with all columns as stored."""
     return posts.dropDuplicates(["post_id"])
@@ -130,9 +144,17 @@ def net_votes(votes: DataFrame) -> DataFrame:
 
 def popular_questions(votes: DataFrame, posts: DataFrame, above: int = 100) -> DataFrame:
     """``post_id, votes, body`` of questions whose net total is greater than ``above``."""
-    totals = net_votes(votes).where(F.col("votes") > above)
-    questions = one_copy(questions_only(posts), "body")
-    return totals.join(questions, "post_id", "inner").select("post_id", "votes", "body")
+    return questions_of(net_votes(votes).where(F.col("votes") > above), posts)
+
+
+def questions_of(totals: DataFrame, posts: DataFrame) -> DataFrame:
+    """``post_id, votes, body`` of the questions in ``totals`` (``post_id, votes``).
+
+    The few totals meet the posts first; only bodies of questions among them are shuffled.
+    """
+    totals = broadcast_within(totals.select("post_id", "votes"), BROADCAST_IDS)
+    found = questions_only(posts).select("post_id", "body").join(totals, "post_id")
+    return found.dropDuplicates(["post_id"]).select("post_id", "votes", "body")
 
 
 def popular_question_lines(popular: DataFrame) -> DataFrame:

@@ -184,25 +184,24 @@ def outstanding_balances(loans: DataFrame, payments: DataFrame) -> DataFrame:
 def reference_orphans(ratings: DataFrame, loans: DataFrame, payments: DataFrame) -> DataFrame:
     """``check, rows``: four counts of loan records lacking their partner rows.
 
-    Each side is reduced to distinct loan ids (or per-loan counts) before the anti-joins.
+    Every table is read once; all three meet in one aggregation by loan id. A null id has
+    no partner.
     """
-    loan_ids = loans.select("loan_id").distinct()
-    rating_ids = ratings.select("loan_id").distinct()
-    pay_per_loan = distinct_payments(payments).groupBy("loan_id").agg(F.count(F.lit(1)).alias("n"))
-
-    def counted(name: str, df: DataFrame, rows: Column) -> DataFrame:
-        return df.agg(F.coalesce(rows, F.lit(0)).cast("bigint").alias("rows")).select(F.lit(name).alias("check"), "rows")
-
-    parts = [
-        counted("ratings_without_loan", ratings.join(loan_ids, "loan_id", "left_anti"), F.count(F.lit(1))),
-        counted("loans_without_rating", loans.join(rating_ids, "loan_id", "left_anti"), F.count(F.lit(1))),
-        counted("payments_without_loan", pay_per_loan.join(loan_ids, "loan_id", "left_anti"), F.sum("n")),
-        counted("loans_without_payments", loans.join(pay_per_loan.select("loan_id"), "loan_id", "left_anti"), F.count(F.lit(1))),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    names = ("loans", "ratings", "payments")
+    sides = (loans.select("loan_id"), ratings.select("loan_id"), distinct_payments(payments).select("loan_id"))
+    tagged = [df.withColumn("side", F.lit(name)) for df, name in zip(sides, names, strict=True)]
+    rows = tagged[0].unionByName(tagged[1]).unionByName(tagged[2])
+    per_loan = rows.groupBy("loan_id").agg(*(F.count_if(F.col("side") == n).alias(n) for n in names))
+
+    def without(side: str, partner: str, name: str) -> Column:
+        alone = (F.col(partner) == 0) | F.col("loan_id").isNull()
+        return F.coalesce(F.sum(F.when(alone, F.col(side))), F.lit(0)).cast("bigint").alias(name)
+
+    totals = per_loan.agg(
+        without("ratings", "loans", "ratings_without_loan"), without("loans", "ratings", "loans_without_rating"),
+        without("payments", "loans", "payments_without_loan"), without("loans", "payments", "loans_without_payments"),
+    )
+    return totals.unpivot([], totals.columns, "check", "rows")
 
 
 TERMS = (3, 6, 12, 24, 36, 60)
@@ -299,9 +298,8 @@ def late_payment_streaks(payments: DataFrame) -> DataFrame:
     order = Window.partitionBy("loan_id").orderBy("pay_no")
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     p = p.withColumn("run", F.row_number().over(order) - F.sum("late").over(upto))
-    runs = p.where(F.col("late") == 1).groupBy("loan_id", "run").agg(F.count(F.lit(1)).alias("length"))
-    longest = runs.groupBy("loan_id").agg(F.max("length").alias("longest_late_streak"))
-    totals = p.groupBy("loan_id").agg(F.count(F.lit(1)).alias("payments"), F.sum("late").cast("bigint").alias("late_payments"))
-    return totals.join(longest, "loan_id", "left").select(
-        "loan_id", "payments", "late_payments", F.coalesce("longest_late_streak", F.lit(0)).cast("bigint").alias("longest_late_streak")
+    # A run is at most one payment in time and the late ones after it.
+    runs = p.groupBy("loan_id", "run").agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("late"), F.lit(0)).alias("late"))
+    return runs.groupBy("loan_id").agg(
+        F.sum("n").alias("payments"), F.sum("late").alias("late_payments"), F.max("late").alias("longest_late_streak")
     )

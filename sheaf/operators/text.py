@@ -1,9 +1,11 @@
 """Word, vowel and phrase statistics over lines of prose and forum post bodies.
 
-Tokens are formed inside each row as arrays (no per-token rows until the final explode),
-long-word and pair filters run on the arrays, and every count is a ``groupBy`` whose
-partial aggregation runs before the shuffle, so a hot word or phrase costs one row per
-task, not one row per occurrence.
+Long words and pairs of them come from one regex pass over each text, and every count is a
+``groupBy`` whose partial aggregation runs before the shuffle, so a hot word or phrase costs
+one row per task, not one row per occurrence.
+
+Post bodies may come with a column ``copies``, the number of rows that hold the same post;
+such a post counts once. Without that column every row is a post of its own.
 """
 
 from __future__ import annotations
@@ -126,6 +128,16 @@ def body_pairs(body: Column, min_len: int = MIN_PAIR_LEN, stop_mode: str | None
     return long_pairs_in(body_text(body, stop_mode), min_len)
 
 
+def _copies(bodies: DataFrame) -> Column:
+    return (F.col("copies") if "copies" in bodies.columns else F.lit(1).cast("bigint")).alias("copies")
+
+
+def _count_once(rows: DataFrame, *keys: str) -> DataFrame:
+    """``count`` of ``rows`` per ``keys``, each post once however many ``copies`` it has."""
+    counts = rows.groupBy(*keys, "copies").agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy(*keys).agg(F.sum(F.expr("n div copies")).alias("count"))
+
+
 def phrase_counts(
     bodies: DataFrame,
     min_len: int = MIN_PAIR_LEN,
@@ -137,9 +149,8 @@ def phrase_counts(
 
     The threshold applies after the final merge of the counts (a HAVING clause).
     """
-    pairs = bodies.select(F.explode(body_pairs(F.col(body_col), min_len, stop_mode)).alias("phrase"))
-    counts = pairs.groupBy("phrase").agg(F.count(F.lit(1)).alias("count"))
-    return frequent_only(counts, min_count)
+    pairs = bodies.select(_copies(bodies), F.explode(body_pairs(F.col(body_col), min_len, stop_mode)).alias("phrase"))
+    return frequent_only(_count_once(pairs, "phrase"), min_count)
 
 
 def _count_tokens_of_length(text: Column, n: int) -> Column:
@@ -155,16 +166,18 @@ def phrase_audit_counts(bodies: DataFrame, min_len: int = MIN_PAIR_LEN, stop_mod
     array lambda is needed: a body of n tokens has n - 1 adjacent pairs, and the removed
     ones are those that are not long pairs.
     """
-    cleaned = bodies.select(body_text(F.col("body"), stop_mode).alias("c"))
+    cleaned = bodies.select(_copies(bodies), body_text(F.col("body"), stop_mode).alias("c"))
     trimmed = F.rtrim(F.col("c"))
     spaces_only = (F.col("c") != "") & (trimmed == "")
     n_tokens = F.when(spaces_only, 0).otherwise(F.size(F.split(trimmed, " ", -1)))
     per_body = cleaned.select(
+        "copies",
         *[F.when(spaces_only, 0).otherwise(_count_tokens_of_length(trimmed, n)).alias(f"short_{n}") for n in range(min_len)],
         (F.greatest(n_tokens - 1, F.lit(0)) - F.size(long_pairs_in(F.col("c"), min_len))).alias("phrases_removed"),
     )
     names = [f"short_{n}" for n in range(min_len)] + ["phrases_removed"]
-    totals = per_body.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in names])
+    sums = per_body.groupBy("copies").agg(*[F.sum(c).alias(c) for c in names])
+    totals = sums.agg(*[F.coalesce(F.sum(F.expr(f"{c} div copies")), F.lit(0)).cast("bigint").alias(c) for c in names])
     return totals.unpivot([], names, "metric", "value")
 
 
@@ -173,7 +186,7 @@ def rejected_phrases(bodies: DataFrame, prefix: str = "j", min_len: int = MIN_PA
 
     Only bodies holding a token that starts with ``prefix`` are tokenized; within them the
     positions of the qualifying pairs are picked from the token array, so only those
-    pairs become rows.
+    pairs become rows. Copies of a post are dropped last, from those few rows.
     """
     tok = (
         bodies.select("post_id", body_text(F.col("body"), stop_mode).alias("c"))
@@ -196,6 +209,7 @@ def rejected_phrases(bodies: DataFrame, prefix: str = "j", min_len: int = MIN_PA
             F.element_at("t", F.col("pos")).alias("first"),
             F.element_at("t", F.col("pos") + 1).alias("second"),
         )
+        .dropDuplicates(["post_id", "pos"])
     )
 
 
@@ -203,11 +217,11 @@ def phrase_trends_by_month(bodies: DataFrame, min_count: int = 20, min_len: int
     """``month, phrase, count`` for phrases seen at least ``min_count`` times in a month."""
     rows = bodies.where(F.col("created").isNotNull())
     pairs = rows.select(
+        _copies(bodies),
         month_key(F.col("created")).alias("month"),
         F.explode(body_pairs(F.col("body"), min_len)).alias("phrase"),
     )
-    counts = pairs.groupBy("month", "phrase").agg(F.count(F.lit(1)).alias("count"))
-    return counts.where(F.col("count") >= min_count)
+    return _count_once(pairs, "month", "phrase").where(F.col("count") >= min_count)
 
 
 # The smallest support that Spark's frequent-items summary takes.
@@ -221,7 +235,7 @@ def frequent_phrases(bodies: DataFrame, support: float = 0.001, min_len: int = M
     half the support, so every phrase above the support is among the candidates with room to
     spare for the merging of per-task summaries; the candidates, at most ``2/support`` of
     them, are broadcast and counted exactly in a second pass, which also yields the total
-    number of pairs.
+    number of pairs. ``bodies`` has each post once.
     """
     pairs = bodies.select(F.explode(body_pairs(F.col("body"), min_len)).alias("phrase"))
     if support < 2 * LEAST_SUPPORT:

@@ -9,7 +9,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from sheaf.operators import custom, scores
 from sheaf.plans.common import read_input
 from sheaf.session import shared_dir
-from sheaf.sources.lines import read_key_value, split_composite_key, write_key_value
+from sheaf.sources.lines import read_records, write_key_value
 from sheaf.sources.sequence import read_sequence_file, write_sequence_file
 from sheaf.sources.tables import table
 
@@ -295,10 +295,9 @@ def run_top_school(
         write_averages_binary(averages, intermediate_path)
         stage2 = read_averages_binary(spark, intermediate_path)
     else:
-        write_key_value(scores.handoff_key(averages), intermediate_path, "key", "mean_score")
-        kv = read_key_value(spark, intermediate_path).withColumn("value", F.col("value").cast("double"))
-        # the key is split at its last comma: school names may hold commas, subjects do not
-        stage2 = split_composite_key(kv, "key", ["school", "subject"]).withColumnRenamed("value", "mean_score")
+        # three fields between tabs: names may hold commas
+        write_key_value(averages, intermediate_path, F.concat("school", F.lit("\t"), "subject"), "mean_score")
+        stage2 = read_records(spark, intermediate_path, StructType.fromDDL("school string, subject string, mean_score double"), "\t")
     top = scores.top_school_per_subject(stage2)
     write_key_value(scores.top_school_lines(top), output_path, "subject", "label")
 
@@ -333,9 +332,9 @@ def run_max_score(spark: SparkSession, input_path: str, output_path: str, fmt: s
     write_key_value(scores.max_score_per_subject(read_input(spark, input_path, EXAM_SCHEMA, fmt)), output_path, "subject", "max_score")
 
 
-def run_scores_secondary_sort(spark: SparkSession, input_path: str, fmt: str = "parquet") -> DataFrame:
-    """Every row in subject and descending score order, ready to print or write."""
-    return scores.scores_in_order(read_input(spark, input_path, EXAM_SCHEMA, fmt))
+def run_scores_secondary_sort(spark: SparkSession, input_path: str, output_path: str, fmt: str = "parquet") -> None:
+    """Write every row, fields between tabs, in subject and descending score order."""
+    scores.scores_in_order(read_input(spark, input_path, EXAM_SCHEMA, fmt)).write.mode("overwrite").csv(output_path, sep="\t")
 
 
 def school_score_bands(spark: SparkSession, tables_dir: str) -> DataFrame:

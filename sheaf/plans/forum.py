@@ -11,7 +11,6 @@ from sheaf.plans.common import read_input
 from sheaf.sources.forum_dump import split_dump
 from sheaf.sources.jdbc import write_table
 from sheaf.sources.lines import key_ordered, write_key_value, write_keys
-from sheaf.session import shared_dir
 from sheaf.sources.tables import table
 
 POST_SCHEMA = StructType(
@@ -35,9 +34,9 @@ def _votes(spark: SparkSession, d: str) -> DataFrame:
     return table(spark, d, "post_votes")
 
 
-def _bodies(posts: DataFrame) -> DataFrame:
-    """One copy per post id of the posts that have a body."""
-    return forum.one_copy(posts.where(F.col("body").isNotNull()), "body")
+def _bodies(posts: DataFrame, *cols: str) -> DataFrame:
+    """Posts that have a body, with the number of their copies."""
+    return forum.with_copies(posts.where(F.col("body").isNotNull()).select("post_id", "body", *cols))
 
 
 # One copy per post id; every report below starts from this view of the table.
@@ -274,17 +273,22 @@ def rejected_j_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def phrase_trends_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Phrases seen at least 20 times within a calendar month."""
-    posts = _posts(spark, tables_dir).where(F.col("body").isNotNull() & F.col("created").isNotNull())
-    return text.phrase_trends_by_month(forum.one_copy(posts, "created", "body"))
+    return text.phrase_trends_by_month(_bodies(_posts(spark, tables_dir).where(F.col("created").isNotNull()), "created"))
 
 
 def approx_frequent_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Heavy-hitter phrases (at least 0.1% of all pairs) found in bounded memory."""
-    return text.frequent_phrases(_bodies(_posts(spark, tables_dir)))
+    return text.frequent_phrases(forum.one_copy(_posts(spark, tables_dir).where(F.col("body").isNotNull()), "body"))
 
 
 # ---- jobs with paths ---------------------------------------------------------------
 
+def read_posts(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Posts from Parquet, or the valid ones of a raw dump (``lines``)."""
+    found = read_input(spark, path, fmt=fmt)
+    return split_dump(found)[0] if fmt == "lines" else found
+
+
 def run_forum_ingest(spark: SparkSession, input_path: str, output_path: str, quarantine_path: str, fmt: str = "lines") -> None:
     """Parse a dump into the posts table and quarantine bad lines with their reason."""
     lines = read_input(spark, input_path, fmt=fmt)
@@ -293,14 +297,14 @@ def run_forum_ingest(spark: SparkSession, input_path: str, output_path: str, qua
     rejects.write.mode("overwrite").parquet(quarantine_path)
 
 
-def run_questions_by_month(spark: SparkSession, input_path: str, output_path: str) -> None:
+def run_questions_by_month(spark: SparkSession, input_path: str, output_path: str, fmt: str = "parquet") -> None:
     """Write ``month<TAB>count`` lines, replacing earlier output."""
-    write_key_value(forum.questions_by_month(spark.read.parquet(input_path)), output_path, "month", "questions")
+    write_key_value(forum.questions_by_month(read_posts(spark, input_path, fmt)), output_path, "month", "questions")
 
 
-def run_publish_monthly_questions(spark: SparkSession, input_path: str, url: str, properties: dict, table_name: str = "qbd") -> DataFrame:
+def run_publish_monthly_questions(spark: SparkSession, input_path: str, url: str, properties: dict, table_name: str = "qbd", fmt: str = "parquet") -> DataFrame:
     """Append the monthly counts to ``table_name`` (date, questions) of the caller's database."""
-    months = forum.questions_by_month(spark.read.parquet(input_path))
+    months = forum.questions_by_month(read_posts(spark, input_path, fmt))
     write_table(
         months, url, table_name, properties, mode="append",
         column_types="date VARCHAR(10)", rename={"month": "date"},
@@ -308,24 +312,18 @@ def run_publish_monthly_questions(spark: SparkSession, input_path: str, url: str
     return months
 
 
-def run_thread_report(spark: SparkSession, input_path: str, output_path: str, mode: str = "20", min_responses: int = 20) -> None:
+def run_thread_report(spark: SparkSession, input_path: str, output_path: str, mode: str = "20", min_responses: int = 20, fmt: str = "parquet") -> None:
     """``mode`` 20 writes busy thread ids; any other value writes unanswered post ids."""
-    posts = spark.read.parquet(input_path)
+    posts = read_posts(spark, input_path, fmt)
     if mode == "20":
         write_keys(forum.busy_threads(posts, min_responses), output_path, "thread_id")
     else:
         write_keys(forum.unanswered_posts(posts), output_path, "post_id")
 
 
-def run_forum_combined(spark: SparkSession, input_path: str, output_root: str) -> None:
-    """All four forum reports from one read of the posts, written to four outputs.
-
-    The posts are deduplicated once and written to the shared checkpoint folder; the four
-    reports read that table, so a lost executor costs a re-read, not a re-parse.
-    """
-    shared = shared_dir(spark, "forum-posts")
-    forum.dedup_posts(spark.read.parquet(input_path)).write.parquet(shared)
-    r = forum_reports(spark.read.parquet(shared))
+def run_forum_combined(spark: SparkSession, input_path: str, output_root: str, fmt: str = "parquet") -> None:
+    """All four forum reports on the posts, written to four outputs."""
+    r = forum_reports(read_posts(spark, input_path, fmt))
     write_key_value(r["phrases"], f"{output_root}/phrases", "phrase", "count")
     write_key_value(r["months"], f"{output_root}/months", "month", "questions")
     write_keys(r["busy"], f"{output_root}/busy", "thread_id")
@@ -338,7 +336,7 @@ def run_vote_totals(spark: SparkSession, input_path: str, output_path: str, fmt:
     write_key_value(key_ordered(totals, "post_id", as_text=True), output_path, "post_id", "votes")
 
 
-def run_popular_questions(spark: SparkSession, totals_path: str, posts_path: str, output_path: str, above: int = 100) -> None:
+def run_popular_questions(spark: SparkSession, totals_path: str, posts_path: str, output_path: str, above: int = 100, fmt: str = "parquet") -> None:
     """Join saved vote totals (``id<TAB>total`` lines) to questions; write ``votes<TAB>id - ,body``."""
     from sheaf.functions.fields import unsigned_number
     from sheaf.sources.lines import read_key_value
@@ -347,29 +345,28 @@ def run_popular_questions(spark: SparkSession, totals_path: str, posts_path: str
     # negative totals are not all digits and never qualify
     totals = kv.select(unsigned_number(F.col("key")).alias("post_id"), unsigned_number(F.col("value")).alias("votes"))
     totals = totals.where(F.col("votes") > above)
-    questions = forum.one_copy(forum.questions_only(spark.read.parquet(posts_path)), "body")
-    popular = totals.join(questions, "post_id", "inner").select("post_id", "votes", "body")
+    popular = forum.questions_of(totals, read_posts(spark, posts_path, fmt))
     write_key_value(forum.popular_question_lines(popular), output_path, "votes", "label")
 
 
-def run_phrases(spark: SparkSession, input_path: str, output_path: str, mode: str | None = None, min_count: int = 200) -> None:
+def run_phrases(spark: SparkSession, input_path: str, output_path: str, mode: str | None = None, min_count: int = 200, fmt: str = "parquet") -> None:
     """Write ``phrase<TAB>count`` lines; ``mode`` None, ``single_pass`` or ``fixpoint``."""
-    bodies = _bodies(spark.read.parquet(input_path))
+    bodies = _bodies(read_posts(spark, input_path, fmt))
     write_key_value(text.phrase_counts(bodies, min_count=min_count, stop_mode=mode), output_path, "phrase", "count")
 
 
-def run_phrases_audited(spark: SparkSession, input_path: str, output_path: str, log_path: str, min_count: int = 200) -> dict:
+def run_phrases_audited(spark: SparkSession, input_path: str, output_path: str, log_path: str, min_count: int = 200, fmt: str = "parquet") -> dict:
     """Stop-substring phrases, the audit counters and the log of rejected ``j`` pairs."""
-    bodies = _bodies(spark.read.parquet(input_path))
+    bodies = _bodies(read_posts(spark, input_path, fmt))
     per_body = text.phrase_audit_counts(bodies)
     write_key_value(text.phrase_counts(bodies, min_count=min_count, stop_mode="single_pass"), output_path, "phrase", "count")
     text.rejected_phrases(bodies).write.mode("overwrite").parquet(log_path)
     return {r["metric"]: r["value"] for r in per_body.collect()}
 
 
-def run_posts_snapshot(spark: SparkSession, input_path: str, output_path: str) -> None:
+def run_posts_snapshot(spark: SparkSession, input_path: str, output_path: str, fmt: str = "parquet") -> None:
     """Write the deduplicated posts table, replacing earlier output."""
-    forum.dedup_posts(spark.read.parquet(input_path)).write.mode("overwrite").parquet(output_path)
+    forum.dedup_posts(read_posts(spark, input_path, fmt)).write.mode("overwrite").parquet(output_path)
 
 
 # ---- SQL statements of the phrase reports ----------------------------------------------

@@ -211,16 +211,17 @@ def run_loan_summaries(
 def run_loan_risk(
     spark: SparkSession, ratings_path: str, loans_path: str, payments_path: str, summaries_path: str,
     url: str | None = None, properties: dict | None = None, cutoff: str = ops.CUTOFF, fmt: str = "parquet",
-) -> DataFrame:
+) -> tuple[DataFrame, int]:
     """Both stages: summaries to ``summaries_path``, then the metrics from that hand-off.
 
-    With ``url`` the metrics are appended to table ``metrics``. A failing stage raises.
+    Returns the metrics and how many loans mature only after the cutoff, which leaves them
+    out. With ``url`` the metrics are appended to table ``metrics``. A failing stage raises.
     """
-    run_loan_summaries(spark, ratings_path, loans_path, payments_path, summaries_path, cutoff, fmt)
+    future_loans = run_loan_summaries(spark, ratings_path, loans_path, payments_path, summaries_path, cutoff, fmt)
     metrics = ops.risk_metrics(spark.read.parquet(summaries_path))
     if url:
         write_table(metrics.drop("loans"), url, "metrics", properties, mode="append")
-    return metrics
+    return metrics, future_loans
 
 
 def loan_nonrepayment_model(spark: SparkSession, tables_dir: str) -> DataFrame:

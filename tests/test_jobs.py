@@ -48,12 +48,13 @@ def test_forum_ingest_job(spark, sf0001, scratch):
 
 
 def test_loan_risk_job(spark, sf0001, scratch):
-    m = loans.run_loan_risk(
+    m, future = loans.run_loan_risk(
         spark, f"{sf0001}/loan_ratings.parquet", f"{sf0001}/loans.parquet", f"{sf0001}/loan_payments.parquet",
         os.path.join(scratch, "summaries"),
     )
     want = sorted(tuple(r) for r in loans.loan_risk_metrics(spark, sf0001).collect())
     assert sorted(tuple(r) for r in m.collect()) == want
+    assert future == loans.future_loan_audit(spark, sf0001).first()[0] > 0
 
 
 def test_region_prices_job(spark, scratch):
@@ -144,3 +145,32 @@ def test_vote_jobs_chain(spark, sf0001, scratch):
     )
     expect = [f"{r['votes']}\t{r['post_id']} - ,{r['body'] or ''}" for r in pop.orderBy("post_id").collect()]
     assert got == expect
+
+
+def test_forum_jobs_read_raw_lines(spark, sf0001, scratch):
+    lines = os.path.join(scratch, "dump")
+    spark.read.parquet(f"{sf0001}/forum_export_lines.parquet").select("line").write.text(lines)
+    forum.run_questions_by_month(spark, lines, os.path.join(scratch, "months"), fmt="lines")
+    got = {r["key"]: int(r["value"]) for r in read_key_value(spark, os.path.join(scratch, "months")).collect()}
+    from sheaf.operators.forum import questions_by_month
+
+    assert got == {r[0]: r[1] for r in questions_by_month(forum.forum_export_ingest(spark, sf0001)).collect()} and got
+
+
+def test_top_school_job_keeps_commas(spark, scratch):
+    from sheaf.plans import exams
+
+    # made-up scores
+    rows = [(1, "Hill, East", "art, basic", 60), (2, "Lake", "art, basic", 40), (3, "Lake", "art", 50)]
+    spark.createDataFrame(rows, "student_id bigint, school string, subject string, score bigint").write.parquet(os.path.join(scratch, "s"))
+    for handoff in ("text", "binary"):
+        exams.run_top_school(spark, os.path.join(scratch, "s"), os.path.join(scratch, f"h-{handoff}"), os.path.join(scratch, handoff), handoff)
+    got = [{r["key"].lower() for r in read_key_value(spark, os.path.join(scratch, h)).collect()} for h in ("text", "binary")]
+    assert got == [{"art, basic", "art"}] * 2
+
+
+def test_ordered_scores_job(spark, sf0001, scratch):
+    main(["ordered-scores", f"{sf0001}/exam_scores.parquet", os.path.join(scratch, "o")])
+    from sheaf.plans import exams
+
+    assert spark.read.text(os.path.join(scratch, "o")).count() == exams.scores_secondary_sort(spark, sf0001).count()

@@ -84,7 +84,7 @@ def test_fixpoint_phrases_match_plain_python(spark, sf001):
     bodies = _bodies(posts)
     got = {r[0]: r[1] for r in phrase_counts(bodies, min_count=2, stop_mode="fixpoint").collect()}
     counts = {}
-    for r in bodies.collect():
+    for r in bodies.dropDuplicates(["post_id"]).collect():
         t = r["body"].lower()
         for w in STOP_SUBSTRINGS:
             while w in t:

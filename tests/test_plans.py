@@ -75,3 +75,9 @@ def test_payments_are_shuffled_once(spark, sf0001):
 
     totals = payment_totals(spark.read.parquet(f"{sf0001}/loan_payments.parquet"))
     assert totals._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_no_body_is_shuffled_to_count_phrases(spark, sf0001):
+    explained = forum.common_phrases_report(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    below = explained[explained.rindex("Exchange hashpartitioning(phrase") :]
+    assert "BroadcastHashJoin" in below and "hashpartitioning(post_id" not in explained
