@@ -17,7 +17,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheaf.llm.common import broadcast_within, lower_ascii
+from sheaf.llm.common import lower_ascii
+from sheaf.session import broadcast_within
 
 #: Words in a row that make an item's passage count as found.
 PASSAGE = 10

@@ -27,10 +27,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sheaf.llm.common import broadcast_within
 from sheaf.llm.files import create_file, open_file
 from sheaf.llm.simple8b import Packed, pack, unpack
-from sheaf.session import checkpoint_root, shared_dir
+from sheaf.session import broadcast_within, checkpoint_root, shared_dir
 
 MAGIC = b"TIDS"
 #: A segment is closed once it has this many ids.
