@@ -39,37 +39,6 @@ def tokenize(col: Column) -> Column:
     )
 
 
-def word_pairs(tokens: Column) -> Column:
-    """Adjacent token pairs as ``array<struct<pos:int, first:string, second:string>>``.
-
-    ``pos`` is the 1-based position of the first token. Adjacency is decided on the full
-    token array, so a short or empty token still separates its neighbours.
-    """
-    n = F.size(tokens)
-    zipped = F.arrays_zip(
-        F.slice(tokens, 1, n - 1).alias("first"), F.slice(tokens, 2, n - 1).alias("second")
-    )
-    indexed = F.transform(
-        zipped,
-        lambda p, i: F.struct(
-            (i + 1).cast("int").alias("pos"),
-            p["first"].alias("first"),
-            p["second"].alias("second"),
-        ),
-    )
-    empty = F.array().cast("array<struct<pos:int,first:string,second:string>>")
-    return F.when(n >= 2, indexed).otherwise(empty)
-
-
-def long_pairs(tokens: Column, min_len: int = 4) -> Column:
-    """Phrases ``first second`` of adjacent tokens that both have at least ``min_len`` chars."""
-    kept = F.filter(
-        word_pairs(tokens),
-        lambda p: (F.length(p["first"]) >= min_len) & (F.length(p["second"]) >= min_len),
-    )
-    return F.transform(kept, lambda p: F.concat_ws(" ", p["first"], p["second"]))
-
-
 def month_key(ts: Column) -> Column:
     """Calendar month of a timestamp or date as ``yyyy-MM`` text."""
     return F.date_format(ts, "yyyy-MM")
@@ -87,8 +56,9 @@ def long_tokens_in(text: Column, min_len: int) -> Column:
 def long_pairs_in(text: Column, min_len: int) -> Column:
     """``first second`` phrases of adjacent tokens both of at least ``min_len`` characters.
 
-    Same phrases as :func:`long_pairs` over :func:`tokenize`, in one regex pass: a zero-width
-    lookahead at every token start captures the pair starting there, so pairs overlap.
+    Tokens are those of :func:`tokenize`; a short or empty one separates its neighbours. A
+    zero-width lookahead at every token start captures the pair that begins there, so pairs
+    overlap.
     """
     pattern = rf"(?<=^| )(?=([^ ]{{{min_len},}} [^ ]{{{min_len},}})(?: |\z))"
     return F.regexp_extract_all(text, F.lit(pattern), 1)

@@ -44,6 +44,16 @@ def with_copies(posts: DataFrame) -> DataFrame:
     return joined.withColumn("copies", F.coalesce("copies", F.lit(1).cast("bigint")))
 
 
+def posts_once(posts: DataFrame) -> DataFrame:
+    """One row per post id, where only posts that repeat are shuffled.
+
+    Costs a second scan, which for long columns is cheaper than moving them all.
+    """
+    counted = with_copies(posts)
+    repeated = counted.where("copies > 1").dropDuplicates(["post_id"])
+    return counted.where("copies = 1").unionByName(repeated).drop("copies")
+
+
 def dedup_posts(posts: DataFrame) -> DataFrame:
     """The clean posts table: one row per post id with all columns as stored."""
     return posts.dropDuplicates(["post_id"])

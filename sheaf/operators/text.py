@@ -118,11 +118,6 @@ def body_text(body: Column, stop_mode: str | None = None, stop_words=STOP_SUBSTR
     return lower_then_clean(text)
 
 
-def body_tokens(body: Column, stop_mode: str | None = None, stop_words=STOP_SUBSTRINGS) -> Column:
-    """Tokens of a post body (see :func:`body_text`), split at single spaces."""
-    return tokenize(body_text(body, stop_mode, stop_words))
-
-
 def body_pairs(body: Column, min_len: int = MIN_PAIR_LEN, stop_mode: str | None = None) -> Column:
     """Phrases of adjacent long tokens of a post body."""
     return long_pairs_in(body_text(body, stop_mode), min_len)

@@ -241,37 +241,6 @@ FROM exam_scores WHERE subject IS NOT NULL AND score IS NOT NULL GROUP BY subjec
 """
 
 
-def _rank_step(key, chunk, state):
-    """Competition ranks over one subject's rows, seen in descending score order."""
-    import pandas as pd
-
-    seen, last_score, last_rank = state or (0, None, 0)
-    ranks = []
-    for s in chunk["score"].tolist():
-        seen += 1
-        if s != last_score:
-            last_score, last_rank = s, seen
-        ranks.append(last_rank)
-    out = chunk[["student_id", "school", "subject", "score"]].copy()
-    out["rank_in_subject"] = pd.Series(ranks, dtype="int64")
-    return out, (seen, last_score, last_rank)
-
-
-def user_ordered_group_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ranks within each subject by caller code that sees the rows in score order."""
-    rows = _scores(spark, tables_dir).where(F.col("subject").isNotNull() & F.col("score").isNotNull())
-    return custom.scan_ordered_groups(
-        rows,
-        ["subject"],
-        [F.desc("score")],
-        _rank_step,
-        "student_id bigint, school string, subject string, score bigint, rank_in_subject bigint",
-    )
-
-
-USER_ORDERED_GROUP_SCAN_SQL = SCORES_SECONDARY_SORT_SQL
-
-
 # ---- jobs with paths ---------------------------------------------------------------
 
 def run_subject_average(spark: SparkSession, input_path: str, output_path: str, fmt: str = "parquet") -> None:

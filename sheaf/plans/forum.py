@@ -278,7 +278,7 @@ def phrase_trends_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_frequent_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Heavy-hitter phrases (at least 0.1% of all pairs) found in bounded memory."""
-    return text.frequent_phrases(forum.one_copy(_posts(spark, tables_dir).where(F.col("body").isNotNull()), "body"))
+    return text.frequent_phrases(forum.posts_once(_posts(spark, tables_dir).where(F.col("body").isNotNull()).select("post_id", "body")))
 
 
 # ---- jobs with paths ---------------------------------------------------------------

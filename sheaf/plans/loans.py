@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegerType, LongType, StringType, StructField, StructType
 
+from sheaf.functions.loans import is_late
+from sheaf.operators import custom
 from sheaf.operators import loans as ops
 from sheaf.plans.common import read_input
 from sheaf.sources.jdbc import write_table
@@ -45,7 +47,7 @@ def loan_summaries_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Ratings read as integers ('x' is 5); payments one copy per (loan_id, pay_no).
 RATINGS_SQL = """
 (SELECT loan_id, CASE WHEN rating = 'x' THEN 5
-                      WHEN regexp_full_match(rating, '[+-]?[0-9]{1,10}') THEN TRY_CAST(rating AS INTEGER) END AS rating
+                      WHEN regexp_full_match(rating, '[+-]?[0-9]+') THEN TRY_CAST(rating AS INTEGER) END AS rating
  FROM loan_ratings)
 """
 PAYMENTS_SQL = "(SELECT DISTINCT * FROM loan_payments)"
@@ -284,3 +286,37 @@ SELECT t.loan_id, t.payments, t.late_payments, CAST(COALESCE(m.longest, 0) AS BI
 FROM (SELECT loan_id, CAST(COUNT(*) AS BIGINT) AS payments, CAST(SUM(late) AS BIGINT) AS late_payments FROM p GROUP BY loan_id) t
 LEFT JOIN (SELECT loan_id, MAX(length) AS longest FROM runs GROUP BY loan_id) m ON m.loan_id = t.loan_id
 """
+
+
+def _count_late_in_a_row(key, chunk, state):
+    """Late payments in a row up to each payment of one loan."""
+    in_a_row = []
+    for late in chunk["late"]:
+        state = state + 1 if late else 0
+        in_a_row.append(state)
+    return chunk[["loan_id", "pay_no"]].assign(late_in_a_row=in_a_row), state
+
+
+def user_ordered_group_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late payments in a row at every payment, by caller code that sees a loan's payments in order.
+
+    A loan has as many payments as its term has months at most, so groups stay small.
+    """
+    payments = ops.distinct_payments(table(spark, tables_dir, "loan_payments"), "due_date", "received_date")
+    rows = payments.select("loan_id", "pay_no", is_late(F.col("due_date"), F.col("received_date")).alias("late"))
+    return custom.scan_ordered_groups(
+        rows, ["loan_id"], ["pay_no"], _count_late_in_a_row, "loan_id bigint, pay_no int, late_in_a_row bigint", init=int
+    )
+
+
+USER_ORDERED_GROUP_SCAN_SQL = f"""
+WITH p AS (
+  SELECT loan_id, pay_no, CASE WHEN COALESCE(received_date > due_date, false) THEN 1 ELSE 0 END AS late
+  FROM {PAYMENTS_SQL} x),
+r AS (
+  SELECT *, SUM(1 - late) OVER (PARTITION BY loan_id ORDER BY pay_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS in_time
+  FROM p)
+SELECT loan_id, pay_no,
+       CAST(SUM(late) OVER (PARTITION BY loan_id, in_time ORDER BY pay_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS late_in_a_row
+FROM r
+"""

@@ -20,7 +20,7 @@ def test_ordered_scan_carries_state_across_batches(spark):
     prev = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     try:
-        rows = [("g", i) for i in range(50)] + [("h", i) for i in range(13)]
+        rows = [("g", i) for i in range(50)] + [("h", i) for i in range(13)] + [(None, i) for i in range(30)]
         df = spark.createDataFrame(rows, "k string, v long")
 
         def running(key, chunk, state):
@@ -35,7 +35,7 @@ def test_ordered_scan_carries_state_across_batches(spark):
 
         got = scan_ordered_groups(df, ["k"], [F.asc("v")], running, "k string, v long, running long").collect()
         by = {(r["k"], r["v"]): r["running"] for r in got}
-        assert len(by) == 63
+        assert len(by) == 93 and by[(None, 29)] == sum(range(30))
         assert by[("g", 49)] == sum(range(50)) and by[("h", 12)] == sum(range(13))
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", prev)

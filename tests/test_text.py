@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sheaf.functions.substrings import STOP_SUBSTRINGS, delete_until_gone, remove_substrings
-from sheaf.functions.text import clean_text, long_pairs, lower_then_clean, tokenize
+from sheaf.functions.text import clean_text, lower_then_clean, tokenize
 from sheaf.operators import text
 
 
@@ -30,7 +30,7 @@ def test_cleaning_fuses_words_and_drops_accents(spark):
 def test_pairs_need_adjacent_long_tokens(spark):
     rows = ["heavy a lifting", "heavy  lifting", "single", "Lanterns glimmered by a red door of oak"]
     df = spark.createDataFrame([(r,) for r in rows], "s string")
-    got = [r["p"] for r in df.select(long_pairs(tokenize(lower_then_clean(F.col("s")))).alias("p")).collect()]
+    got = [r["p"] for r in df.select(text.body_pairs(F.col("s")).alias("p")).collect()]
     assert got == [[], [], [], ["lanterns glimmered"]]
 
 
@@ -116,13 +116,13 @@ def test_rejected_j_pairs(spark):
 
 
 def test_frequent_phrases_equal_exact_heavy_hitters(spark, sf001):
-    from sheaf.plans import forum
+    from sheaf.operators.forum import posts_once
 
     posts = spark.read.parquet(f"{sf001}/forum_posts.parquet")
-    bodies = forum._bodies(posts)
+    bodies = posts_once(posts.where(F.col("body").isNotNull()))
     support = 0.0005
     got = {r["phrase"]: r["count"] for r in text.frequent_phrases(bodies, support).collect()}
-    pairs = bodies.select(F.explode(long_pairs(text.body_tokens(F.col("body")))).alias("p"))
+    pairs = bodies.select(F.explode(text.body_pairs(F.col("body"))).alias("p"))
     exact = {r["p"]: r["c"] for r in pairs.groupBy("p").agg(F.count(F.lit(1)).alias("c")).collect()}
     n = sum(exact.values())
     assert {p for p, c in exact.items() if c >= support * n} <= set(got)
