@@ -4,7 +4,8 @@ The automaton holds every run of words of all licence templates. A document is r
 through it once, word by word; at each word its state tells the longest run that ends there
 and stands in some template (the matching statistics). Runs that cannot be continued are
 matches. Long ones are chained per template, in the order of both texts, into spans, and a
-span that covers enough of its template names the licence.
+span that covers enough of its template names the licence. Where spans of similar licences
+lie over each other, the one with the most words in common counts.
 """
 
 from __future__ import annotations
@@ -34,8 +35,12 @@ TEMPLATES = {
     "gpl-3": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
     "mpl-2": "this source code form is subject to the terms of the mozilla public license v 2 0",
     "unlicense": "this is free and unencumbered software released into the public domain",
-    "cc-by": "this work is licensed under a creative commons attribution 4 0 international license",
-    "cc-by-sa": "this work is licensed under a creative commons attribution sharealike 4 0 international license",
+    "cc-by": "creative commons attribution 4 0 international license",
+    "cc-by-sa": "creative commons attribution sharealike 4 0 international license",
+    "cc-by-nc": "creative commons attribution noncommercial 4 0 international license",
+    "cc-by-nc-sa": "creative commons attribution noncommercial sharealike 4 0 international license",
+    "cc-by-nd": "creative commons attribution noderivatives 4 0 international license",
+    "cc-by-nc-nd": "creative commons attribution noncommercial noderivatives 4 0 international license",
 }
 #: One-line statements, with the same labels.
 STATEMENTS = {
@@ -149,16 +154,32 @@ class Scanner:
                     if number < self._first:
                         pieces[number].append((begin, end, place - length, place))
         spans = [span for number, found in pieces.items() for span in self._chains(number, found)]
-        return sorted(phrases.values(), key=lambda s: s.start), sorted(spans, key=lambda s: s.start)
-
-    def _chains(self, number: int, pieces: list[tuple[int, int, int, int]]) -> list[Span]:
-        """Joins matches that follow each other in the document and in the template."""
+        return sorted(phrases.values(), key=lambda s: s.start), self._closest(spans)
+
+    def _closest(self, spans: list[tuple[int, Span]]) -> list[Span]:
+        """Of spans that share over half of the shorter one's words, that with the most matched
+        words; of equal ones that which covers more of its template."""
+        kept: list[tuple[int, Span]] = []
+        for matched, span in sorted(spans, key=lambda s: (s[1].start, s[1].end, s[1].label)):
+            if kept:
+                rival = kept[-1][1]
+                shared = min(span.end, rival.end) - span.start
+                if 2 * shared > min(span.end - span.start, rival.end - rival.start):
+                    if (matched, span.covered) > (kept[-1][0], rival.covered):
+                        kept[-1] = matched, span
+                    continue
+            kept.append((matched, span))
+        return [span for _, span in kept]
+
+    def _chains(self, number: int, pieces: list[tuple[int, int, int, int]]) -> list[tuple[int, Span]]:
+        """Joins matches that follow each other in the document and in the template; each span
+        comes with its number of matched words."""
         label, template = self._templates[number]
         spans, start, end, upto, covered = [], None, 0, 0, 0
 
         def close() -> None:
             if start is not None and covered >= COVERED * len(template):
-                spans.append(Span(label, start, end, covered / len(template)))
+                spans.append((covered, Span(label, start, end, covered / len(template))))
 
         for begin, stop, low, high in sorted(pieces):
             if start is None or high <= upto or begin > end + GAP:

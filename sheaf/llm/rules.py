@@ -12,8 +12,6 @@ more good documents than allowed, over all its rules.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
-from math import exp, lgamma, log, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -77,8 +75,9 @@ def measured(text: Column) -> Column:
 
 def at_most(k: int, n: int, share: float) -> float:
     """The exact chance of ``k`` or fewer of ``n`` when each has chance ``share``."""
-    terms = (exp(lgamma(n + 1) - lgamma(i + 1) - lgamma(n - i + 1) + i * log(share) + (n - i) * log1p(-share)) for i in range(k + 1))
-    return min(1.0, sum(terms))
+    i = np.arange(k + 1)
+    ways = np.cumsum(np.log(np.r_[1.0, (n - i[1:] + 1) / i[1:]]))
+    return min(1.0, float(np.exp(ways + i * np.log(share) + (n - i) * np.log1p(-share)).sum()))
 
 
 def choose_cutoff(good: dict[int, int], bad: dict[int, int], allowed: float, error: float) -> float | None:
@@ -90,7 +89,7 @@ def choose_cutoff(good: dict[int, int], bad: dict[int, int], allowed: float, err
     """
     total = sum(good.values())
     best, chosen, lost, caught = 0, None, 0, 0
-    for step in _strict(STEPS):
+    for step in range(STEPS, 0, -1):
         lost, caught = lost + good.get(step, 0), caught + bad.get(step, 0)
         if lost > allowed * total or at_most(lost, total, allowed) > error:
             break
@@ -99,10 +98,6 @@ def choose_cutoff(good: dict[int, int], bad: dict[int, int], allowed: float, err
     return chosen
 
 
-def _strict(steps: int) -> Iterator[int]:
-    return iter(range(steps, 0, -1))
-
-
 def stratum(words: Column, strata: tuple[int, ...] = STRATA) -> Column:
     found = F.lit(0)
     for i, least in enumerate(strata, 1):

@@ -3,6 +3,7 @@
 import io
 import os
 import random
+from math import comb
 
 import numpy as np
 import pytest
@@ -147,8 +148,20 @@ def test_licence_template_with_a_change_is_one_span():
     assert [p.label for p in phrases] == ["mit"]
 
 
+def test_similar_licences_are_told_apart():
+    for label in ("cc-by", "cc-by-sa", "cc-by-nc", "cc-by-nc-sa", "cc-by-nd", "cc-by-nc-nd", "gpl-2", "gpl-3"):
+        text = f"x Licensed under: {licences.TEMPLATES[label]}. y"
+        _, spans = licences.Scanner().scan(licences.split_words(text.encode()))
+        assert [s.label for s in spans] == [label]
+    # a change near the end leaves most of both versions in common
+    text = licences.TEMPLATES["gpl-3"].replace("software foundation", "software foundations")
+    _, spans = licences.Scanner().scan(licences.split_words(text.encode()))
+    assert [s.label for s in spans] == ["gpl-3"]
+
+
 def test_binomial_chance_and_cutoffs():
     assert rules.at_most(1, 3, 0.5) == pytest.approx(0.5)
+    assert rules.at_most(2, 40, 0.1) == pytest.approx(sum(comb(40, i) * 0.1**i * 0.9 ** (40 - i) for i in range(3)))
     good, bad = {1: 5000, 40: 3}, {90: 40, 30: 5}
     assert rules.choose_cutoff(good, bad, 0.005, 0.01) == 30 / rules.STEPS
     assert rules.choose_cutoff({1: 20}, bad, 0.005, 0.01) is None
