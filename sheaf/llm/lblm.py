@@ -1,12 +1,14 @@
-"""A log-bilinear language model in numpy, trained by noise-contrastive estimation.
+"""A log-bilinear language model in numpy, with a tree of binary choices over its words.
 
-The score of a word after two others is a sum of one term per context word: the product of
-the context word's vector, weighted by its position, and the next word's vector, plus the
-next word's bias. Training never normalises: it learns to tell the word that follows from
-noise words drawn by frequency, all of a batch's noise in one matrix product.
+The vectors of the two words before a place, each weighted by its position, add up to what
+is sought there. Words are the leaves of a Huffman tree of their frequencies. At each node
+on the way to a word, the product of what is sought and the node's vector, plus the node's
+bias, gives the chance to go right; a word's probability is the product of these chances.
 
-Because the score is a sum over positions, the sum of its exponentials over the vocabulary
-factorises: the normalisers of all pairs of context words are one product of two matrices.
+So probabilities sum to one without a sum over the vocabulary, and a word costs as many
+products as its place in the tree is deep: few for frequent words, and only one more where
+the vocabulary doubles. The nodes that most words pass are priced for whole batches in one
+matrix product; they lead to classes of words, and the other nodes to the word in its class.
 """
 
 from __future__ import annotations
@@ -16,7 +18,31 @@ from typing import NamedTuple
 import numpy as np
 
 BATCH = 1024
-NOISE = 128
+#: Words that are priced at a time.
+PRICED = 1 << 12
+#: Nodes of the tree, the most used ones, that lead to classes.
+UPPER = 64
+
+
+class Tree(NamedTuple):
+    """Ways from the root to all words; a step is 1 to the right and -1 to the left.
+
+    Nodes are numbered in ascending order of use, so the upper ones are the last.
+    """
+
+    classes: np.ndarray  # (n,): class of each word
+    upper: np.ndarray  # (classes, upper nodes): steps to each class, 0 at nodes beside the way
+    begins: np.ndarray  # (n + 1,): where each word's way from its class begins in the next two
+    nodes: np.ndarray
+    steps: np.ndarray
+
+    def ways(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ways of ``words`` from their classes: number in ``words``, node and step."""
+        begins = self.begins.take(words)
+        lengths = self.begins.take(words + 1) - begins
+        owner = np.repeat(np.arange(len(words)), lengths)
+        at = np.arange(len(owner)) + np.repeat(begins - np.cumsum(lengths) + lengths, lengths)
+        return owner, self.nodes.take(at), self.steps.take(at)
 
 
 class Parameters(NamedTuple):
@@ -24,22 +50,76 @@ class Parameters(NamedTuple):
 
     context: np.ndarray  # (n + 1, size)
     position: np.ndarray  # (2, size): weights of the last word and of the one before it
-    target: np.ndarray  # (n, size)
-    bias: np.ndarray  # (n,)
+    target: np.ndarray  # (n - 1, size), by node of the tree
+    bias: np.ndarray  # (n - 1,)
+    tree: Tree
 
 
 class Tables(NamedTuple):
-    last: np.ndarray  # (n + 1, n): the last word's term for each next word
-    before: np.ndarray  # the same for the word before it, with the bias
-    normaliser: np.ndarray  # (n + 1, n + 1): log of the sum, by last word and word before
+    last: np.ndarray  # (n + 1, size): what the last word adds to what is sought
+    before: np.ndarray  # the same for the word before it
+    target: np.ndarray
+    bias: np.ndarray
+    tree: Tree
+
+
+def build_tree(frequencies: np.ndarray) -> tuple[Tree, np.ndarray]:
+    """The Huffman tree of the words, and log odds of going right by frequency alone."""
+    n = len(frequencies)
+    order = np.argsort(frequencies, kind="stable")
+    # Leaves, then nodes, each in ascending order of weight: the two lightest are always in front.
+    weights, joined = (frequencies[order] + 1.0).tolist(), []
+    above, step, odds = np.zeros(2 * n - 1, np.int64), np.zeros(2 * n - 1, np.float32), np.zeros(n - 1)
+    leaf = node = 0
+    for new in range(n - 1):
+        pair = []
+        for side in (-1, 1):
+            if node == len(joined) or leaf < n and weights[leaf] <= joined[node]:
+                at, weight, leaf = order[leaf], weights[leaf], leaf + 1
+            else:
+                at, weight, node = n + node, joined[node], node + 1
+            above[at], step[at] = new, side
+            pair.append(weight)
+        joined.append(sum(pair))
+        odds[new] = np.log(pair[1] / pair[0])
+
+    lower = max(n - 1 - UPPER, 0)
+    upper = np.zeros((max(2 * (n - 1 - lower), 1), n - 1 - lower), np.float32)
+    place = lambda at: 2 * (above[at] - lower) + (step[at] > 0)
+    for new in range(n - 2, lower - 1, -1):
+        for side in (0, 1):
+            if new < n - 2:
+                upper[2 * (new - lower) + side] = upper[place(n + new)]
+            upper[2 * (new - lower) + side, new - lower] = 2 * side - 1
+    at, nodes, steps, inside = np.arange(n), [np.zeros(n, np.int64)], [np.zeros(n, np.float32)], [np.zeros(n, bool)]
+    while (below := above[at] < lower).any():
+        nodes.append(above[at])
+        steps.append(step[at])
+        inside.append(below)
+        at = np.where(below, n + above[at], at)
+    way = np.stack(inside, 1)
+    begins = np.concatenate([[0], np.cumsum(way.sum(1))])
+    classes = place(at) if n > 1 else np.zeros(n, np.int64)
+    return Tree(classes, upper, begins, np.stack(nodes, 1)[way].astype(np.int32), np.stack(steps, 1)[way]), odds
 
 
 def start(frequencies: np.ndarray, size: int = 24, seed: int = 5) -> Parameters:
-    """Parameters that ignore the context: word frequencies and small random vectors."""
+    """Parameters that all but ignore the context: word frequencies and small random vectors."""
     random, n = np.random.default_rng(seed), len(frequencies)
-    bias = np.log((frequencies + 1) / (frequencies + 1).sum())
-    vectors = [(random.standard_normal((rows, size)) * 0.1).astype(np.float32) for rows in (n + 1, n)]
-    return Parameters(vectors[0], np.ones((2, size), np.float32), vectors[1], bias.astype(np.float32))
+    tree, odds = build_tree(frequencies)
+    vectors = [(random.standard_normal((rows, size)) * 0.1).astype(np.float32) for rows in (n + 1, n - 1)]
+    return Parameters(vectors[0], np.ones((2, size), np.float32), vectors[1], odds.astype(np.float32), tree)
+
+
+def to_rows(parameters: Parameters) -> np.ndarray:
+    """All parameters in one array: a row per context word, position and node."""
+    context, position, target, bias, _ = parameters
+    return np.concatenate([np.pad(np.concatenate([context, position]), ((0, 0), (0, 1))), np.column_stack([target, bias])])
+
+
+def from_rows(rows: np.ndarray, tree: Tree) -> Parameters:
+    nodes = len(tree.classes) + 3
+    return Parameters(rows[: nodes - 2, :-1], rows[nodes - 2 : nodes, :-1], rows[nodes:, :-1], rows[nodes:, -1], tree)
 
 
 def contexts(words: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -51,49 +131,86 @@ def contexts(words: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
 class Trainer:
     """Adjusts a copy of the parameters to batches of words with their contexts (AdaGrad)."""
 
-    def __init__(self, parameters: Parameters, frequencies: np.ndarray, rate: float = 0.2, seed: int = 0):
-        self.parameters = Parameters(*(p.copy() for p in parameters))
-        self._squares = Parameters(*(np.full_like(p, 0.1) for p in parameters))
-        self._rate, self._random = rate, np.random.default_rng(seed)
-        chance = (frequencies + 1) / (frequencies + 1).sum()
-        self._ladder, self._offset = np.cumsum(chance), np.log(NOISE * chance).astype(np.float32)
+    def __init__(self, parameters: Parameters, rate: float = 0.2):
+        self.parameters = Parameters(*(p.copy() for p in parameters[:4]), parameters.tree)
+        self._squares = [np.full_like(p, 0.1) for p in parameters[:4]]
+        #: How often each row of the parameters was adjusted.
+        self.uses = [np.zeros(len(p)) for p in parameters[:4]]
+        self._rate = rate
 
     def learn(self, last: np.ndarray, before: np.ndarray, word: np.ndarray) -> None:
-        context, position, target, bias = self.parameters
-        noise = np.minimum(np.searchsorted(self._ladder, self._random.random(NOISE)), len(bias) - 1)
-        one, two, own = context[last], context[before], target[word]
+        context, position, target, bias, tree = self.parameters
+        one, two = context.take(last, 0), context.take(before, 0)
         sought = one * position[0] + two * position[1]
-        true = (sought * own).sum(1) + bias[word] - self._offset[word]
-        false = sought @ target[noise].T + (bias[noise] - self._offset[noise])
-        up, down = _sigmoid(-true), -_sigmoid(false)
-        sought_step = up[:, None] * own + down @ target[noise]
-        self._add(2, np.concatenate([word, noise]), np.concatenate([up[:, None] * sought, down.T @ sought]))
-        self._add(3, np.concatenate([word, noise]), np.concatenate([up, down.sum(0)]))
-        self._add(0, np.concatenate([last, before]), np.concatenate([sought_step * position[0], sought_step * position[1]]))
-        self._add(1, np.arange(2), np.stack([(sought_step * one).sum(0), (sought_step * two).sum(0)]))
-
-    def _add(self, which: int, rows: np.ndarray, steps: np.ndarray) -> None:
-        order = np.argsort(rows, kind="stable")
-        own, begins = np.unique(rows[order], return_index=True)
-        total = np.add.reduceat(steps[order], begins, axis=0)
-        self._squares[which][own] += total**2
-        self.parameters[which][own] += self._rate * total / np.sqrt(self._squares[which][own])
-
-
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+        lower = len(bias) - tree.upper.shape[1]
+        taken = tree.upper.take(tree.classes.take(word), 0)
+        up = _missing(taken, sought @ target[lower:].T + bias[lower:])
+        sought_step = up @ target[lower:]
+        self._adjust(2, slice(lower, None), up.T @ sought, np.abs(taken).sum(0))
+        self._adjust(3, slice(lower, None), up.sum(0), np.abs(taken).sum(0))
+
+        owner, node, step = tree.ways(word)
+        if len(node):
+            own, wanted = target.take(node, 0), sought.take(owner, 0)
+            up = _missing(step, np.einsum("ij,ij->i", own, wanted) + bias.take(node))
+            begins = np.flatnonzero(np.diff(owner, prepend=-1))
+            sought_step[owner[begins]] += _sums(up[:, None] * own, begins)
+            self._add(node, (2, up[:, None] * wanted), (3, up))
+        self._add(np.concatenate([last, before]), (0, np.concatenate([sought_step * position[0], sought_step * position[1]])))
+        self._adjust(1, slice(None), np.stack([(sought_step * one).sum(0), (sought_step * two).sum(0)]), len(word))
+
+    def _add(self, rows: np.ndarray, *steps: tuple[int, np.ndarray]) -> None:
+        order = np.argsort(rows)
+        ordered = rows[order]
+        begins = np.flatnonzero(np.diff(ordered, prepend=-1))
+        for which, step in steps:
+            self._adjust(which, ordered[begins], _sums(step.take(order, 0), begins), np.diff(begins, append=len(rows)))
+
+    def _adjust(self, which: int, rows: np.ndarray | slice, total: np.ndarray, uses) -> None:
+        squares = self._squares[which][rows] + total**2
+        self._squares[which][rows] = squares
+        self.parameters[which][rows] += self._rate * total / np.sqrt(squares)
+        self.uses[which][rows] += uses
+
+
+def _sums(rows: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Sums of the rows from each beginning to the next."""
+    # Complex numbers add up in pairs, which takes half the time.
+    if rows.ndim == 2 and rows.shape[1] % 2 == 0 and rows.dtype == np.float32:
+        return np.add.reduceat(rows.view(np.complex64), begins, axis=0).view(np.float32)
+    return np.add.reduceat(rows, begins, axis=0)
+
+
+def _missing(step: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """What the chance of each step lacks to 1, with the step's sign."""
+    return step / (1 + np.exp(np.clip(step * x, -30, 30)))
 
 
 def tables(parameters: Parameters) -> Tables:
-    """Everything that scoring needs, normalisers included."""
-    context, position, target, bias = parameters
-    last, before = (context * position[0]) @ target.T, (context * position[1]) @ target.T + bias
-    tops = [t.max(1, keepdims=True) for t in (last, before)]
-    sums = np.exp(last - tops[0]) @ np.exp(before - tops[1]).T
-    return Tables(last, before, np.log(np.maximum(sums, 1e-30)) + tops[0] + tops[1].T)
-
-
-def log_probabilities(model: Tables, words: np.ndarray) -> np.ndarray:
-    """Natural log of each word's probability after the words before it."""
-    last, before = contexts(words, model.last.shape[1])
-    return model.last[last, words] + model.before[before, words] - model.normaliser[last, before]
+    """Everything that scoring needs."""
+    context, position, target, bias, tree = parameters
+    return Tables(context * position[0], context * position[1], target, bias, tree)
+
+
+def log_probabilities(model: Tables, *texts: np.ndarray) -> np.ndarray:
+    """Natural log of the probability of each word of each text after the words before it."""
+    if not texts:
+        return np.zeros(0)
+    last, before = (np.concatenate(x) for x in zip(*(contexts(t, len(model.last) - 1) for t in texts), strict=True))
+    words = np.concatenate(texts)
+    lower = len(model.bias) - model.tree.upper.shape[1]
+    found = [np.zeros(0)]
+    for at in range(0, len(words), PRICED):
+        part = slice(at, at + PRICED)
+        sought = model.last.take(last[part], 0) + model.before.take(before[part], 0)
+        taken = model.tree.upper.take(model.tree.classes.take(words[part]), 0)
+        cost = _cost(taken, sought @ model.target[lower:].T + model.bias[lower:])
+        owner, node, step = model.tree.ways(words[part])
+        x = np.einsum("ij,ij->i", model.target.take(node, 0), sought.take(owner, 0)) + model.bias.take(node)
+        found.append(-np.einsum("ij,ij->i", cost, np.abs(taken)) - np.bincount(owner, _cost(step, x), len(sought)))
+    return np.concatenate(found)
+
+
+def _cost(step: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Minus the natural log of each step's chance."""
+    return np.log(1 + np.exp(np.minimum(-step * x, 80)))

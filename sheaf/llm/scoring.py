@@ -1,11 +1,13 @@
 """Log-probabilities of documents under a language model of the corpus itself.
 
-Words are counted over all training documents. The most frequent ones are the vocabulary
-of a log-bilinear model (:mod:`sheaf.llm.lblm`), in which one more word stands for all
-others; such a word's own share of that class comes from its count. Every partition trains
-a copy of the model on its documents, and the copies are averaged by their words.
-
-Counts of frequent words go to every executor; those of rare words, of which there is no
+Words are counted over all training documents. Those that come often enough to learn from
+are the vocabulary of a log-bilinear model (:mod:`sheaf.llm.lblm`), which grows with the
+corpus. One more word stands for all others; such a word's own share of that class comes
+from its count. Every partition trains a copy of the model on its documents. The copies are
+averaged row by row, each weighted by how often the partition used the row, so a word that
+few partitions have keeps what these learned.
+
+The vocabulary goes to every executor; the counts of rarer words, of which there is no
 bound, meet the documents' rare words in a join.
 """
 
@@ -26,11 +28,9 @@ from sheaf.llm import lblm
 from sheaf.llm.common import fold
 from sheaf.session import checkpoint_root
 
-#: Every executor holds the counts of words that make up at least one in so many tokens,
-#: of which there can't be more than this.
-FREQUENT = 1_000_000
-#: Words that the model tells apart.
-VOCABULARY = 2_000
+#: The model tells apart all words that come at least sqrt(tokens) / RARE times. Their
+#: share of the text grows with the corpus; their number grows more slowly than it.
+RARE = 100
 #: Of this many parts of the ids, the first is never learned from.
 FOLDS = 10
 #: What is added to every count.
@@ -39,8 +39,8 @@ EXTRA = 0.1
 END = b"\n"
 #: Different words that a task counts before it passes the counts on.
 COUNTED = 1_000_000
-#: Trained copies are summed in this many groups first.
-GROUPS = 256
+#: Rows of trained parameters that are averaged together.
+BLOCK = 256
 HASH_SEED = 42
 
 
@@ -69,14 +69,21 @@ def count_words(texts: DataFrame) -> DataFrame:
 def _train(texts: DataFrame, places, frequencies: np.ndarray) -> lblm.Parameters:
     """The average of the models that all partitions of ``texts`` train from one beginning."""
     begin, n = lblm.start(frequencies), len(frequencies)
-
-    def packed(weight: int, parameters: np.ndarray) -> pa.RecordBatch:
-        group = TaskContext.get().partitionId() % GROUPS
-        return pa.RecordBatch.from_pydict({"group": [group], "weight": [weight], "parameters": [parameters.astype("<f4").tobytes()]})
+    width = begin.context.shape[1] + 1
+    sent = texts.sparkSession.sparkContext.broadcast(begin)
+
+    def packed(trainer: lblm.Trainer) -> pa.RecordBatch:
+        uses, rows = np.concatenate(trainer.uses[:3]), lblm.to_rows(trainer.parameters)
+        used = np.flatnonzero(uses)
+        parts = np.split(used, np.flatnonzero(np.diff(used // BLOCK)) + 1)
+        return pa.RecordBatch.from_pydict({
+            "block": [int(p[0]) // BLOCK for p in parts], "place": [p.astype("<i4").tobytes() for p in parts],
+            "uses": [uses[p].astype("<f4").tobytes() for p in parts], "parameters": [rows[p].astype("<f4").tobytes() for p in parts],
+        })
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer = lblm.Trainer(begin, frequencies, seed=TaskContext.get().partitionId())
-        words, held, total = [], 0, 0
+        trainer = lblm.Trainer(sent.value)
+        words, held = [], 0
 
         def learn() -> None:
             last, before, word = (np.concatenate(x) for x in zip(*words, strict=True))
@@ -87,29 +94,29 @@ def _train(texts: DataFrame, places, frequencies: np.ndarray) -> lblm.Parameters
             for text in batch.column(0):
                 found = _placed((text.as_py() or b"").lower().split(), places.value, n - 1)
                 words.append((*lblm.contexts(found, n), found))
-                held, total = held + len(found), total + len(found)
+                held += len(found)
                 if held >= 64 * lblm.BATCH:
                     learn()
                     words, held = [], 0
         if words:
             learn()
-        if total:
-            yield packed(total, np.concatenate([p.ravel() for p in trainer.parameters]))
+        if any(u.any() for u in trainer.uses):
+            yield packed(trainer)
 
     def merge(table: pa.Table) -> pa.Table:
-        weights = table["weight"].to_pylist()
-        mean = sum(w * np.frombuffer(p.as_py(), "<f4").astype(np.float64) for w, p in zip(weights, table["parameters"], strict=True)) / sum(weights)
-        return pa.table({"weight": [sum(weights)], "parameters": [mean.astype("<f4").tobytes()]})
+        first, total, weight = table["block"][0].as_py() * BLOCK, np.zeros((BLOCK, width)), np.zeros((BLOCK, 1))
+        for place, uses, rows in zip(table["place"], table["uses"], table["parameters"], strict=True):
+            at, w = np.frombuffer(place.as_py(), "<i4") - first, np.frombuffer(uses.as_py(), "<f4")[:, None]
+            total[at] += w * np.frombuffer(rows.as_py(), "<f4").reshape(len(at), -1)
+            weight[at] += w
+        used = np.flatnonzero(weight)
+        return pa.table({"place": [(first + used).astype("<i4").tobytes()], "parameters": [(total[used] / weight[used]).astype("<f4").tobytes()]})
 
-    copies = texts.mapInArrow(train, "group bigint, weight bigint, parameters binary")
-    sums = copies.groupBy("group").applyInArrow(merge, "weight bigint, parameters binary").toArrow()
-    if not sums.num_rows:
-        return begin
-    mean, parts = np.frombuffer(merge(sums)["parameters"][0].as_py(), "<f4"), []
-    for like in begin:
-        parts.append(mean[: like.size].reshape(like.shape))
-        mean = mean[like.size :]
-    return lblm.Parameters(*parts)
+    copies = texts.mapInArrow(train, "block bigint, place binary, uses binary, parameters binary")
+    means, rows = copies.groupBy("block").applyInArrow(merge, "place binary, parameters binary").toArrow(), lblm.to_rows(begin)
+    for place, mean in zip(means["place"], means["parameters"], strict=True):
+        rows[np.frombuffer(place.as_py(), "<i4")] = np.frombuffer(mean.as_py(), "<f4").reshape(-1, rows.shape[1])
+    return lblm.from_rows(rows, begin.tree)
 
 
 def _placed(words: list[bytes], places: dict[bytes, int], other: int) -> np.ndarray:
@@ -133,32 +140,34 @@ def score_documents(docs: DataFrame) -> DataFrame:
     texts = docs.where(~held_out).select(F.col("text").cast("binary").alias("text"))
     counts = count_words(texts).checkpoint()
     tokens, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.where(F.col("n") * FREQUENT >= tokens).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-    frequent = top["n"].to_numpy().astype(np.float64)
+    top = counts.where(F.col("n") * RARE >= F.sqrt(F.lit(tokens))).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    frequent, own = top["n"].to_numpy().astype(np.float64), top.num_rows
     places = spark.sparkContext.broadcast({w: i for i, w in enumerate(top["word"].to_pylist())})
 
-    own = min(VOCABULARY, len(frequent))
-    frequencies = np.append(frequent[:own], tokens - frequent[:own].sum())
-    model = spark.sparkContext.broadcast(lblm.tables(_train(texts, places, frequencies)))
+    others = tokens - frequent.sum()
+    model = spark.sparkContext.broadcast(lblm.tables(_train(texts, places, np.append(frequent, others))))
     # Log10 of what a word's count gives it; rare words get theirs from the join below.
     logs = np.append(np.log10(frequent + EXTRA), 0.0)
-    rare = len(frequent)
-    all_others = np.log10(tokens - frequent[:own].sum() + EXTRA * (kinds - own + 1))
+    all_others = np.log10(others + EXTRA * (kinds - own + 1))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            rows, hashes = [], []
+            rows, hashes, texts, modelled, held = [], [], [], [], 0
             for text in batch.column(2):
                 words = (text.as_py() or b"").lower().split()
-                place = _placed(words, places.value, rare)
-                word = np.minimum(place, own)
-                unknown = np.flatnonzero(place == rare).tolist()
-                by_count, others = logs[place], word == own
-                modelled = lblm.log_probabilities(model.value, word).sum(dtype=np.float64) / np.log(10)
-                rows.append((row, len(words), float(by_count.sum()), float(modelled + by_count[others].sum() - others.sum() * all_others)))
+                place = _placed(words, places.value, own)
+                unknown = np.flatnonzero(place == own).tolist()
+                rows.append((row, len(words), float(logs[place].sum()), -len(unknown) * all_others))
                 hashes.append(np.array([xxh64_intdigest(words[i], HASH_SEED) for i in unknown], np.uint64).view(np.int64))
+                texts.append(place)
+                held += len(place)
                 row += 1
+                if held >= 64 * lblm.BATCH or row - rows[0][0] == len(batch):
+                    begins = np.cumsum([0, *map(len, texts[:-1])])
+                    modelled += (np.add.reduceat(lblm.log_probabilities(model.value, *texts), begins) / np.log(10)).tolist()
+                    texts, held = [], 0
+            rows = [(*r[:3], r[3] + m) for r, m in zip(rows, modelled, strict=True)]
             columns = [pa.array(c) for c in zip(*rows, strict=True)] if rows else [pa.array([], t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64())]
             ends = np.cumsum([0, *map(len, hashes)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *hashes])))

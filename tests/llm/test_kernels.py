@@ -118,7 +118,7 @@ def test_model_probabilities_sum_to_one():
 def test_model_learns_what_follows():
     words = np.tile(np.arange(6), 4000)
     frequencies = np.full(6, 4000.0)
-    trainer = lblm.Trainer(lblm.start(frequencies), frequencies)
+    trainer = lblm.Trainer(lblm.start(frequencies))
     last, before = lblm.contexts(words, 6)
     for at in range(0, len(words), 256):
         trainer.learn(last[at : at + 256], before[at : at + 256], words[at : at + 256])

@@ -173,3 +173,12 @@ def test_language_accuracy_on_held_out_documents(spark, sf001):
 
 def test_digest_is_sha1():
     assert warc.base64.b32decode(warc.payload_digest(b"abc")) == hashlib.sha1(b"abc").digest()
+
+
+def test_model_scores_words_beyond_the_most_frequent(spark):
+    # Made-up texts of 3,000 pairs of words that always come together, all equally often.
+    pairs = [f"a{i} b{i}" for i in range(3000)]
+    texts = [(d, " ".join(pairs[(d * 7919 + j * 31) % 3000] for j in range(600))) for d in range(300)]
+    scores = scoring.score_documents(spark.createDataFrame(texts, "doc_id bigint, text string").coalesce(2)).where("held_out")
+    gain = scores.selectExpr("sum(score - base_score) / sum(n_tokens)").first()[0]
+    assert gain > 2
