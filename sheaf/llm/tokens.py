@@ -53,20 +53,22 @@ class WordEncoder:
     Such a tokenizer cuts a text before it looks for merges: always before white space,
     after the white space that ends a line, and between a letter or digit and the
     punctuation after it. So the ids of these parts make up the ids of the text, and
-    natural text repeats most of its words.
+    natural text repeats most of its words. Texts that hold an added token of the tokenizer,
+    such as an end-of-text mark, are encoded in one go.
     """
 
     def __init__(self, tokenizer: str):
         self._tokenizer = Tokenizer.from_str(tokenizer)
-        self._tokenizer.encode_special_tokens = True
         self._model = self._tokenizer.model
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._added = re.compile("|".join(re.escape(t.content) for t in added) or r"(?!)")
         self._after_space: dict[str, bytes] = {}
         self._elsewhere: dict[str, bytes] = {}
         self._white: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """The token ids as little-endian unsigned 32-bit integers."""
-        if not text or _UNUSUAL.search(text):
+        if not text or _UNUSUAL.search(text) or self._added.search(text):
             return self._plain(text)
         first, *rest = text.split(" ")
         found = list(map(self._after_space.get, rest))

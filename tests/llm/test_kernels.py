@@ -28,7 +28,6 @@ def test_word_encoder_equals_the_tokenizer():
     with open(tokens.default_tokenizer(), encoding="utf-8") as f:
         definition = f.read()
     plain, encoder = Tokenizer.from_str(definition), tokens.word_encoder(definition)
-    plain.encode_special_tokens = True
     draw = random.Random(3)
     parts = [*"ab cE's!?.,\n\t 12éñ \x1c\r|<>_日本", "'re", " the", "\n\n", " word", "é", "<|endoftext|>", " "]
     for _ in range(20_000):
@@ -36,6 +35,16 @@ def test_word_encoder_equals_the_tokenizer():
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_added_tokens_in_a_text_are_single_ids():
+    with open(tokens.default_tokenizer(), encoding="utf-8") as f:
+        definition = f.read()
+    plain, encoder = Tokenizer.from_str(definition), tokens.WordEncoder(definition)
+    for number, token in plain.get_added_tokens_decoder().items():
+        for text in (f"one {token.content} two", f"one{token.content}two", token.content):
+            ids = np.frombuffer(encoder.encode(text), "<u4").tolist()
+            assert number in ids and ids == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_segments_come_back():
     ids = [np.arange(n, dtype="<u4").tobytes() for n in (3, 0, 2000)]
     stream = io.BytesIO(tokens.format_segment([5, None, 7], ids) * 2)
