@@ -6,10 +6,13 @@ and stands in some template (the matching statistics). Runs that cannot be conti
 matches. Long ones are chained per template, in the order of both texts, into spans, and a
 span that covers enough of its template names the licence. Where spans of similar licences
 lie over each other, the one with the most words in common counts.
+One-line statements are looked up whole, and a GNU notice counts only for the kind and the
+version that it names.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from functools import lru_cache
 from typing import NamedTuple
@@ -31,22 +34,33 @@ TEMPLATES = {
     "apache-2": "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license you may obtain a copy of the license at",
     "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     "isc": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
-    "gpl-2": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
-    "gpl-3": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
     "mpl-2": "this source code form is subject to the terms of the mozilla public license v 2 0",
     "unlicense": "this is free and unencumbered software released into the public domain",
-    "cc-by": "creative commons attribution 4 0 international license",
-    "cc-by-sa": "creative commons attribution sharealike 4 0 international license",
-    "cc-by-nc": "creative commons attribution noncommercial 4 0 international license",
-    "cc-by-nc-sa": "creative commons attribution noncommercial sharealike 4 0 international license",
-    "cc-by-nd": "creative commons attribution noderivatives 4 0 international license",
-    "cc-by-nc-nd": "creative commons attribution noncommercial noderivatives 4 0 international license",
-}
-#: One-line statements, with the same labels.
-STATEMENTS = {
-    "gpl-2": "licensed under the gnu general public license version 2",
-    "gpl-3": "licensed under the gnu general public license version 3",
+    "cc0": "to the extent possible under law the author has waived all copyright and related or neighboring rights to this work",
 }
+_GNU = "{} free software you can redistribute it and or modify it under the terms of the gnu {}general public license as published by the free software foundation either version {} of the license or at your option any later version"
+_GNU_VERSIONS = {"gpl": ("", "1 2 3"), "lgpl": ("lesser ", "2.1 3"), "agpl": ("affero ", "3")}
+for _name, (_kind, _versions) in _GNU_VERSIONS.items():
+    for _version in _versions.split():
+        TEMPLATES[f"{_name}-{_version}"] = _GNU.format("this library is" if _name == "lgpl" else "this program is", _kind, _version.replace(".", " "))
+TEMPLATES["lgpl-2"] = _GNU.format("this library is", "library ", "2")
+
+#: One-line statements by label: all their words stand together.
+STATEMENTS: dict[str, list[str]] = {"cc0": ["cc0 1 0", "creative commons zero", "creative commons cc0"]}
+for _name, (_kind, _versions) in _GNU_VERSIONS.items():
+    for _version in _versions.split():
+        _number = _version.replace(".", " ")
+        STATEMENTS[f"{_name}-{_version}"] = [
+            f"gnu {_kind}general public license {_before}{_number}" for _before in ("", "version ", "v ", "as published by the free software foundation version ")
+        ] + [f"gnu {_kind}general public license v{_number}", f"{_name} {_number}", f"{_name} v{_number}", f"{_name}v{_number}", f"{_name} version {_number}"]
+_CC = {"by": "attribution", "by-sa": "attribution {}sharealike", "by-nc": "attribution {}noncommercial", "by-nd": "attribution {}noderivatives",
+       "by-nc-sa": "attribution {}noncommercial {}sharealike", "by-nc-nd": "attribution {}noncommercial {}noderivatives"}
+for _name, _long in _CC.items():
+    _split = _long.replace("noncommercial", "non commercial").replace("sharealike", "share alike").replace("noderivatives", "no derivatives")
+    STATEMENTS[f"cc-{_name}"] = [
+        f"{_words} {_version}" for _version in ("1 0", "2 0", "2 5", "3 0", "4 0")
+        for _words in ("cc " + _name.replace("-", " "), *(f"creative commons {_text.format(*[''] * 2)}" for _text in (_long, _split)))
+    ]
 
 #: Words of the shortest match that a chain takes up.
 LEAST_MATCH = 4
@@ -131,9 +145,13 @@ class Scanner:
     """Finds phrases and templates in a document's words."""
 
     def __init__(self):
-        self._templates = [(label, text.encode().split()) for label, text in [*TEMPLATES.items(), *STATEMENTS.items()]]
+        self._templates = [(label, text.encode().split()) for label, text in TEMPLATES.items()]
         self._phrases = [(text.encode().split(), label) for text, label in PHRASES.items()]
         self._first = len(self._templates)
+        self._statements = defaultdict(list)
+        for label, texts in STATEMENTS.items():
+            for words in (text.encode().split() for text in texts):
+                self._statements[words[0]].append((words, label))
         self._automaton = Automaton([words for _, words in self._templates] + [words for words, _ in self._phrases])
         self._endings = defaultdict(list)
         for words, label in self._phrases:
@@ -154,8 +172,25 @@ class Scanner:
                     if number < self._first:
                         pieces[number].append((begin, end, place - length, place))
         spans = [span for number, found in pieces.items() for span in self._chains(number, found)]
+        spans = [(n, s) for n, s in spans if self._agrees(s, words)]
+        for at, word in enumerate(words):
+            stated = [(len(w), label) for w, label in self._statements.get(word, ()) if words[at : at + len(w)] == w]
+            if stated:
+                length, label = max(stated)
+                spans.append((length, Span(label, at, at + length, 1.0)))
         return sorted(phrases.values(), key=lambda s: s.start), self._closest(spans)
 
+    def _agrees(self, span: Span, words: list[bytes]) -> bool:
+        """Whether a GNU notice names the kind and version of its label."""
+        name, _, version = span.label.partition("-")
+        if name not in _GNU_VERSIONS:
+            return True
+        text = b" ".join(words[span.start : span.end + 2])
+        named = re.search(rb"gnu (?:(lesser|library|affero) )?general public licen[sc]e", text)
+        number = re.search(rb"\bversion (\d+(?: \d+)?)\b", text)
+        kind = {None: "gpl", b"lesser": "lgpl", b"library": "lgpl", b"affero": "agpl"}[named[1]] if named else None
+        return kind == name and number is not None and number[1].decode().replace(" ", ".").removesuffix(".0") == version
+
     def _closest(self, spans: list[tuple[int, Span]]) -> list[Span]:
         """Of spans that share over half of the shorter one's words, that with the most matched
         words; of equal ones that which covers more of its template."""

@@ -159,7 +159,7 @@ def test_licence_template_with_a_change_is_one_span():
 
 def test_similar_licences_are_told_apart():
     for label in ("cc-by", "cc-by-sa", "cc-by-nc", "cc-by-nc-sa", "cc-by-nd", "cc-by-nc-nd", "gpl-2", "gpl-3"):
-        text = f"x Licensed under: {licences.TEMPLATES[label]}. y"
+        text = f"x Licensed under: {licences.TEMPLATES.get(label) or licences.STATEMENTS[label][-1]}. y"
         _, spans = licences.Scanner().scan(licences.split_words(text.encode()))
         assert [s.label for s in spans] == [label]
     # a change near the end leaves most of both versions in common
@@ -168,6 +168,20 @@ def test_similar_licences_are_told_apart():
     assert [s.label for s in spans] == ["gpl-3"]
 
 
+@pytest.mark.parametrize("label, text", [
+    ("agpl-3", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("lgpl-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("gpl-3", "licensed under the GNU General Public License v3"),
+    ("gpl-2", "Licensed under the GNU General Public License version 2."),
+    ("cc-by-sa", "Text: CC BY-SA 4.0"),
+    ("cc-by-nc", "Creative Commons Attribution-NonCommercial 3.0 Unported License"),
+    ("cc0", "released under CC0 1.0"),
+])
+def test_licences_by_kind_and_version(label, text):
+    _, spans = licences.Scanner().scan(licences.split_words(text.encode()))
+    assert [s.label for s in spans] == [label]
+
+
 def test_binomial_chance_and_cutoffs():
     assert rules.at_most(1, 3, 0.5) == pytest.approx(0.5)
     assert rules.at_most(2, 40, 0.1) == pytest.approx(sum(comb(40, i) * 0.1**i * 0.9 ** (40 - i) for i in range(3)))
