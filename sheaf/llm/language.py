@@ -28,7 +28,7 @@ from sheaf.session import checkpoint_root
 #: Bytes of context.
 ORDER = 3
 #: The trees are built from the runs of ORDER + 1 bytes that make up at least one in so
-#: many, of which there can't be more than this.
+#: many of some language, of which there can't be more than this for each language.
 NODES = 5_000_000
 FOLDS = 5
 #: Text bytes priced or counted at a time.
@@ -138,7 +138,8 @@ def learn_languages(docs: DataFrame, nodes: int = NODES) -> Trees:
     """Trees from all rows of (``doc_id``, ``text``, ``lang``) outside the first of ``FOLDS`` parts.
 
     Rows without text or language are left out. Counts cover all others; the trees keep
-    the runs of bytes that are at least one in ``nodes``, which bounds them.
+    the runs of bytes that are at least one in ``nodes`` of any language's own, so a large
+    language doesn't push out those of a small one.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,11 +160,13 @@ def learn_languages(docs: DataFrame, nodes: int = NODES) -> Trees:
     rows = docs.where((fold("doc_id", FOLDS) != 0) & F.col("lang").isNotNull() & F.col("text").isNotNull())
     counted = rows.select("lang", F.col("text").cast("binary")).mapInArrow(count, "lang string, run bigint, n bigint")
     by_run = counted.groupBy("run", "lang").agg(F.sum("n").alias("n")).groupBy("run").agg(
-        F.sum("n").alias("total"), F.collect_list(F.struct("lang", "n")).alias("by")
+        F.collect_list(F.struct("lang", "n")).alias("by")
     )
     by_run = by_run.checkpoint()
-    everything = by_run.agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0]
-    kept = by_run.where(F.col("total") * nodes >= everything).select("run", F.inline("by")).toArrow()
+    by_language = by_run.select("run", F.inline("by"))
+    totals = by_language.groupBy("lang").agg(F.sum("n").alias("total"))
+    frequent = by_language.join(F.broadcast(totals), "lang").where(F.col("n") * nodes >= F.col("total")).select("run").distinct()
+    kept = by_run.join(frequent, "run", "left_semi").select("run", F.inline("by")).toArrow()
     languages = sorted(set(kept["lang"].to_pylist()))
     runs, place = np.unique(kept["run"].to_numpy().astype(np.uint32), return_inverse=True)
     counts = np.zeros((len(runs), len(languages)))

@@ -182,3 +182,10 @@ def test_model_scores_words_beyond_the_most_frequent(spark):
     scores = scoring.score_documents(spark.createDataFrame(texts, "doc_id bigint, text string").coalesce(2)).where("held_out")
     gain = scores.selectExpr("sum(score - base_score) / sum(n_tokens)").first()[0]
     assert gain > 2
+
+
+def test_small_language_keeps_its_runs_beside_a_large_one(spark):
+    # Made-up texts: one language has a thousand times the text of the other.
+    rows = [(i, "abcd" * 5000, "large") for i in range(20)] + [(i, "wxyz" * 5, "small") for i in range(20, 40)]
+    trees = language.learn_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), nodes=100)
+    assert int.from_bytes(b"wxyz") in trees.levels[language.ORDER].runs.tolist()
