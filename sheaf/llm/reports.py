@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheaf.llm import decontaminate, language, licences, mixture, quality, rules, scoring, simhash, tokens, warc
+from sheaf.llm import (
+    decontaminate, filter_audit, language, licences, mixture, pieces, quality, repeats, rules, scoring, simhash, tokens, warc,
+)
 from sheaf.sources.tables import table
 
 
@@ -72,3 +74,25 @@ def licence_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
         joined(F.col("phrases.label")).alias("base_labels"),
         joined(F.concat(F.col("phrases.label"), F.col("spans.label"))).alias("labels"), "score",
     )
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """Per document the number of its runs, the longest of them, and checksums of all runs and of the collapsed text."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), -r["start"], -r["period"], r.alias("run"))))["run"]
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return repeats.collapse_runs(docs).withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def piece_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and checksum of every document's SentencePiece ids, and checksum of the text that they decode to."""
+    found = pieces.encode_pieces(table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove per language, in every order."""
+    return filter_audit.audit_filters(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
