@@ -17,10 +17,10 @@ def runs_by_lag(words, min_words=6, min_repeats=4):
             end = i
             while end + q < len(words) and words[end] == words[end + q]:
                 end += 1
-            stretch = words[i : end + q]
-            smaller = any(stretch[d:] == stretch[:-d] for d in range(1, q))
-            if end > i and len(stretch) >= max(min_words, min_repeats * q) and not smaller:
-                found.append((i, len(stretch), q))
+            if end + q - i >= max(min_words, min_repeats * q):
+                stretch = words[i : end + q]
+                if not any(stretch[d:] == stretch[:-d] for d in range(1, q)):
+                    found.append((i, len(stretch), q))
             i = end + 1
     return sorted(found, key=lambda r: (r[0], r[2]))
 
