@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,32 +69,35 @@ def scan_ordered_groups(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[Any],
-    step: Callable[[tuple, pd.DataFrame, Any], tuple[pd.DataFrame, Any]],
+    scan: Callable[[pd.DataFrame, np.ndarray, Any], tuple[pd.DataFrame, Any]],
     schema: str,
-    init: Callable[[], Any] = lambda: None,
 ) -> DataFrame:
-    """Hand each group to ``step`` in chunks, rows sorted by ``order`` within the group.
-
-    ``step(key, chunk, state) -> (rows_out, state)`` folds over a group's chunks in order,
-    starting from ``init()``; memory stays one Arrow batch, however large the group. Rows of
-    a group share one task (the shuffle is by ``keys``), as a secondary sort requires.
+    """Hand the rows to ``scan`` group by group, sorted by ``order`` within each group.
+
+    ``scan(rows, begins, state) -> (rows_out, state)`` gets a whole batch, which may hold
+    thousands of small groups or a part of a large one. ``begins`` is true for the first row of
+    each group; the rows before the first such row go on with the last group of the batch
+    before, for which ``state`` is what ``scan`` returned then (None at the start). So groups cost
+    nothing by themselves, and memory stays one batch, however large a group. Null keys are
+    equal. Rows of a group share one task (the shuffle is by ``keys``), as a secondary sort
+    requires.
     """
     keys = list(keys)
     sorted_df = df.repartition(*keys).sortWithinPartitions(*keys, *order)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, state = None, None
-        for pdf in batches:
-            if not len(pdf):
+        last, state = None, None
+        for rows in batches:
+            if not len(rows):
                 continue
-            # groupby(sort=False) keeps the order in which the sorted keys appear
-            for key, chunk in pdf.groupby(keys, dropna=False, sort=False):
-                # None for a null key, which equals itself from one batch to the next
-                key = tuple(None if pd.isna(k) else k for k in (key if isinstance(key, tuple) else (key,)))
-                if key != current:
-                    current, state = key, init()
-                out, state = step(key, chunk.reset_index(drop=True), state)
-                if out is not None and len(out):
-                    yield out
+            own = rows[keys]
+            before = own.shift()
+            begins = ~((own == before) | (own.isna() & before.isna())).all(axis=1).to_numpy()
+            first = own.iloc[:1].reset_index(drop=True)
+            begins[0] = last is None or not first.equals(last)
+            last = own.iloc[-1:].reset_index(drop=True)
+            out, state = scan(rows, begins, state)
+            if out is not None and len(out):
+                yield out
 
     return sorted_df.mapInPandas(run, schema)

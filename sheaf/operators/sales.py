@@ -60,6 +60,21 @@ def region_monthly_revenue(sales: DataFrame) -> DataFrame:
     )
 
 
+def sales_subtotals(sales: DataFrame) -> DataFrame:
+    """``region, month, level, quantity, revenue``: sales per region and month, with all subtotals.
+
+    ``level`` tells what a row adds up: ``region_month``, ``region`` (all months), ``month`` (all
+    regions) or ``total``. All four come from one pass; rows that lack a value are left out as in
+    :func:`region_monthly_revenue`.
+    """
+    months = region_monthly_revenue(sales)
+    level = F.element_at(F.array(*map(F.lit, ("region_month", "region", "month", "total"))), F.grouping_id().cast("int") + 1)
+    # Months are few, so the subtotals are made from them rather than from the sales.
+    return months.cube("region", "month").agg(
+        level.alias("level"), F.sum("quantity").alias("quantity"), F.sum("revenue").cast("decimal(38,3)").alias("revenue")
+    )
+
+
 def order_count_histogram(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """``orders, customers``: how many customers placed each number of orders (0 included).
 

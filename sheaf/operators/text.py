@@ -110,6 +110,17 @@ def approx_distinct_words_per_source(lines: DataFrame, rsd: float = 0.01) -> Dat
     )
 
 
+def concordance(lines: DataFrame) -> DataFrame:
+    """``word, source, count, lines``: where each cleaned token occurs.
+
+    ``lines`` holds the numbers of the file's lines with the word, ascending and each once.
+    Occurrences are counted per line before they are shuffled by word and file.
+    """
+    per_line = _nonempty_tokens(lines, keep=["line_no"]).groupBy("token", "source", "line_no").agg(F.count("*").alias("n"))
+    return per_line.groupBy(F.col("token").alias("word"), "source").agg(
+        F.sum("n").alias("count"), F.sort_array(F.collect_list("line_no")).alias("lines"))
+
+
 # ---- forum post bodies -------------------------------------------------------------
 
 def body_text(body: Column, stop_mode: str | None = None, stop_words=STOP_SUBSTRINGS) -> Column:

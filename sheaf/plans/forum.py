@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from sheaf.operators import forum, text
 from sheaf.plans.common import read_input
-from sheaf.sources.forum_dump import split_dump
+from sheaf.session import checkpoint_root
+from sheaf.sources.forum_dump import parse_dump_lines, resolve_parsed, split_dump
 from sheaf.sources.jdbc import write_table
 from sheaf.sources.lines import key_ordered, write_key_value, write_keys
 from sheaf.sources.tables import table
@@ -120,19 +123,38 @@ def forum_reports(posts: DataFrame, min_count: int = 200, min_responses: int = 2
     }
 
 
-def forum_combined_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The four forum reports as one ``(report, key, value)`` table."""
-    r = forum_reports(_posts(spark, tables_dir))
+def dump_reports(lines: DataFrame, min_count: int = 200, min_responses: int = 20) -> dict[str, DataFrame]:
+    """The combined reports over a raw dump, and ``rejects``: the lines set aside, with the reason.
+
+    The dump is parsed once. What that gives, and the posts made of it, are written to the
+    shared checkpoint folder for all reports to read.
+    """
+    checkpoint_root(lines.sparkSession)
+    posts, rejects = resolve_parsed(parse_dump_lines(lines).checkpoint())
+    return forum_reports(posts.checkpoint(), min_count, min_responses) | {"rejects": rejects}
+
+
+def _in_one_table(reports: dict[str, DataFrame]) -> DataFrame:
+    """The reports as ``(report, key, value)``."""
+    columns = {"phrases": ("phrase", "count"), "months": ("month", "questions"), "busy": ("thread_id", "responses"), "unanswered": ("post_id", None), "reasons": ("reason", "lines")}
     parts = [
-        r["phrases"].select(F.lit("phrases").alias("report"), F.col("phrase").alias("key"), F.col("count").alias("value")),
-        r["months"].select(F.lit("months").alias("report"), F.col("month").alias("key"), F.col("questions").alias("value")),
-        r["busy"].select(F.lit("busy").alias("report"), F.col("thread_id").cast("string").alias("key"), F.col("responses").alias("value")),
-        r["unanswered"].select(F.lit("unanswered").alias("report"), F.col("post_id").cast("string").alias("key"), F.lit(None).cast("bigint").alias("value")),
+        df.select(F.lit("rejects" if name == "reasons" else name).alias("report"), F.col(columns[name][0]).cast("string").alias("key"),
+                  (F.col(columns[name][1]) if columns[name][1] else F.lit(None)).cast("bigint").alias("value"))
+        for name, df in reports.items()
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
+
+
+def forum_combined_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four forum reports as one ``(report, key, value)`` table."""
+    return _in_one_table(forum_reports(_posts(spark, tables_dir)))
+
+
+def forum_reports_from_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four reports straight from the raw dump, and how many lines were set aside for each reason."""
+    reports = dump_reports(table(spark, tables_dir, "forum_export_lines"))
+    reasons = reports.pop("rejects").groupBy("reason").agg(F.count("*").alias("lines"))
+    return _in_one_table(reports | {"reasons": reasons})
 
 
 def vote_totals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -321,13 +343,24 @@ def run_thread_report(spark: SparkSession, input_path: str, output_path: str, mo
         write_keys(forum.unanswered_posts(posts), output_path, "post_id")
 
 
+def _write_reports(reports: dict[str, DataFrame], output_root: str) -> None:
+    write_key_value(reports["phrases"], f"{output_root}/phrases", "phrase", "count")
+    write_key_value(reports["months"], f"{output_root}/months", "month", "questions")
+    write_keys(reports["busy"], f"{output_root}/busy", "thread_id")
+    write_keys(reports["unanswered"], f"{output_root}/unanswered", "post_id")
+
+
 def run_forum_combined(spark: SparkSession, input_path: str, output_root: str, fmt: str = "parquet") -> None:
     """All four forum reports on the posts, written to four outputs."""
-    r = forum_reports(read_posts(spark, input_path, fmt))
-    write_key_value(r["phrases"], f"{output_root}/phrases", "phrase", "count")
-    write_key_value(r["months"], f"{output_root}/months", "month", "questions")
-    write_keys(r["busy"], f"{output_root}/busy", "thread_id")
-    write_keys(r["unanswered"], f"{output_root}/unanswered", "post_id")
+    found = read_input(spark, input_path, fmt=fmt)
+    _write_reports(dump_reports(found) if fmt == "lines" else forum_reports(found), output_root)
+
+
+def run_dump_reports(spark: SparkSession, input_path: str, output_root: str, quarantine_path: str, fmt: str = "lines") -> None:
+    """All four reports from a raw dump, and the lines set aside with their reason; earlier output is replaced."""
+    reports = dump_reports(read_input(spark, input_path, fmt=fmt))
+    _write_reports(reports, output_root)
+    reports["rejects"].write.mode("overwrite").parquet(quarantine_path)
 
 
 def run_vote_totals(spark: SparkSession, input_path: str, output_path: str, fmt: str = "parquet") -> None:
@@ -521,3 +554,10 @@ LEFT JOIN (SELECT parent_id, COUNT(*) AS n FROM {POSTS_SQL} x WHERE post_type =
   ON a.parent_id = q.post_id
 WHERE q.post_type = 1 AND q.created IS NOT NULL GROUP BY 1
 """
+
+# The combined reports over the posts of the dump instead of the posts table.
+DUMP_REPORTS_SQL = f"""
+WITH forum_posts AS ({FORUM_EXPORT_INGEST_SQL})
+SELECT * FROM ({FORUM_COMBINED_SQL}) c
+UNION ALL SELECT 'rejects', reason, COUNT(*) FROM ({FORUM_EXPORT_REJECTS_SQL}) r GROUP BY reason
+"""

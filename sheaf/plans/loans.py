@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegerType, LongType, StringType, StructField, StructType
@@ -288,24 +289,24 @@ LEFT JOIN (SELECT loan_id, MAX(length) AS longest FROM runs GROUP BY loan_id) m
 """
 
 
-def _count_late_in_a_row(key, chunk, state):
-    """Late payments in a row up to each payment of one loan."""
-    in_a_row = []
-    for late in chunk["late"]:
-        state = state + 1 if late else 0
-        in_a_row.append(state)
-    return chunk[["loan_id", "pay_no"]].assign(late_in_a_row=in_a_row), state
+def _count_late_in_a_row(rows, begins, in_a_row):
+    """Late payments in a row up to each payment, for many loans at once."""
+    place = np.arange(len(rows))
+    # The place before each row's streak: its own if in time, the one before a loan's first payment.
+    before = np.where(rows["late"], np.where(begins, place - 1, -1 - (in_a_row or 0)), place)
+    streak = place - np.maximum.accumulate(before)
+    return rows[["loan_id", "pay_no"]].assign(late_in_a_row=streak), int(streak[-1])
 
 
 def user_ordered_group_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Late payments in a row at every payment, by caller code that sees a loan's payments in order.
+    """Late payments in a row at every payment, by caller code that sees each loan's payments in order.
 
     A loan has as many payments as its term has months at most, so groups stay small.
     """
     payments = ops.distinct_payments(table(spark, tables_dir, "loan_payments"), "due_date", "received_date")
     rows = payments.select("loan_id", "pay_no", is_late(F.col("due_date"), F.col("received_date")).alias("late"))
     return custom.scan_ordered_groups(
-        rows, ["loan_id"], ["pay_no"], _count_late_in_a_row, "loan_id bigint, pay_no int, late_in_a_row bigint", init=int
+        rows, ["loan_id"], ["pay_no"], _count_late_in_a_row, "loan_id bigint, pay_no int, late_in_a_row bigint"
     )
 
 

@@ -162,3 +162,30 @@ SELECT l.source, l.line_no, CAST(COALESCE(f.n, 0) AS BIGINT) AS new_words,
             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS distinct_words
 FROM text_lines l LEFT JOIN firsts f ON f.source = l.source AND f.line_no = l.line_no
 """
+
+
+def prose_concordance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every word of the prose files, the files and lines in which it occurs."""
+    return text.concordance(_lines(spark, tables_dir))
+
+
+CONCORDANCE_SQL = f"""
+SELECT word, t.source, CAST(COUNT(*) AS BIGINT) AS count, list_sort(list(DISTINCT line_no)) AS lines
+FROM (SELECT line_id, source, unnest(toks) AS word FROM {TOKENS_SQL} x) t JOIN text_lines l ON l.line_id = t.line_id
+WHERE word <> '' GROUP BY word, t.source
+"""
+
+
+def run_concordance(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Write the index in alphabetical order, replacing earlier output.
+
+    Each file holds a range of words, so looking up a word opens one file and skips the row
+    groups without it.
+    """
+    index = text.concordance(spark.read.parquet(input_path)).repartitionByRange("word", "source").sortWithinPartitions("word", "source")
+    index.write.mode("overwrite").parquet(output_path)
+
+
+def look_up(spark: SparkSession, index_path: str, word: str) -> DataFrame:
+    """The rows of one word in an index that :func:`run_concordance` wrote."""
+    return spark.read.parquet(index_path).where(F.col("word") == word.lower())

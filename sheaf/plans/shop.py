@@ -80,6 +80,18 @@ GROUP BY 1, 2
 """
 
 
+def sales_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantity and revenue per region and month, per region, per month and in all."""
+    return sales.sales_subtotals(table(spark, tables_dir, "region_sales"))
+
+
+SALES_SUBTOTALS_SQL = f"""
+SELECT region, month, ['region_month', 'region', 'month', 'total'][grouping(region, month) + 1] AS level,
+       CAST(SUM(quantity) AS BIGINT) AS quantity, CAST(SUM(revenue) AS DECIMAL(38,3)) AS revenue
+FROM ({REGION_MONTHLY_REVENUE_SQL}) m GROUP BY CUBE (region, month)
+"""
+
+
 # ---- jobs with paths ---------------------------------------------------------------
 
 def run_customer_totals(spark: SparkSession, customers_path: str, orders_path: str, output_path: str, sep: str = ",") -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sheaf.plans.forum import POSTS_SQL
 from sheaf.session import shared_dir
 from sheaf.sources.forum_dump import parse_dump_lines
 from sheaf.sources.tables import table
@@ -47,6 +48,19 @@ def streaming_payment_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run(spark, tables_dir, "loan_payments", jobs.payment_totals_updates, ["loan_id"])
 
 
+def streaming_first_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First answer of every answered question, kept current while posts arrive in any order."""
+    threads = _run(spark, tables_dir, "forum_posts", jobs.first_answer_updates, ["question_id"])
+    return threads.where("asked is not null and answered is not null")
+
+
+STREAMING_FIRST_ANSWERS_SQL = f"""
+SELECT q.post_id AS question_id, q.created AS asked, arg_min(a.post_id, (a.created, a.post_id)) AS answer_id, MIN(a.created) AS answered
+FROM {POSTS_SQL} q JOIN {POSTS_SQL} a ON a.parent_id = q.post_id AND a.post_type = 2 AND a.created IS NOT NULL
+WHERE q.post_type = 1 AND q.created IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def streaming_forum_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The posts table ingested continuously from the raw dump (quarantine kept beside it)."""
     name = "forum_export_lines"

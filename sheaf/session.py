@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Settings every job wants: runtime re-planning (AQE) with skew-join splitting, session
-# time zone pinned so timestamp text never depends on the machine, no web UI, and streaming state on
-# local disk (RocksDB) instead of the heap.
+# time zone pinned so timestamp text never depends on the machine, no web UI, streaming state on
+# local disk (RocksDB) instead of the heap, and checkpoints removed once nothing refers to them.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 

@@ -77,6 +77,20 @@ def payment_totals_updates(payments: DataFrame) -> DataFrame:
     )
 
 
+def first_answer_updates(posts: DataFrame) -> DataFrame:
+    """``question_id, asked, answer_id, answered`` per thread; ``asked`` or the answer is null until it has arrived.
+
+    A question and its answers update the same row, whichever comes first. Smallest values
+    don't change when a post arrives again, so neither order, copies nor batches matter, and
+    there is no watermark that could drop a late post. The state has one row per thread.
+    """
+    known = posts.where("created is not null and (post_type = 1 or (post_type = 2 and parent_id is not null))")
+    answer = F.when(F.col("post_type") == 2, F.struct("created", "post_id"))
+    per = known.groupBy(F.when(F.col("post_type") == 1, F.col("post_id")).otherwise(F.col("parent_id")).alias("question_id"))
+    found = per.agg(F.min(F.when(F.col("post_type") == 1, F.col("created"))).alias("asked"), F.min(answer).alias("first"))
+    return found.select("question_id", "asked", F.col("first.post_id").alias("answer_id"), F.col("first.created").alias("answered"))
+
+
 # ---- the dump ingest -----------------------------------------------------------------
 
 def start_dump_ingest(lines: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

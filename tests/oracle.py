@@ -24,6 +24,11 @@ def connect(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    """Decimals as floats; structs as tuples, also within lists."""
+    if isinstance(v, list):
+        return [_norm(x) for x in v]
+    if isinstance(v, dict | tuple):
+        return tuple(_norm(x) for x in (v.values() if isinstance(v, dict) else v))
     return float(v) if isinstance(v, decimal.Decimal) else v
 
 
@@ -33,9 +38,9 @@ def _key(row):
 
 def assert_same_rows(got: list[tuple], want: list[tuple], rel: float = 1e-9) -> None:
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    for x, y in zip(sorted(got, key=_key), sorted(want, key=_key)):
+    got, want = (sorted((_norm(tuple(row)) for row in rows), key=_key) for rows in (got, want))
+    for x, y in zip(got, want):
         for u, v in zip(x, y):
-            u, v = _norm(u), _norm(v)
             if isinstance(u, float) or isinstance(v, float):
                 assert (u is None) == (v is None), f"{x} != {y}"
                 if u is not None:

@@ -23,15 +23,12 @@ def test_ordered_scan_carries_state_across_batches(spark):
         rows = [("g", i) for i in range(50)] + [("h", i) for i in range(13)] + [(None, i) for i in range(30)]
         df = spark.createDataFrame(rows, "k string, v long")
 
-        def running(key, chunk, state):
-            total = state or 0
-            out = chunk[["k", "v"]].copy()
-            sums = []
-            for v in chunk["v"]:
-                total += v
+        def running(rows, begins, state):
+            total, sums = state, []
+            for v, first in zip(rows["v"], begins, strict=True):
+                total = v if first else total + v
                 sums.append(total)
-            out["running"] = pd.Series(sums, dtype="int64")
-            return out, total
+            return rows.assign(running=sums), total
 
         got = scan_ordered_groups(df, ["k"], [F.asc("v")], running, "k string, v long, running long").collect()
         by = {(r["k"], r["v"]): r["running"] for r in got}
@@ -39,3 +36,13 @@ def test_ordered_scan_carries_state_across_batches(spark):
         assert by[("g", 49)] == sum(range(50)) and by[("h", 12)] == sum(range(13))
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", prev)
+
+
+def test_ordered_scan_sees_every_small_group_in_few_calls(spark):
+    df = spark.sql("select id div 3 as k, nullif(id % 2, 0) as part, id from range(30000)")
+
+    def count(rows, begins, state):
+        return pd.DataFrame({"calls": [1], "groups": [int(begins.sum())], "in_order": [bool((rows["id"].diff()[~begins] > 0).all())]}), None
+
+    got = scan_ordered_groups(df, ["k", "part"], ["id"], count, "calls long, groups long, in_order boolean").collect()
+    assert sum(r["groups"] for r in got) == 20000 and len(got) <= 8 and all(r["in_order"] for r in got)
