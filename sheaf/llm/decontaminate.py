@@ -149,7 +149,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` without any benchmark passage, columns as they were."""
-    hits = passage_hits(docs, benchmark).select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"))
+    # Longer than any name among the columns that come back.
+    hit_id, hit_hash = ("_" * max(map(len, docs.columns)) + name for name in ("id", "hash"))
+    hits = passage_hits(docs, benchmark).select(F.col("doc_id").alias(hit_id), F.col("text_hash").alias(hit_hash))
     hits = broadcast_within(hits, BROADCAST_ROWS)
-    same = docs["doc_id"].eqNullSafe(F.col("_doc_id")) & (F.xxhash64(docs["text"]) == F.col("_text_hash"))
+    same = docs["doc_id"].eqNullSafe(F.col(hit_id)) & (F.xxhash64(docs["text"]) == F.col(hit_hash))
     return docs.join(hits, same, "left_anti")

@@ -13,7 +13,6 @@ occur are tables sorted by that number, so whole batches of text are priced by l
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -36,7 +35,6 @@ CHUNK = 1 << 20
 UNKNOWN = "und"
 
 _START = b" " * ORDER
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 class Level(NamedTuple):
@@ -186,7 +184,7 @@ def predict_language(text: Column, trees) -> Column:
     def predicted(texts: pa.Array) -> pa.Array:
         model = trees.value
         given = [t or "" for t in texts.to_pylist()]
-        clear = np.array([bool(_LETTER.search(t)) for t in given], bool) & bool(model.languages)
+        clear = np.array([any(map(str.isalpha, t)) for t in given], bool) & bool(model.languages)
         langs, scores = np.full(len(given), UNKNOWN, object), np.zeros(len(given))
         if clear.any():
             bits = code_lengths(model, [t.encode() for t, c in zip(given, clear, strict=True) if c])

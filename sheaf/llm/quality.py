@@ -76,7 +76,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, documents: int = FIT_DOCUMEN
     sample = known.where(F.xxhash64("doc_id") <= most).orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
     sample = sample.select(F.col("doc_id").alias("_doc_id"), "quality")
     # The sample is at most ``documents`` rows of two numbers.
-    rows = docs.join(F.broadcast(sample), F.col("doc_id") == F.col("_doc_id"))
+    rows = docs.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("_doc_id"))
     rows = rows.select("doc_id", "quality", text_statistics(F.col("text")).alias("statistics"))
     found = rows.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.min("statistics").alias("statistics"))
     table = found.orderBy("doc_id").toArrow()

@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 from sheaf.llm import decontaminate, language, licences, mixture, quality, rules, scoring, simhash, tokens, warc
 
 # Columns after source have names that the operators use themselves.
-SCHEMA = "doc_id bigint, text string, lang string, source string, score double, size int, row int, fp string, _row_key int, carried int"
+SCHEMA = "doc_id bigint, text string, lang string, source string, score double, size int, row int, fp string, _row_key int, carried int, quality int, _doc_id int, _text_hash int"
 PLAIN = "the quick grey heron waits by the river while small boats drift slowly past old stone walls"
 ROWS = [
     (5, PLAIN, "en", "b"), (3, PLAIN.upper(), "en", "a"), (3, PLAIN.upper(), "en", "a"), (9, PLAIN + " again", "en", None),
@@ -22,7 +22,7 @@ ROWS = [
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    return spark.createDataFrame([(*r, 0.5, 1, 2, "x", 3, 4) for r in ROWS], SCHEMA).repartition(3)
+    return spark.createDataFrame([(*r, 0.5, 1, 2, "x", 3, 4, 5, 6, 7) for r in ROWS], SCHEMA).repartition(3)
 
 
 @pytest.fixture(scope="module")
