@@ -38,8 +38,9 @@ SEGMENT_IDS = 1 << 20
 REMEMBERED = 1_000_000
 BROADCAST_FILES = 1_000_000
 
-# Texts with these are encoded in one go: runs of spaces, and white space other than the usual.
-_UNUSUAL = re.compile(r" \s| $|[^\S \n\t\r]")
+# A text is encoded in one go if one of its pieces between spaces is empty, begins with white
+# space, or holds any but the usual. Such pieces are never remembered.
+_UNUSUAL = re.compile(r"^(\s|$)|[^\S \n\t\r]")
 _LINE_END = re.compile(r"([\n\t\r]+)")
 # The characters that stand for bytes in a byte-level vocabulary: printable ones for
 # themselves, the others for those from 256 on.
@@ -68,13 +69,15 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         """The token ids as little-endian unsigned 32-bit integers."""
-        if not text or _UNUSUAL.search(text) or self._added.search(text):
-            return self._plain(text)
         first, *rest = text.split(" ")
+        if not text or self._added.search(text) or (first and _UNUSUAL.search(first)):
+            return self._plain(text)
         found = list(map(self._after_space.get, rest))
         if None in found:
             for i, ids in enumerate(found):
                 if ids is None:
+                    if _UNUSUAL.search(rest[i]):
+                        return self._plain(text)
                     found[i] = self._piece(rest[i], self._after_space)
         return b"".join((self._piece(first, self._elsewhere), *found))
 
@@ -89,6 +92,8 @@ class WordEncoder:
         if more and not (lead and more[-1]):
             return self._plain(" " + piece if known is self._after_space else piece)
         ids = self._marked(lead, known)
+        if not more:
+            self._remember(piece, ids, known)
         for white, word in zip(more[::2], more[1::2], strict=True):
             if white not in self._white:
                 self._white[white] = self._plain(white + "a")[:-4]
@@ -105,18 +110,21 @@ class WordEncoder:
     def _word(self, word: str, known: dict[str, bytes]) -> bytes:
         ids = known.get(word)
         if ids is None:
-            if len(known) >= REMEMBERED:
-                known.clear()
             spaced = " " + word if known is self._after_space else word
             if word.isalpha():
                 spelled = spaced.encode().decode("latin-1").translate(_SPELLING)
                 ids = np.array([t.id for t in self._model.tokenize(spelled)], "<u4").tobytes()
             else:
                 ids = self._plain(spaced)
-            if len(word) < 100:
-                known[word] = ids
+            self._remember(word, ids, known)
         return ids
 
+    def _remember(self, piece: str, ids: bytes, known: dict[str, bytes]) -> None:
+        if len(known) >= REMEMBERED:
+            known.clear()
+        if len(piece) < 100:
+            known[piece] = ids
+
 
 @lru_cache(maxsize=1)
 def word_encoder(tokenizer: str) -> WordEncoder:
