@@ -1,14 +1,14 @@
-"""A log-bilinear language model in numpy, with a tree of binary choices over its words.
+"""A log-bilinear language model in numpy, trained by noise-contrastive estimation.
 
-The vectors of the two words before a place, each weighted by its position, add up to what
-is sought there. Words are the leaves of a Huffman tree of their frequencies. At each node
-on the way to a word, the product of what is sought and the node's vector, plus the node's
-bias, gives the chance to go right; a word's probability is the product of these chances.
+What is sought after two words is a sum of their vectors, each weighted by its position. A
+row of the vocabulary scores the product of that with its own vector, plus its bias. Rows are
+dealt out to groups, which have vectors and biases too: a row's probability is that of its
+group, times that of the row within the group. Both are normalised exactly, for many tokens
+at once by products of matrices, at the cost of the groups and one group's rows rather than
+the whole vocabulary.
 
-So probabilities sum to one without a sum over the vocabulary, and a word costs as many
-products as its place in the tree is deep: few for frequent words, and only one more where
-the vocabulary doubles. The nodes that most words pass are priced for whole batches in one
-matrix product; they lead to classes of words, and the other nodes to the word in its class.
+Training never normalises. It learns to tell the row, and the group, that follows from noise
+drawn by frequency, with the noise of a whole batch in one product.
 """
 
 from __future__ import annotations
@@ -17,109 +17,47 @@ from typing import NamedTuple
 
 import numpy as np
 
-BATCH = 1024
-#: Words that are priced at a time.
-PRICED = 1 << 12
-#: Nodes of the tree, the most used ones, that lead to classes.
-UPPER = 64
+SIZE = 16
+#: Tokens that are scored together.
+BATCH = 4096
+#: Tokens that are learned from together, at first and at most.
+LEAST_LEARNED, MOST_LEARNED = 1024, 16384
+#: Noise rows for each group, and noise groups, for each batch.
+NOISE = 64
+#: Scores beyond this are cut off, so that their exponentials stay finite.
+MOST = 60.0
 
 
-class Tree(NamedTuple):
-    """Ways from the root to all words; a step is 1 to the right and -1 to the left.
+class Parameters(NamedTuple):
+    """For rows 0 to n - 1, of which each group has equally many in a row; contexts also have n, which stands before a text.
 
-    Nodes are numbered in ascending order of use, so the upper ones are the last.
+    The last column of rows and groups is their bias.
     """
 
-    classes: np.ndarray  # (n,): class of each word
-    upper: np.ndarray  # (classes, upper nodes): steps to each class, 0 at nodes beside the way
-    begins: np.ndarray  # (n + 1,): where each word's way from its class begins in the next two
-    nodes: np.ndarray
-    steps: np.ndarray
-
-    def ways(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ways of ``words`` from their classes: number in ``words``, node and step."""
-        begins = self.begins.take(words)
-        lengths = self.begins.take(words + 1) - begins
-        owner = np.repeat(np.arange(len(words)), lengths)
-        at = np.arange(len(owner)) + np.repeat(begins - np.cumsum(lengths) + lengths, lengths)
-        return owner, self.nodes.take(at), self.steps.take(at)
+    context: np.ndarray  # (n + 1, SIZE)
+    position: np.ndarray  # (2, SIZE): weights of the last word and of the one before it
+    rows: np.ndarray  # (n, SIZE + 1)
+    groups: np.ndarray  # (groups, SIZE + 1)
 
 
-class Parameters(NamedTuple):
-    """For words 0 to n - 1; context words also have n, which stands before a text."""
-
-    context: np.ndarray  # (n + 1, size)
-    position: np.ndarray  # (2, size): weights of the last word and of the one before it
-    target: np.ndarray  # (n - 1, size), by node of the tree
-    bias: np.ndarray  # (n - 1,)
-    tree: Tree
-
-
-class Tables(NamedTuple):
-    last: np.ndarray  # (n + 1, size): what the last word adds to what is sought
-    before: np.ndarray  # the same for the word before it
-    target: np.ndarray
-    bias: np.ndarray
-    tree: Tree
-
-
-def build_tree(frequencies: np.ndarray) -> tuple[Tree, np.ndarray]:
-    """The Huffman tree of the words, and log odds of going right by frequency alone."""
-    n = len(frequencies)
-    order = np.argsort(frequencies, kind="stable")
-    # Leaves, then nodes, each in ascending order of weight: the two lightest are always in front.
-    weights, joined = (frequencies[order] + 1.0).tolist(), []
-    above, step, odds = np.zeros(2 * n - 1, np.int64), np.zeros(2 * n - 1, np.float32), np.zeros(n - 1)
-    leaf = node = 0
-    for new in range(n - 1):
-        pair = []
-        for side in (-1, 1):
-            if node == len(joined) or leaf < n and weights[leaf] <= joined[node]:
-                at, weight, leaf = order[leaf], weights[leaf], leaf + 1
-            else:
-                at, weight, node = n + node, joined[node], node + 1
-            above[at], step[at] = new, side
-            pair.append(weight)
-        joined.append(sum(pair))
-        odds[new] = np.log(pair[1] / pair[0])
-
-    lower = max(n - 1 - UPPER, 0)
-    upper = np.zeros((max(2 * (n - 1 - lower), 1), n - 1 - lower), np.float32)
-    place = lambda at: 2 * (above[at] - lower) + (step[at] > 0)
-    for new in range(n - 2, lower - 1, -1):
-        for side in (0, 1):
-            if new < n - 2:
-                upper[2 * (new - lower) + side] = upper[place(n + new)]
-            upper[2 * (new - lower) + side, new - lower] = 2 * side - 1
-    at, nodes, steps, inside = np.arange(n), [np.zeros(n, np.int64)], [np.zeros(n, np.float32)], [np.zeros(n, bool)]
-    while (below := above[at] < lower).any():
-        nodes.append(above[at])
-        steps.append(step[at])
-        inside.append(below)
-        at = np.where(below, n + above[at], at)
-    way = np.stack(inside, 1)
-    begins = np.concatenate([[0], np.cumsum(way.sum(1))])
-    classes = place(at) if n > 1 else np.zeros(n, np.int64)
-    return Tree(classes, upper, begins, np.stack(nodes, 1)[way].astype(np.int32), np.stack(steps, 1)[way]), odds
-
-
-def start(frequencies: np.ndarray, size: int = 24, seed: int = 5) -> Parameters:
-    """Parameters that all but ignore the context: word frequencies and small random vectors."""
-    random, n = np.random.default_rng(seed), len(frequencies)
-    tree, odds = build_tree(frequencies)
-    vectors = [(random.standard_normal((rows, size)) * 0.1).astype(np.float32) for rows in (n + 1, n - 1)]
-    return Parameters(vectors[0], np.ones((2, size), np.float32), vectors[1], odds.astype(np.float32), tree)
+def dealt(n: int) -> tuple[int, np.ndarray]:
+    """Number of groups for at least ``n`` rows, and the row of each rank of frequency.
 
-
-def to_rows(parameters: Parameters) -> np.ndarray:
-    """All parameters in one array: a row per context word, position and node."""
-    context, position, target, bias, _ = parameters
-    return np.concatenate([np.pad(np.concatenate([context, position]), ((0, 0), (0, 1))), np.column_stack([target, bias])])
+    Ranks go round the groups, so that each gets its share of frequent words.
+    """
+    groups = max(1, int(np.sqrt(n / 2)))
+    members = -(-n // groups)
+    ranks = np.arange(groups * members)
+    return groups, ranks % groups * members + ranks // groups
 
 
-def from_rows(rows: np.ndarray, tree: Tree) -> Parameters:
-    nodes = len(tree.classes) + 3
-    return Parameters(rows[: nodes - 2, :-1], rows[nodes - 2 : nodes, :-1], rows[nodes:, :-1], rows[nodes:, -1], tree)
+def start(frequencies: np.ndarray, groups: int, seed: int = 5) -> Parameters:
+    """Parameters that ignore the context: frequencies of the rows and small random vectors."""
+    random, n = np.random.default_rng(seed), len(frequencies)
+    chance = (frequencies + 0.1) / (frequencies + 0.1).sum()
+    vectors = [(random.standard_normal((rows, SIZE)) * 0.1).astype(np.float32) for rows in (n + 1, n, groups)]
+    bias = [np.log(c)[:, None].astype(np.float32) for c in (chance, chance.reshape(groups, -1).sum(1))]
+    return Parameters(vectors[0], np.ones((2, SIZE), np.float32), np.hstack([vectors[1], bias[0]]), np.hstack([vectors[2], bias[1]]))
 
 
 def contexts(words: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -131,86 +69,105 @@ def contexts(words: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
 class Trainer:
     """Adjusts a copy of the parameters to batches of words with their contexts (AdaGrad)."""
 
-    def __init__(self, parameters: Parameters, rate: float = 0.2):
-        self.parameters = Parameters(*(p.copy() for p in parameters[:4]), parameters.tree)
-        self._squares = [np.full_like(p, 0.1) for p in parameters[:4]]
-        #: How often each row of the parameters was adjusted.
-        self.uses = [np.zeros(len(p)) for p in parameters[:4]]
-        self._rate = rate
+    def __init__(self, parameters: Parameters, rate: float = 0.2, seed: int = 0):
+        self.parameters = Parameters(*(p.copy() for p in parameters))
+        self.uses = [np.zeros(len(p), np.float32) for p in parameters]
+        self._squares = [np.full_like(p, 0.1) for p in parameters]
+        self._rate, self._random, self._seen = rate, np.random.default_rng(seed), 0
+        # The noise is distributed as the first biases say: that of rows within each group, and
+        # that of groups over all.
+        self._noise = []
+        for table, parts in ((parameters.rows, len(parameters.groups)), (parameters.groups, 1)):
+            chances = np.exp(table[:, -1].astype(np.float64)).reshape(parts, -1)
+            chances /= chances.sum(1, keepdims=True)
+            ladder = (np.cumsum(chances, axis=1) + np.arange(parts)[:, None]).ravel()
+            self._noise.append((parts, ladder, np.log(NOISE * chances).ravel().astype(np.float32)))
 
     def learn(self, last: np.ndarray, before: np.ndarray, word: np.ndarray) -> None:
-        context, position, target, bias, tree = self.parameters
-        one, two = context.take(last, 0), context.take(before, 0)
-        sought = one * position[0] + two * position[1]
-        lower = len(bias) - tree.upper.shape[1]
-        taken = tree.upper.take(tree.classes.take(word), 0)
-        up = _missing(taken, sought @ target[lower:].T + bias[lower:])
-        sought_step = up @ target[lower:]
-        self._adjust(2, slice(lower, None), up.T @ sought, np.abs(taken).sum(0))
-        self._adjust(3, slice(lower, None), up.sum(0), np.abs(taken).sum(0))
-
-        owner, node, step = tree.ways(word)
-        if len(node):
-            own, wanted = target.take(node, 0), sought.take(owner, 0)
-            up = _missing(step, np.einsum("ij,ij->i", own, wanted) + bias.take(node))
-            begins = np.flatnonzero(np.diff(owner, prepend=-1))
-            sought_step[owner[begins]] += _sums(up[:, None] * own, begins)
-            self._add(node, (2, up[:, None] * wanted), (3, up))
-        self._add(np.concatenate([last, before]), (0, np.concatenate([sought_step * position[0], sought_step * position[1]])))
-        self._adjust(1, slice(None), np.stack([(sought_step * one).sum(0), (sought_step * two).sum(0)]), len(word))
-
-    def _add(self, rows: np.ndarray, *steps: tuple[int, np.ndarray]) -> None:
-        order = np.argsort(rows)
-        ordered = rows[order]
-        begins = np.flatnonzero(np.diff(ordered, prepend=-1))
-        for which, step in steps:
-            self._adjust(which, ordered[begins], _sums(step.take(order, 0), begins), np.diff(begins, append=len(rows)))
-
-    def _adjust(self, which: int, rows: np.ndarray | slice, total: np.ndarray, uses) -> None:
-        squares = self._squares[which][rows] + total**2
-        self._squares[which][rows] = squares
-        self.parameters[which][rows] += self._rate * total / np.sqrt(squares)
-        self.uses[which][rows] += uses
-
-
-def _sums(rows: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """Sums of the rows from each beginning to the next."""
-    # Complex numbers add up in pairs, which takes half the time.
-    if rows.ndim == 2 and rows.shape[1] % 2 == 0 and rows.dtype == np.float32:
-        return np.add.reduceat(rows.view(np.complex64), begins, axis=0).view(np.float32)
-    return np.add.reduceat(rows, begins, axis=0)
-
-
-def _missing(step: np.ndarray, x: np.ndarray) -> np.ndarray:
-    """What the chance of each step lacks to 1, with the step's sign."""
-    return step / (1 + np.exp(np.clip(step * x, -30, 30)))
-
-
-def tables(parameters: Parameters) -> Tables:
-    """Everything that scoring needs."""
-    context, position, target, bias, tree = parameters
-    return Tables(context * position[0], context * position[1], target, bias, tree)
-
-
-def log_probabilities(model: Tables, *texts: np.ndarray) -> np.ndarray:
-    """Natural log of the probability of each word of each text after the words before it."""
-    if not texts:
-        return np.zeros(0)
-    last, before = (np.concatenate(x) for x in zip(*(contexts(t, len(model.last) - 1) for t in texts), strict=True))
-    words = np.concatenate(texts)
-    lower = len(model.bias) - model.tree.upper.shape[1]
-    found = [np.zeros(0)]
-    for at in range(0, len(words), PRICED):
-        part = slice(at, at + PRICED)
-        sought = model.last.take(last[part], 0) + model.before.take(before[part], 0)
-        taken = model.tree.upper.take(model.tree.classes.take(words[part]), 0)
-        cost = _cost(taken, sought @ model.target[lower:].T + model.bias[lower:])
-        owner, node, step = model.tree.ways(words[part])
-        x = np.einsum("ij,ij->i", model.target.take(node, 0), sought.take(owner, 0)) + model.bias.take(node)
-        found.append(-np.einsum("ij,ij->i", cost, np.abs(taken)) - np.bincount(owner, _cost(step, x), len(sought)))
-    return np.concatenate(found)
-
-
-def _cost(step: np.ndarray, x: np.ndarray) -> np.ndarray:
-    """Minus the natural log of each step's chance."""
-    return np.log(1 + np.exp(np.minimum(-step * x, 80)))
+        """Learns from any number of tokens, in batches that grow with what was learned before."""
+        at = 0
+        while at < len(word):
+            size = min(MOST_LEARNED, LEAST_LEARNED + self._seen // 32)
+            self._learn(*(x[at : at + size] for x in (last, before, word)))
+            at, self._seen = at + size, self._seen + size
+
+    def _learn(self, last: np.ndarray, before: np.ndarray, word: np.ndarray) -> None:
+        context, position, rows, groups = self.parameters
+        members = len(rows) // len(groups)
+        order = np.argsort((word // members).astype(np.uint16), kind="stable")
+        last, before, word = last[order], before[order], word[order]
+        group = word // members
+        one, two = context[last], context[before]
+        sought = np.ones((len(word), SIZE + 1), np.float32)
+        sought[:, :-1] = one * position[0] + two * position[1]
+        step = np.zeros((len(word), SIZE), np.float32)
+        self._tell(groups, 1, sought, group, [0, len(word)], step)
+        begins = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1], [True]])).tolist()
+        self._tell(rows, 0, sought, word, begins, step)
+        self._adjust_contexts(np.concatenate([last, before]), np.concatenate([step * position[0], step * position[1]]))
+        self.uses[1] += len(word)
+        self._adjust(1, slice(None), np.stack([(step * one).sum(0), (step * two).sum(0)]) / len(word))
+
+    def _tell(self, table: np.ndarray, kind: int, sought: np.ndarray, own: np.ndarray, begins: list[int], step: np.ndarray) -> None:
+        """Learns to tell what follows from noise of the same part of a table; adds to ``step`` how ``sought`` should move for that.
+
+        Between two of ``begins``, all of ``own`` lie in one part.
+        """
+        parts, ladder, offsets = self._noise[kind]
+        members, total = len(table) // parts, np.zeros_like(table)
+        drawn = np.searchsorted(ladder, (self._random.random((NOISE, parts)) * (1 - 1e-9) + np.arange(parts)).ravel())
+        times = np.bincount(np.minimum(drawn, len(table) - 1), minlength=len(table)).astype(np.float32)
+        pull = _sigmoid(offsets[own] - np.einsum("ij,ij->i", sought, table[own]))
+        for begin, end in zip(begins, begins[1:], strict=False):
+            first = int(own[begin]) // members * members
+            part, asked = slice(first, first + members), sought[begin:end]
+            noise = np.flatnonzero(times[part])
+            blame = np.zeros((end - begin, members), np.float32)
+            blame[:, noise] = _sigmoid(asked @ table[part][noise].T - offsets[part][noise]) * -times[part][noise]
+            blame[np.arange(end - begin), own[begin:end] - first] += pull[begin:end]
+            step[begin:end] += blame @ table[part, :-1]
+            total[part] = blame.T @ asked
+        self.uses[2 + kind] += np.bincount(own, minlength=len(table)) + times
+        self._adjust(2 + kind, slice(None), total)
+
+    def _adjust(self, which: int, part, total: np.ndarray) -> None:
+        self._squares[which][part] += total**2
+        self.parameters[which][part] += self._rate * total / np.sqrt(self._squares[which][part])
+
+    def _adjust_contexts(self, places: np.ndarray, steps: np.ndarray) -> None:
+        order = np.argsort(places.astype(np.uint16) if len(self.parameters.context) <= 1 << 16 else places, kind="stable")
+        places = places[order]
+        begins = np.flatnonzero(np.concatenate([[True], places[1:] != places[:-1]]))
+        self.uses[0][places[begins]] += np.diff(np.append(begins, len(places)))
+        self._adjust(0, places[begins], np.add.reduceat(steps[order], begins, axis=0))
+
+
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(np.clip(-x, -30, 30)))
+
+
+def _normalised(sought: np.ndarray, table: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Log-probability of the chosen row of ``table`` for each row of ``sought``."""
+    scores = sought @ table.T
+    np.clip(scores, -MOST, MOST, out=scores)
+    own = scores[np.arange(len(chosen)), chosen]
+    return own - np.log(np.exp(scores, out=scores).sum(1))
+
+
+def log_probabilities(model: Parameters, *texts: np.ndarray) -> np.ndarray:
+    """Natural log of each word's probability after the words before it, the texts one after another."""
+    context, position, rows, groups = model
+    last, before = (np.concatenate(x) for x in zip(*(contexts(t, len(rows)) for t in texts), strict=True))
+    word, members = np.concatenate(texts), len(rows) // len(groups)
+    sought = np.ones((len(word), SIZE + 1), np.float32)
+    sought[:, :-1] = context[last] * position[0] + context[before] * position[1]
+    group, found = word // members, np.empty(len(word), np.float64)
+    for at in range(0, len(word), BATCH):
+        found[at : at + BATCH] = _normalised(sought[at : at + BATCH], groups, group[at : at + BATCH])
+    order = np.argsort(group.astype(np.uint16), kind="stable")
+    ends = np.cumsum(np.bincount(group, minlength=len(groups)))
+    for g in np.unique(group).tolist():
+        for at in range(ends[g - 1] if g else 0, ends[g], BATCH):
+            own = order[at : min(at + BATCH, ends[g])]
+            found[own] += _normalised(sought[own], rows[g * members : (g + 1) * members], word[own] % members)
+    return found

@@ -1,13 +1,13 @@
 """Log-probabilities of documents under a language model of the corpus itself.
 
-Words are counted over all training documents. Those that come often enough to learn from
-are the vocabulary of a log-bilinear model (:mod:`sheaf.llm.lblm`), which grows with the
-corpus. One more word stands for all others; such a word's own share of that class comes
-from its count. Every partition trains a copy of the model on its documents. The copies are
-averaged row by row, each weighted by how often the partition used the row, so a word that
-few partitions have keeps what these learned.
-
-The vocabulary goes to every executor; the counts of rarer words, of which there is no
+Words are counted over all training documents. A log-bilinear model (:mod:`sheaf.llm.lblm`)
+predicts rows of its vocabulary. The most frequent words have a row each; all others share
+the remaining rows by their hash, and a word's part of its row comes from its count. So the model
+grows with the corpus up to a fixed number of rows, and every word is predicted from what
+stands before it. Every partition trains a copy of the model on its documents. The copies are
+averaged row by row, each weighted by how often the partition used the row.
+
+Frequent words' counts go to every executor; those of rarer words, of which there is no
 bound, meet the documents' rare words in a join.
 """
 
@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +29,12 @@ from sheaf.llm import lblm
 from sheaf.llm.common import fold
 from sheaf.session import checkpoint_root
 
-#: The model tells apart all words that come at least sqrt(tokens) / RARE times. Their
-#: share of the text grows with the corpus; their number grows more slowly than it.
-RARE = 100
+#: Words with a row of their own, and rows that all other words share, at most.
+OWN_ROWS = 24_000
+SHARED_ROWS = 8_000
+#: Every executor holds the counts of words that make up at least one in so many tokens,
+#: of which there can't be more than this.
+FREQUENT = 1_000_000
 #: Of this many parts of the ids, the first is never learned from.
 FOLDS = 10
 #: What is added to every count.
@@ -41,6 +45,8 @@ END = b"\n"
 COUNTED = 1_000_000
 #: Rows of trained parameters that are averaged together.
 BLOCK = 256
+#: Tokens that a task looks up before it learns from them, or scores them.
+HELD = 1 << 18
 HASH_SEED = 42
 
 
@@ -66,63 +72,76 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _train(texts: DataFrame, places, frequencies: np.ndarray) -> lblm.Parameters:
+class Vocabulary(NamedTuple):
+    """Where words stand in the model."""
+
+    places: dict[bytes, int]  # frequent words, by frequency
+    rows: np.ndarray  # the row of each frequent word
+    shared: np.ndarray  # the rows that other words share, by hash
+
+    def look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Place and row of each word and an end, and the hashes of the words without a place."""
+        words.append(END)
+        rare = len(self.places)
+        place = np.fromiter(map(self.places.get, words, repeat(rare)), np.int32, len(words))
+        unknown = np.flatnonzero(place == rare)
+        hashes = np.fromiter((xxh64_intdigest(words[i], HASH_SEED) for i in unknown.tolist()), np.uint64, len(unknown)).view(np.int64)
+        row = self.rows[np.minimum(place, rare - 1)] if rare else np.zeros(len(words), np.int32)
+        row[unknown] = self.shared[hashes % len(self.shared)]
+        return place, row, hashes
+
+
+def _train(texts: DataFrame, vocabulary, begin: lblm.Parameters) -> lblm.Parameters:
     """The average of the models that all partitions of ``texts`` train from one beginning."""
-    begin, n = lblm.start(frequencies), len(frequencies)
-    width = begin.context.shape[1] + 1
     sent = texts.sparkSession.sparkContext.broadcast(begin)
+    n = len(begin.rows)
 
-    def packed(trainer: lblm.Trainer) -> pa.RecordBatch:
-        uses, rows = np.concatenate(trainer.uses[:3]), lblm.to_rows(trainer.parameters)
-        used = np.flatnonzero(uses)
-        parts = np.split(used, np.flatnonzero(np.diff(used // BLOCK)) + 1)
-        return pa.RecordBatch.from_pydict({
-            "block": [int(p[0]) // BLOCK for p in parts], "place": [p.astype("<i4").tobytes() for p in parts],
-            "uses": [uses[p].astype("<f4").tobytes() for p in parts], "parameters": [rows[p].astype("<f4").tobytes() for p in parts],
-        })
+    def packed(trainer: lblm.Trainer) -> Iterator[pa.RecordBatch]:
+        for table, (values, uses) in enumerate(zip(trainer.parameters, trainer.uses, strict=True)):
+            blocks = range(0, len(values), BLOCK)
+            yield pa.RecordBatch.from_pydict({
+                "part": [table] * len(blocks), "first": list(blocks), "uses": [uses[b : b + BLOCK].tobytes() for b in blocks],
+                "parameters": [values[b : b + BLOCK].tobytes() for b in blocks],
+            })
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer = lblm.Trainer(sent.value)
+        trainer = lblm.Trainer(sent.value, seed=TaskContext.get().partitionId())
         words, held = [], 0
 
         def learn() -> None:
-            last, before, word = (np.concatenate(x) for x in zip(*words, strict=True))
-            for at in range(0, len(word), lblm.BATCH):
-                trainer.learn(*(x[at : at + lblm.BATCH] for x in (last, before, word)))
+            trainer.learn(*(np.concatenate(x) for x in zip(*words, strict=True)))
 
         for batch in batches:
             for text in batch.column(0):
-                found = _placed((text.as_py() or b"").lower().split(), places.value, n - 1)
-                words.append((*lblm.contexts(found, n), found))
-                held += len(found)
-                if held >= 64 * lblm.BATCH:
+                row = vocabulary.value.look_up((text.as_py() or b"").lower().split())[1]
+                words.append((*lblm.contexts(row, n), row))
+                held += len(row)
+                if held >= HELD:
                     learn()
                     words, held = [], 0
         if words:
             learn()
-        if any(u.any() for u in trainer.uses):
-            yield packed(trainer)
-
-    def merge(table: pa.Table) -> pa.Table:
-        first, total, weight = table["block"][0].as_py() * BLOCK, np.zeros((BLOCK, width)), np.zeros((BLOCK, 1))
-        for place, uses, rows in zip(table["place"], table["uses"], table["parameters"], strict=True):
-            at, w = np.frombuffer(place.as_py(), "<i4") - first, np.frombuffer(uses.as_py(), "<f4")[:, None]
-            total[at] += w * np.frombuffer(rows.as_py(), "<f4").reshape(len(at), -1)
-            weight[at] += w
-        used = np.flatnonzero(weight)
-        return pa.table({"place": [(first + used).astype("<i4").tobytes()], "parameters": [(total[used] / weight[used]).astype("<f4").tobytes()]})
+        if trainer.uses[0].any():
+            yield from packed(trainer)
 
-    copies = texts.mapInArrow(train, "block bigint, place binary, uses binary, parameters binary")
-    means, rows = copies.groupBy("block").applyInArrow(merge, "place binary, parameters binary").toArrow(), lblm.to_rows(begin)
-    for place, mean in zip(means["place"], means["parameters"], strict=True):
-        rows[np.frombuffer(place.as_py(), "<i4")] = np.frombuffer(mean.as_py(), "<f4").reshape(-1, rows.shape[1])
-    return lblm.from_rows(rows, begin.tree)
-
-
-def _placed(words: list[bytes], places: dict[bytes, int], other: int) -> np.ndarray:
-    """The words and the end as places in the order of frequency, at most ``other``."""
-    words.append(END)
-    return np.minimum(np.fromiter(map(places.get, words, repeat(other)), np.int32, len(words)), other)
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = weight = 0.0
+        for batch in batches:
+            for part, first, uses, values in zip(*batch.columns, strict=True):
+                used = np.frombuffer(uses.as_buffer(), np.float32)[:, None]
+                total = total + used * np.frombuffer(values.as_buffer(), np.float32).reshape(len(used), -1)
+                weight = weight + used
+        mean = (total / np.maximum(weight, 1)).astype(np.float32)
+        yield pa.RecordBatch.from_pydict({"part": [part.as_py()], "first": [first.as_py()], "uses": [weight.astype(np.float32).tobytes()], "parameters": [mean.tobytes()]})
+
+    schema = "part bigint, first bigint, uses binary, parameters binary"
+    means = texts.mapInArrow(train, schema).groupBy("part", "first").applyInArrow(merge, schema).toArrow()
+    found = lblm.Parameters(*(p.copy() for p in begin))
+    for part, first, uses, values in zip(*means.columns, strict=True):
+        used = np.frombuffer(uses.as_py(), np.float32) > 0
+        table = found[part.as_py()][first.as_py() :][:BLOCK]
+        table[used] = np.frombuffer(values.as_py(), np.float32).reshape(len(used), -1)[used]
+    return found
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -140,30 +159,44 @@ def score_documents(docs: DataFrame) -> DataFrame:
     texts = docs.where(~held_out).select(F.col("text").cast("binary").alias("text"))
     counts = count_words(texts).checkpoint()
     tokens, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.where(F.col("n") * RARE >= F.sqrt(F.lit(tokens))).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-    frequent, own = top["n"].to_numpy().astype(np.float64), top.num_rows
-    places = spark.sparkContext.broadcast({w: i for i, w in enumerate(top["word"].to_pylist())})
-
-    others = tokens - frequent.sum()
-    model = spark.sparkContext.broadcast(lblm.tables(_train(texts, places, np.append(frequent, others))))
-    # Log10 of what a word's count gives it; rare words get theirs from the join below.
+    top = counts.where(F.col("n") * FREQUENT >= tokens).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    frequent, known = top["n"].to_numpy().astype(np.float64), top["word"].to_pylist()
+
+    own, shared = min(OWN_ROWS, len(known)), max(1, min(SHARED_ROWS, kinds - OWN_ROWS))
+    groups, row_of = lblm.dealt(own + shared)
+    # Words that share a row: what each row has in all, with room for one unseen word.
+    alone = spark.createDataFrame([(w,) for w in known[:own]], "word binary")
+    sharing = counts.join(alone, "word", "left_anti").groupBy(F.pmod(F.xxhash64("word"), F.lit(shared)).alias("row"))
+    in_row = np.zeros((2, shared))
+    for row, n, words in sharing.agg(F.sum("n"), F.count("*")).toLocalIterator():
+        in_row[:, row] = n, words
+    hashes = np.fromiter((xxh64_intdigest(w, HASH_SEED) for w in known[own:]), np.uint64, len(known) - own).view(np.int64) % shared
+    rows = np.concatenate([row_of[:own], row_of[own + hashes]]).astype(np.int32)
+    vocabulary = spark.sparkContext.broadcast(Vocabulary({w: i for i, w in enumerate(known)}, rows, row_of[own : own + shared].astype(np.int32)))
+
+    frequencies = np.zeros(len(row_of))
+    frequencies[row_of[:own]], frequencies[row_of[own : own + shared]] = frequent[:own], in_row[0]
+    model = spark.sparkContext.broadcast(_train(texts, vocabulary, lblm.start(frequencies, groups)))
+    # Log10 of what a word's count gives it, and of what its row has in all; rare words get
+    # their counts from the join below.
     logs = np.append(np.log10(frequent + EXTRA), 0.0)
-    all_others = np.log10(others + EXTRA * (kinds - own + 1))
+    row_logs = np.zeros(len(row_of))
+    row_logs[row_of[own : own + shared]] = np.log10(in_row[0] + EXTRA * (in_row[1] + 1))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             rows, hashes, texts, modelled, held = [], [], [], [], 0
             for text in batch.column(2):
-                words = (text.as_py() or b"").lower().split()
-                place = _placed(words, places.value, own)
-                unknown = np.flatnonzero(place == own).tolist()
-                rows.append((row, len(words), float(logs[place].sum()), -len(unknown) * all_others))
-                hashes.append(np.array([xxh64_intdigest(words[i], HASH_SEED) for i in unknown], np.uint64).view(np.int64))
-                texts.append(place)
-                held += len(place)
+                place, found, unknown = vocabulary.value.look_up((text.as_py() or b"").lower().split())
+                # A word with a row of its own has all of it.
+                within = logs[place[place >= own]].sum() - row_logs[found].sum()
+                rows.append((row, len(place), float(logs[place].sum()), float(within)))
+                hashes.append(unknown)
+                texts.append(found)
+                held += len(found)
                 row += 1
-                if held >= 64 * lblm.BATCH or row - rows[0][0] == len(batch):
+                if held >= HELD or row - rows[0][0] == len(batch):
                     begins = np.cumsum([0, *map(len, texts[:-1])])
                     modelled += (np.add.reduceat(lblm.log_probabilities(model.value, *texts), begins) / np.log(10)).tolist()
                     texts, held = [], 0

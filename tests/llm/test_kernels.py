@@ -118,20 +118,24 @@ def test_language_code_lengths_equal_a_plain_walk():
 
 
 def test_model_probabilities_sum_to_one():
-    model = lblm.tables(lblm.start(np.array([50.0, 20, 5, 1]), size=6))
+    groups, rows = lblm.dealt(50)
+    assert sorted(rows) == list(range(len(rows))) and groups == 5
+    model = lblm.start(np.arange(len(rows), dtype=float), groups)
     for before in ([], [2], [3, 1]):
-        chances = [np.exp(lblm.log_probabilities(model, np.array([*before, w]))[-1]) for w in range(4)]
+        chances = [np.exp(lblm.log_probabilities(model, np.array([*before, w]))[-1]) for w in range(len(rows))]
         assert sum(chances) == pytest.approx(1, rel=1e-5)
 
 
 def test_model_learns_what_follows():
-    words = np.tile(np.arange(6), 4000)
-    frequencies = np.full(6, 4000.0)
-    trainer = lblm.Trainer(lblm.start(frequencies))
-    last, before = lblm.contexts(words, 6)
-    for at in range(0, len(words), 256):
-        trainer.learn(last[at : at + 256], before[at : at + 256], words[at : at + 256])
-    assert lblm.log_probabilities(lblm.tables(trainer.parameters), words[:600]).mean() > np.log(1 / 6) + 1
+    # Every word of 60 is followed by the next one; the last is rare.
+    words = np.concatenate([np.tile(np.arange(59), 8000), np.tile(np.arange(60), 200)])
+    groups, _ = lblm.dealt(60)
+    trainer = lblm.Trainer(lblm.start(np.bincount(words).astype(float), groups))
+    last, before = lblm.contexts(words, 60)
+    trainer.learn(last, before, words)
+    assert lblm.log_probabilities(trainer.parameters, words[:600]).mean() > np.log(1 / 60) + 1.5
+    rare_after = lambda w: lblm.log_probabilities(trainer.parameters, np.array([w - 1, w, 59]))[-1]
+    assert rare_after(58) > rare_after(20) + 1
 
 
 def test_matching_statistics_equal_a_search():
