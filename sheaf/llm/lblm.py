@@ -19,7 +19,7 @@ import numpy as np
 
 SIZE = 16
 #: Tokens that are scored together.
-BATCH = 4096
+BATCH = 2048
 #: Tokens that are learned from together, at first and at most.
 LEAST_LEARNED, MOST_LEARNED = 1024, 16384
 #: Noise rows for each group, and noise groups, for each batch.
@@ -94,7 +94,7 @@ class Trainer:
     def _learn(self, last: np.ndarray, before: np.ndarray, word: np.ndarray) -> None:
         context, position, rows, groups = self.parameters
         members = len(rows) // len(groups)
-        order = np.argsort((word // members).astype(np.uint16), kind="stable")
+        order = np.argsort(word.astype(np.uint16) if len(rows) <= 1 << 16 else word, kind="stable")
         last, before, word = last[order], before[order], word[order]
         group = word // members
         one, two = context[last], context[before]
@@ -111,22 +111,26 @@ class Trainer:
     def _tell(self, table: np.ndarray, kind: int, sought: np.ndarray, own: np.ndarray, begins: list[int], step: np.ndarray) -> None:
         """Learns to tell what follows from noise of the same part of a table; adds to ``step`` how ``sought`` should move for that.
 
-        Between two of ``begins``, all of ``own`` lie in one part.
+        ``own`` is in order, and all of it between two of ``begins`` lies in one part.
         """
         parts, ladder, offsets = self._noise[kind]
         members, total = len(table) // parts, np.zeros_like(table)
         drawn = np.searchsorted(ladder, (self._random.random((NOISE, parts)) * (1 - 1e-9) + np.arange(parts)).ravel())
         times = np.bincount(np.minimum(drawn, len(table) - 1), minlength=len(table)).astype(np.float32)
-        pull = _sigmoid(offsets[own] - np.einsum("ij,ij->i", sought, table[own]))
+        true = table[own]
+        pull = _sigmoid(offsets[own] - np.einsum("ij,ij->i", sought, true))[:, None]
+        step += pull * true[:, :-1]
+        first = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
+        total[own[first]] = np.add.reduceat(pull * sought, first, axis=0)
+        noise = np.flatnonzero(times)
+        false, offset, weight = table[noise], offsets[noise], -times[noise]
+        ends = np.searchsorted(noise, np.arange(parts + 1) * members).tolist()
         for begin, end in zip(begins, begins[1:], strict=False):
-            first = int(own[begin]) // members * members
-            part, asked = slice(first, first + members), sought[begin:end]
-            noise = np.flatnonzero(times[part])
-            blame = np.zeros((end - begin, members), np.float32)
-            blame[:, noise] = _sigmoid(asked @ table[part][noise].T - offsets[part][noise]) * -times[part][noise]
-            blame[np.arange(end - begin), own[begin:end] - first] += pull[begin:end]
-            step[begin:end] += blame @ table[part, :-1]
-            total[part] = blame.T @ asked
+            part = int(own[begin]) // members
+            part, asked = slice(ends[part], ends[part + 1]), sought[begin:end]
+            blame = _sigmoid(asked @ false[part].T - offset[part]) * weight[part]
+            step[begin:end] += blame @ false[part, :-1]
+            total[noise[part]] += blame.T @ asked
         self.uses[2 + kind] += np.bincount(own, minlength=len(table)) + times
         self._adjust(2 + kind, slice(None), total)
 
