@@ -11,7 +11,7 @@ import argparse
 import json
 import os
 
-from sheaf.plans import exams, forum, loans, prices, prose, shop
+from sheaf.plans import activity, exams, forum, loans, prices, prose, shop, subjects
 from sheaf.session import build_session
 
 
@@ -56,6 +56,11 @@ JOBS = {
     "loan-risk": (loans.run_loan_risk, ["ratings", "loans", "payments", "summaries"]),
     "region-prices": (prices.run_region_prices, ["input", "output", "quarantine"]),
     "customer-totals": (shop.run_customer_totals, ["customers", "orders", "output"]),
+    "dump-reports": (forum.run_dump_reports, ["input", "output_root", "quarantine"]),
+    "monthly-vocabulary": (activity.run_monthly_vocabulary, ["input", "months", "output"]),
+    "thread-pages": (activity.run_thread_pages, ["posts", "votes", "output"]),
+    "concordance": (prose.run_concordance, ["input", "output"]),
+    "adjusted-league": (subjects.run_adjusted_league, ["input", "league", "ease"]),
 }
 
 # optional settings per job: flag -> (keyword, type)
@@ -70,6 +75,7 @@ OPTIONS = {
     "loan-risk": {"--cutoff": ("cutoff", str)},
     "region-prices": {"--sep": ("sep", str)},
     "customer-totals": {"--sep": ("sep", str)},
+    "thread-pages": {"--page-size": ("page_size", int)},
     "word-count": {"--min-len": ("min_len", int)},
 }
 FORMATS = {"word-count", "vowel-count", "subject-average", "school-subject-average", "top-school", "top-school-passing", "passing-average-audited",

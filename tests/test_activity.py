@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sheaf.operators import activity, instalments, ranking, subjects
 from sheaf.plans import activity as plans
-from sheaf.plans import prose
+from sheaf.plans import forum, prose
 from sheaf.sources.tables import table
 from sheaf.streaming import jobs
 from sheaf.streaming import table as vtable
@@ -111,3 +111,12 @@ def test_lookups_read_what_the_jobs_wrote(spark, sf0001, scratch):
     lines = table(spark, sf0001, "text_lines").select("source", F.explode(F.split(F.lower("line"), " ")).alias("w")).where("w = 'the'")
     assert one.agg(F.sum("count")).first()[0] >= lines.count() > 0
     assert "PushedFilters: [IsNotNull(word), EqualTo(word,the)]" in one._jdf.queryExecution().toString()
+
+
+def test_dump_job_writes_every_report(spark, sf0001, scratch):
+    forum.run_dump_reports(spark, f"{sf0001}/forum_export_lines.parquet", f"{scratch}/out", f"{scratch}/bad", fmt="parquet")
+    reports = forum.forum_reports_from_dump(spark, sf0001)
+    sizes = {r["report"]: r["count"] for r in reports.groupBy("report").count().collect()}
+    for name in ("months", "unanswered"):
+        assert spark.read.text(f"{scratch}/out/{name}").count() == sizes[name] > 0
+    assert spark.read.parquet(f"{scratch}/bad").count() == reports.where("report = 'rejects'").agg(F.sum("value")).first()[0]
