@@ -98,7 +98,8 @@ class _Member:
                 raise ValueError("a header has no end")
         lines = self._plain[:end].decode().split("\r\n")
         self._plain = self._plain[end + 4 :]
-        return {k.strip(): v.strip() for k, _, v in (x.partition(":") for x in lines[1:])} | {"": lines[0]}
+        fields = ((k.strip(), v.strip()) for k, _, v in (x.partition(":") for x in lines[1:]))
+        return {FIELDS.get(k.lower(), k): v for k, v in fields} | {"": lines[0]}
 
     def chunks(self, size: int) -> Iterator[bytes]:
         """The next ``size`` bytes, in parts."""
@@ -121,8 +122,17 @@ class _Member:
         return self._inflate.unused_data
 
 
+#: Header fields that are read, by their names in lower case: writers differ in that.
+FIELDS = {name.lower(): name for name in (
+    "WARC-Type", "WARC-Record-ID", "WARC-Target-URI", "WARC-Refers-To", "WARC-Block-Digest", "WARC-Payload-Digest", "Content-Length",
+)}
+
+
 def read_records(stream, keep_payload: bool = False) -> Iterator[Record]:
-    """The records of an archive in order; raises ValueError where one is damaged."""
+    """The responses and revisits of an archive in order; raises ValueError where a record is damaged.
+
+    Records of other types, such as requests, are read past. Digests are verified where the header has them.
+    """
     data = stream.read(CHUNK)
     while data:
         member = _Member(stream, data)
@@ -145,17 +155,19 @@ def read_records(stream, keep_payload: bool = False) -> Iterator[Record]:
             size += len(part)
             if keep_payload:
                 kept.append(part)
-        named = header["WARC-Payload-Digest"].removeprefix("sha1:")
-        digests = [(block, header["WARC-Block-Digest"].removeprefix("sha1:"))]
-        if header["WARC-Type"] == "response":
-            digests.append((payload, named))
-        else:
-            size = int((http or {})["content-length"])
-        for found, expected in digests:
-            if base64.b32encode(found.digest()).decode() != expected:
+        kind = header["WARC-Type"]
+        digests = {"WARC-Block-Digest": block} | ({"WARC-Payload-Digest": payload} if kind == "response" else {})
+        if kind == "revisit":
+            size = int((http or {}).get("content-length", 0))
+        own = base64.b32encode(payload.digest()).decode() if kind == "response" else ""
+        named = header.get("WARC-Payload-Digest", f"sha1:{own}").removeprefix("sha1:")
+        for field, found in digests.items():
+            expected = header.get(field, "")
+            if expected.startswith("sha1:") and base64.b32encode(found.digest()).decode() != expected[5:]:
                 raise ValueError(f"{header['WARC-Record-ID']} doesn't have the digest in its header")
         whole = b"".join(kept) if keep_payload and header["WARC-Type"] == "response" else None
-        yield Record(header, size, named, whole)
+        if kind in ("response", "revisit"):
+            yield Record(header, size, named, whole)
         data = member.finish() or stream.read(CHUNK)
 
 
@@ -201,11 +213,12 @@ def read_archives(archives: DataFrame, keep_payload: bool = False) -> DataFrame:
     """The records of the files named in column ``archive``, each file read in sequence.
 
     Returns ``page_id``, ``url``, ``record_type``, ``payload_bytes``, ``payload_digest``,
-    ``refers_to`` and ``payload`` (null for revisits, and unless ``keep_payload``).
+    ``refers_to`` and ``payload`` (null for revisits, and unless ``keep_payload``). Records whose
+    id doesn't name a page, as other crawlers write them, have a null ``page_id``.
     """
     def page(uri: str | None) -> int | None:
         number = (uri or "").removeprefix("<urn:page:").removesuffix(">")
-        return int(number) if number else None
+        return int(number) if number.isdecimal() or number[1:].isdecimal() and number[0] == "-" else None
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -214,7 +227,7 @@ def read_archives(archives: DataFrame, keep_payload: bool = False) -> DataFrame:
                     rows, held = [], 0
                     for r in read_records(stream, keep_payload):
                         h = r.header
-                        rows.append((page(h["WARC-Record-ID"]), h["WARC-Target-URI"], h["WARC-Type"], r.payload_bytes,
+                        rows.append((page(h["WARC-Record-ID"]), h.get("WARC-Target-URI"), h["WARC-Type"], r.payload_bytes,
                                      r.payload_digest, page(h.get("WARC-Refers-To")), r.payload))
                         held += len(r.payload or b"")
                         if len(rows) >= 4096 or held > 64 * CHUNK:

@@ -1,5 +1,6 @@
 """The numpy parts against plain versions and exact round trips."""
 
+import gzip
 import io
 import os
 import random
@@ -201,3 +202,15 @@ def test_repeated_words_equal_a_plain_count():
         windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
         inside = {i + j for i, w in enumerate(windows) if windows.count(w) > 1 for j in range(3)}
         assert rules.measures(" ".join(words).encode())[5] == len(inside)
+
+
+def test_archive_of_another_crawler_is_read_in_full():
+    # Made-up records of the kinds that crawlers write, with names in another case and no digests.
+    def record(kind, block, uri="<urn:uuid:1>"):
+        head = f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-RECORD-ID: {uri}\r\ncontent-length: {len(block)}\r\n\r\n"
+        return gzip.compress(head.encode() + block + b"\r\n\r\n")
+
+    page = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n<p>x</p>"
+    archive = record("warcinfo", b"software: made up\r\n") + record("request", b"GET / HTTP/1.1\r\n\r\n") + record("response", page) + record("metadata", b"")
+    found = list(warc.read_records(io.BytesIO(archive), keep_payload=True))
+    assert [(r.payload, r.payload_bytes, r.payload_digest) for r in found] == [(b"<p>x</p>", 8, warc.payload_digest(b"<p>x</p>"))]
