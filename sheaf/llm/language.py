@@ -9,6 +9,8 @@ with the shortest one wins.
 
 A context with its follower is one number of up to four bytes. The costs of all that
 occur are tables sorted by that number, so whole batches of text are priced by lookups.
+Followers too rare for a table of bounded size add their counts to their context's escape,
+so a text that has them is priced by the shorter contexts instead.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +29,7 @@ from sheaf.session import checkpoint_root
 
 #: Bytes of context.
 ORDER = 3
-#: The trees are built from the runs of ORDER + 1 bytes that make up at least one in so
-#: many of some language, of which there can't be more than this for each language.
+#: Followers that the trees hold for contexts of one length, over all languages, at most.
 NODES = 5_000_000
 FOLDS = 5
 #: Text bytes priced or counted at a time.
@@ -37,13 +39,31 @@ UNKNOWN = "und"
 _START = b" " * ORDER
 
 
+class Costs(NamedTuple):
+    """Bits by number and language, only for those that occur together."""
+
+    numbers: np.ndarray  # sorted, each once
+    begins: np.ndarray  # where each number's entries begin, and where the last one's end
+    language: np.ndarray
+    bits: np.ndarray
+
+    def put(self, wanted: np.ndarray, table: np.ndarray) -> None:
+        """Writes what is known about the ``wanted`` numbers into their rows of ``table`` (wanted x languages)."""
+        if not len(self.numbers):
+            return
+        place = np.minimum(np.searchsorted(self.numbers, wanted), len(self.numbers) - 1)
+        row = np.flatnonzero(self.numbers[place] == wanted)
+        begin = self.begins[place[row]]
+        count = self.begins[place[row] + 1] - begin
+        entry = np.arange(count.sum()) + np.repeat(begin - np.cumsum(count) + count, count)
+        table[np.repeat(row, count), self.language[entry]] = self.bits[entry]
+
+
 class Level(NamedTuple):
-    """Contexts of one length: what each follower, and what an escape, costs per language."""
+    """Contexts of one length: what each follower, and what an escape, costs."""
 
-    runs: np.ndarray  # sorted: context and follower as one number
-    bits: np.ndarray  # (runs, languages)
-    contexts: np.ndarray  # sorted
-    escape: np.ndarray  # (contexts, languages)
+    followers: Costs
+    escapes: Costs
 
 
 class Trees(NamedTuple):
@@ -69,55 +89,40 @@ def byte_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return runs[own], lengths
 
 
-def build_trees(languages: list[str], runs: np.ndarray, counts: np.ndarray) -> Trees:
-    """Trees from the counts (runs x languages) of all different runs of ORDER + 1 bytes."""
-    levels, shorter = [], np.full((1, len(languages)), 8.0)  # without any context a byte has 8 bits
-    for order in range(ORDER + 1):
-        followed = runs & np.uint32((1 << 8 * (order + 1)) - 1)
-        own, place = np.unique(followed, return_inverse=True)
-        seen = np.zeros((len(own), len(languages)))
-        np.add.at(seen, place, counts)
-        contexts, group = np.unique(own >> np.uint32(8), return_inverse=True)
-        total, kinds = np.zeros((len(contexts), len(languages))), np.zeros((len(contexts), len(languages)))
-        np.add.at(total, group, seen)
-        np.add.at(kinds, group, seen > 0)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            escape = np.where(total > 0, np.log2((total + kinds) / kinds), 0.0)
-            direct = np.log2((total + kinds)[group] / seen)
-        if levels:
-            below = levels[-1]
-            shorter = below.bits[np.searchsorted(below.runs, own & np.uint32((1 << 8 * order) - 1))]
-        bits = np.where(seen > 0, direct, escape[group] + shorter)
-        levels.append(Level(own, bits.astype(np.float32), contexts, escape.astype(np.float32)))
-    return Trees(languages, levels)
+def _costs(numbers: np.ndarray, language: np.ndarray, bits: np.ndarray) -> Costs:
+    order = np.argsort(numbers, kind="stable")
+    own, begins = np.unique(numbers[order], return_index=True)
+    return Costs(own.astype(np.uint32), np.append(begins, len(order)), language[order], bits[order].astype(np.float32))
 
 
-def run_bits(trees: Trees, runs: np.ndarray, order: int = ORDER) -> np.ndarray:
+def run_bits(trees: Trees, runs: np.ndarray) -> np.ndarray:
     """(runs x languages): bits that the last byte of each run costs after the others."""
-    if order < 0:
-        return np.full((len(runs), len(trees.languages)), 8.0, np.float32)
-    level = trees.levels[order]
-    place = np.minimum(np.searchsorted(level.runs, runs), len(level.runs) - 1)
-    bits = level.bits[place]
-    new = np.flatnonzero(level.runs[place] != runs)
-    if len(new):
-        context = runs[new] >> np.uint32(8)
-        at = np.minimum(np.searchsorted(level.contexts, context), len(level.contexts) - 1)
-        escape = np.where((level.contexts[at] == context)[:, None], level.escape[at], 0)
-        bits[new] = escape + run_bits(trees, runs[new] & np.uint32((1 << 8 * order) - 1), order - 1)
+    bits = np.full((len(runs), len(trees.languages)), 8.0, np.float32)  # without any context a byte has 8 bits
+    for order, level in enumerate(trees.levels):
+        followed = runs & np.uint32((1 << 8 * (order + 1)) - 1)
+        escape = np.zeros_like(bits)
+        level.escapes.put(followed >> np.uint32(8), escape)
+        bits += escape
+        level.followers.put(followed, bits)
     return bits
 
 
 def code_lengths(trees: Trees, texts: list[bytes]) -> np.ndarray:
     """(texts x languages): bits that each text takes."""
     found = np.zeros((len(texts), len(trees.languages)))
+    step = max(1, CHUNK // len(trees.languages))
     for low, high in _portions(texts):
         runs, lengths = byte_runs([t.lower() for t in texts[low:high]])
         owner = np.repeat(np.arange(low, high), lengths)
-        for at in range(0, len(runs), CHUNK):
-            bits, whose = run_bits(trees, runs[at : at + CHUNK]), owner[at : at + CHUNK]
-            begins = np.flatnonzero(np.r_[True, whose[1:] != whose[:-1]])
-            found[whose[begins]] += np.add.reduceat(bits, begins, axis=0, dtype=np.float64)
+        own, place = np.unique(runs, return_inverse=True)
+        for first in range(0, len(own), step):
+            bits = run_bits(trees, own[first : first + step])
+            here = slice(None) if len(own) <= step else (place >= first) & (place < first + step)
+            places, whose = place[here] - first, owner[here]
+            for at in range(0, len(places), step):
+                part = whose[at : at + step]
+                begins = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
+                found[part[begins]] += np.add.reduceat(bits[places[at : at + step]], begins, axis=0, dtype=np.float64)
     return found
 
 
@@ -135,9 +140,11 @@ def _portions(texts: list[bytes]) -> Iterator[tuple[int, int]]:
 def learn_languages(docs: DataFrame, nodes: int = NODES) -> Trees:
     """Trees from all rows of (``doc_id``, ``text``, ``lang``) outside the first of ``FOLDS`` parts.
 
-    Rows without text or language are left out. Counts cover all others; the trees keep
-    the runs of bytes that are at least one in ``nodes`` of any language's own, so a large
-    language doesn't push out those of a small one.
+    Rows without text or language are left out; counts cover all others. Each language has
+    an equal share of the ``nodes`` followers per context length, so a large one doesn't
+    push out those of a small one: it keeps what makes up at least one in that share of its
+    own text. Rarer followers count towards their context's escape, and a context that is
+    itself as rare is left to the shorter ones.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,20 +164,37 @@ def learn_languages(docs: DataFrame, nodes: int = NODES) -> Trees:
     checkpoint_root(docs.sparkSession)
     rows = docs.where((fold("doc_id", FOLDS) != 0) & F.col("lang").isNotNull() & F.col("text").isNotNull())
     counted = rows.select("lang", F.col("text").cast("binary")).mapInArrow(count, "lang string, run bigint, n bigint")
-    by_run = counted.groupBy("run", "lang").agg(F.sum("n").alias("n")).groupBy("run").agg(
-        F.collect_list(F.struct("lang", "n")).alias("by")
-    )
-    by_run = by_run.checkpoint()
-    by_language = by_run.select("run", F.inline("by"))
-    totals = by_language.groupBy("lang").agg(F.sum("n").alias("total"))
-    frequent = by_language.join(F.broadcast(totals), "lang").where(F.col("n") * nodes >= F.col("total")).select("run").distinct()
-    kept = by_run.join(frequent, "run", "left_semi").select("run", F.inline("by")).toArrow()
-    languages = sorted(set(kept["lang"].to_pylist()))
-    runs, place = np.unique(kept["run"].to_numpy().astype(np.uint32), return_inverse=True)
-    counts = np.zeros((len(runs), len(languages)))
-    column = {lang: i for i, lang in enumerate(languages)}
-    counts[place, [column[x] for x in kept["lang"].to_pylist()]] = kept["n"].to_numpy()
-    return build_trees(languages, runs, counts)
+    by_run = counted.groupBy("run", "lang").agg(F.sum("n").alias("n")).checkpoint()
+    totals = by_run.groupBy("lang").agg(F.sum("n").alias("all"))
+    languages = sorted(r["lang"] for r in totals.collect())
+    ending = lambda order: F.col("run").bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1))
+    endings = F.array(*(F.struct(F.lit(order).alias("length"), ending(order).alias("ending")) for order in range(ORDER + 1)))
+    followers = by_run.select("lang", "n", F.inline(endings)).groupBy("lang", "length", "ending").agg(F.sum("n").alias("n"))
+    kept = lambda n: F.col(n) * nodes >= F.col("all") * len(languages)
+    # One row per language: as few as there are languages.
+    contexts = followers.join(F.broadcast(totals), "lang").groupBy("lang", "length", F.shiftright("ending", 8).alias("context"), "all").agg(
+        F.sum("n").alias("total"), F.count("*").alias("kinds"), F.sum(F.when(kept("n"), 0).otherwise(F.col("n"))).alias("rare"),
+        F.collect_list(F.when(kept("n"), F.struct("ending", "n"))).alias("followers"),
+    ).where(kept("total"))
+    return _trees(languages, contexts.drop("all").toArrow())
+
+
+def _trees(languages: list[str], contexts: pa.Table) -> Trees:
+    """Costs from counts: a context's different followers, and the rare ones' counts, are its escape's share."""
+    language = pc.index_in(contexts["lang"], pa.array(languages, pa.string())).to_numpy().astype(np.int32)
+    length, context, total, kinds, rare = (contexts[c].to_numpy() for c in ("length", "context", "total", "kinds", "rare"))
+    owner = pc.list_parent_indices(contexts["followers"].combine_chunks()).to_numpy()
+    followers = pc.list_flatten(contexts["followers"].combine_chunks())
+    ending, n = (followers.field(c).to_numpy(zero_copy_only=False) for c in ("ending", "n"))
+    levels = []
+    for order in range(ORDER + 1):
+        own, under = length == order, length[owner] == order
+        whole = (total + kinds)[owner[under]]
+        levels.append(Level(
+            _costs(ending[under], language[owner[under]], np.log2(whole / n[under])),
+            _costs(context[own], language[own], np.log2((total + kinds)[own] / (kinds + rare)[own])),
+        ))
+    return Trees(languages, levels)
 
 
 def predict_language(text: Column, trees) -> Column:
@@ -197,7 +221,11 @@ def predict_language(text: Column, trees) -> Column:
 
 
 def identify_languages(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``held_out``, ``lang_pred`` and ``score`` for every row of ``docs``."""
+    """``doc_id``, ``held_out``, ``lang_pred`` and ``score`` for every row of ``docs``.
+
+    Repeated rows are learned and returned as often as they come; without rows the result is
+    empty, and without any language to learn from every text is ``und``.
+    """
     trees = docs.sparkSession.sparkContext.broadcast(learn_languages(docs))
     found = docs.select("doc_id", (fold("doc_id", FOLDS) == 0).alias("held_out"), predict_language(F.col("text"), trees).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")

@@ -6,8 +6,8 @@ and stands in some template (the matching statistics). Runs that cannot be conti
 matches. Long ones are chained per template, in the order of both texts, into spans, and a
 span that covers enough of its template names the licence. Where spans of similar licences
 lie over each other, the one with the most words in common counts.
-One-line statements are looked up whole, and a GNU notice counts only for the kind and the
-version that it names.
+Titles, tags and links are in the automaton too: a state also tells which whole texts end
+there. A GNU notice counts only for the kind and the version that it names.
 """
 
 from __future__ import annotations
@@ -28,39 +28,59 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Statements and notices by which works carry a licence, by label.
-TEMPLATES = {
-    "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software",
-    "apache-2": "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license you may obtain a copy of the license at",
-    "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
-    "isc": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
-    "mpl-2": "this source code form is subject to the terms of the mozilla public license v 2 0",
-    "unlicense": "this is free and unencumbered software released into the public domain",
-    "cc0": "to the extent possible under law the author has waived all copyright and related or neighboring rights to this work",
-}
+#: Paragraphs of licences and notices by which works carry them, as (label, words).
+NOTICES = [
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software"),
+    ("mit", "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"),
+    ("apache-2", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license you may obtain a copy of the license at"),
+    ("apache-2", "subject to the terms and conditions of this license each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license to reproduce prepare derivative works of publicly display publicly perform sublicense and distribute the work and such derivative works in source or object form"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("zlib", "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely subject to the following restrictions"),
+    ("cc0", "to the extent possible under law the author has waived all copyright and related or neighboring rights to this work"),
+]
+# A BSD licence is told by the last of its clauses.
+_BSD = "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"
+_BSD_2 = f"{_BSD} redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution"
+_BSD_3 = f"{_BSD_2} neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"
+NOTICES += [("bsd", _BSD), ("bsd-2-clause", _BSD_2), ("bsd-3-clause", _BSD_3)]
 _GNU = "{} free software you can redistribute it and or modify it under the terms of the gnu {}general public license as published by the free software foundation either version {} of the license or at your option any later version"
 _GNU_VERSIONS = {"gpl": ("", "1 2 3"), "lgpl": ("lesser ", "2.1 3"), "agpl": ("affero ", "3")}
 for _name, (_kind, _versions) in _GNU_VERSIONS.items():
     for _version in _versions.split():
-        TEMPLATES[f"{_name}-{_version}"] = _GNU.format("this library is" if _name == "lgpl" else "this program is", _kind, _version.replace(".", " "))
-TEMPLATES["lgpl-2"] = _GNU.format("this library is", "library ", "2")
-
-#: One-line statements by label: all their words stand together.
-STATEMENTS: dict[str, list[str]] = {"cc0": ["cc0 1 0", "creative commons zero", "creative commons cc0"]}
+        NOTICES.append((f"{_name}-{_version}", _GNU.format("this library is" if _name == "lgpl" else "this program is", _kind, _version.replace(".", " "))))
+NOTICES.append(("lgpl-2", _GNU.format("this library is", "library ", "2")))
+
+#: Titles, tags and links, as (label, words); they count only whole.
+STATEMENTS = [
+    ("mit", "the mit license"), ("mit", "mit license copyright"), ("mit", "opensource org licenses mit"),
+    ("apache-2", "apache license 2 0"), ("apache-2", "apache 2 0 license"), ("apache-2", "apache org licenses license 2 0"),
+    ("bsd-2-clause", "bsd 2 clause"), ("bsd-2-clause", "2 clause bsd"), ("bsd-2-clause", "simplified bsd license"),
+    ("bsd-3-clause", "bsd 3 clause"), ("bsd-3-clause", "3 clause bsd"), ("bsd-3-clause", "new bsd license"),
+    ("mpl-2", "mozilla public license 2 0"), ("mpl-2", "mozilla public license version 2 0"), ("mpl-2", "mozilla org mpl 2 0"),
+    ("cc0", "cc0 1 0"), ("cc0", "creative commons zero"), ("cc0", "creative commons cc0"), ("cc0", "creativecommons org publicdomain zero"),
+]
+#: What follows "SPDX-License-Identifier:", by label; GNU and Creative Commons names are added below.
+_TAGS = {"mit": "mit", "apache-2": "apache 2 0", "bsd-2-clause": "bsd 2 clause", "bsd-3-clause": "bsd 3 clause", "isc": "isc",
+         "mpl-2": "mpl 2 0", "unlicense": "unlicense", "zlib": "zlib", "cc0": "cc0 1 0"}
 for _name, (_kind, _versions) in _GNU_VERSIONS.items():
     for _version in _versions.split():
-        _number = _version.replace(".", " ")
-        STATEMENTS[f"{_name}-{_version}"] = [
-            f"gnu {_kind}general public license {_before}{_number}" for _before in ("", "version ", "v ", "as published by the free software foundation version ")
-        ] + [f"gnu {_kind}general public license v{_number}", f"{_name} {_number}", f"{_name} v{_number}", f"{_name}v{_number}", f"{_name} version {_number}"]
+        _label, _number = f"{_name}-{_version}", _version.replace(".", " ")
+        _TAGS[_label] = f"{_name} {_number}"
+        STATEMENTS += [(_label, f"gnu {_kind}general public license {_before}{_number}")
+                       for _before in ("", "version ", "v ", "v", "as published by the free software foundation version ")]
+        STATEMENTS += [(_label, f"{_name}{_between}{_number}") for _between in (" ", " v", "v", " version ")]
 _CC = {"by": "attribution", "by-sa": "attribution {}sharealike", "by-nc": "attribution {}noncommercial", "by-nd": "attribution {}noderivatives",
        "by-nc-sa": "attribution {}noncommercial {}sharealike", "by-nc-nd": "attribution {}noncommercial {}noderivatives"}
 for _name, _long in _CC.items():
+    _short = _name.replace("-", " ")
     _split = _long.replace("noncommercial", "non commercial").replace("sharealike", "share alike").replace("noderivatives", "no derivatives")
-    STATEMENTS[f"cc-{_name}"] = [
-        f"{_words} {_version}" for _version in ("1 0", "2 0", "2 5", "3 0", "4 0")
-        for _words in ("cc " + _name.replace("-", " "), *(f"creative commons {_text.format(*[''] * 2)}" for _text in (_long, _split)))
+    STATEMENTS += [
+        (f"cc-{_name}", f"{_words} {_version}") for _version in ("1 0", "2 0", "2 5", "3 0", "4 0")
+        for _words in (f"cc {_short}", f"creativecommons org licenses {_short}", *(f"creative commons {_text.format(*[''] * 2)}" for _text in (_long, _split)))
     ]
+STATEMENTS += [(_label, f"spdx license identifier {_tag}") for _label, _tag in _TAGS.items()]
 
 #: Words of the shortest match that a chain takes up.
 LEAST_MATCH = 4
@@ -97,6 +117,14 @@ class Automaton:
             for number, at in self.places[state].items():
                 above = self.places[self.link[state]]
                 above[number] = min(above.get(number, at), at)
+        self.whole: list[list[tuple[int, int]]] = [[] for _ in self.next]
+        for number, words in enumerate(sequences):
+            state = 0
+            for word in words:
+                state = self.next[state][word]
+            self.whole[state].append((len(words), number))
+        for state in sorted(range(1, len(self.next)), key=self.length.__getitem__):
+            self.whole[state] += self.whole[self.link[state]]
 
     def _state(self, length: int, link: int, following: dict, places: dict) -> int:
         self.next.append(following)
@@ -122,63 +150,57 @@ class Automaton:
             self.link[new] = old
         return new
 
-    def matches(self, words: list[bytes]) -> list[tuple[int, int, int]]:
-        """(end, length, state) of every run of words that the next word doesn't continue."""
-        found, state, length = [], 0, 0
+    def read(self, words: list[bytes]) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
+        """(end, length, state) of every run of words that the next word doesn't continue, and
+        (end, length, number) of every place where a whole sequence stands."""
+        runs, whole, state, length = [], [], 0, 0
         start = self.next[0]
         for at, word in enumerate(words):
             if not length and word not in start:
                 continue
             if word not in self.next[state]:
-                found.append((at, length, state))
+                runs.append((at, length, state))
                 while state and word not in self.next[state]:
                     state = self.link[state]
                 length = self.length[state]
             following = self.next[state].get(word)
             state, length = (0, 0) if following is None else (following, length + 1)
+            for size, number in self.whole[state]:
+                if size <= length:
+                    whole.append((at + 1, size, number))
         if length:
-            found.append((len(words), length, state))
-        return found
+            runs.append((len(words), length, state))
+        return runs, whole
 
 
 class Scanner:
-    """Finds phrases and templates in a document's words."""
+    """Finds phrases, statements and notices in a document's words with one automaton."""
 
     def __init__(self):
-        self._templates = [(label, text.encode().split()) for label, text in TEMPLATES.items()]
-        self._phrases = [(text.encode().split(), label) for text, label in PHRASES.items()]
-        self._first = len(self._templates)
-        self._statements = defaultdict(list)
-        for label, texts in STATEMENTS.items():
-            for words in (text.encode().split() for text in texts):
-                self._statements[words[0]].append((words, label))
-        self._automaton = Automaton([words for _, words in self._templates] + [words for words, _ in self._phrases])
-        self._endings = defaultdict(list)
-        for words, label in self._phrases:
-            self._endings[words[0]].append((words, label))
+        known = [*NOTICES, *STATEMENTS, *((label, text) for text, label in PHRASES.items())]
+        self._texts = [(label, text.encode().split()) for label, text in known]
+        self._statements, self._phrases = len(NOTICES), len(NOTICES) + len(STATEMENTS)
+        self._automaton = Automaton([words for _, words in self._texts])
 
     def scan(self, words: list[bytes]) -> tuple[list[Span], list[Span]]:
-        """Places of whole phrases, and spans of templates."""
-        phrases, pieces = {}, defaultdict(list)
-        for end, length, state in self._automaton.matches(words):
-            begin = end - length
-            # A phrase is a template too, so a match covers it whole wherever it stands.
-            for at in range(begin, end - 2):
-                for phrase, label in self._endings.get(words[at], ()):
-                    if words[at : at + len(phrase)] == phrase:
-                        phrases[at, label] = Span(label, at, at + len(phrase), 1.0)
+        """Places of whole phrases, and spans of notices and statements."""
+        runs, whole = self._automaton.read(words)
+        pieces = defaultdict(list)
+        for end, length, state in runs:
             if length >= LEAST_MATCH:
                 for number, place in self._automaton.places[state].items():
-                    if number < self._first:
-                        pieces[number].append((begin, end, place - length, place))
+                    if number < self._statements:
+                        pieces[number].append((end - length, end, place - length, place))
         spans = [span for number, found in pieces.items() for span in self._chains(number, found)]
         spans = [(n, s) for n, s in spans if self._agrees(s, words)]
-        for at, word in enumerate(words):
-            stated = [(len(w), label) for w, label in self._statements.get(word, ()) if words[at : at + len(w)] == w]
-            if stated:
-                length, label = max(stated)
-                spans.append((length, Span(label, at, at + length, 1.0)))
-        return sorted(phrases.values(), key=lambda s: s.start), self._closest(spans)
+        phrases = []
+        for end, length, number in whole:
+            span = Span(self._texts[number][0], end - length, end, 1.0)
+            if number >= self._phrases:
+                phrases.append(span)
+            elif number >= self._statements:
+                spans.append((length, span))
+        return sorted(phrases, key=lambda s: s.start), self._closest(spans)
 
     def _agrees(self, span: Span, words: list[bytes]) -> bool:
         """Whether a GNU notice names the kind and version of its label."""
@@ -209,7 +231,7 @@ class Scanner:
     def _chains(self, number: int, pieces: list[tuple[int, int, int, int]]) -> list[tuple[int, Span]]:
         """Joins matches that follow each other in the document and in the template; each span
         comes with its number of matched words."""
-        label, template = self._templates[number]
+        label, template = self._texts[number]
         spans, start, end, upto, covered = [], None, 0, 0, 0
 
         def close() -> None:
@@ -260,6 +282,8 @@ def licence_spans(text: Column) -> Column:
 def scan_licences(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_words``, ``phrases``, ``spans`` and ``score`` for every row of ``docs``.
 
+    Each row counts for itself, repeated ones too; without rows the result is empty.
+
     ``score`` is 1 where a phrase stands, else the largest covered share of a template's
     span, 0 without any.
     """

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from sheaf.llm import boosting, language, lblm, licences, rules, simple8b, tokens, warc
+from sheaf.llm import boosting, lblm, licences, rules, simple8b, tokens, warc
 
 
 def test_packed_numbers_come_back():
@@ -85,39 +85,6 @@ def test_trees_learn_a_rule_and_walk_like_a_loop():
     assert chance[0] == pytest.approx(1 / (1 + np.exp(-total)))
 
 
-def test_language_code_lengths_equal_a_plain_walk():
-    texts = {"a": [b"banana band", b"bandana"], "b": [b"abba", b"cab b"]}
-    runs = {lang: language.byte_runs(t)[0] for lang, t in texts.items()}
-    own = np.unique(np.concatenate(list(runs.values())))
-    counts = np.array([[(runs[lang] == r).sum() for lang in texts] for r in own], float)
-    trees = language.build_trees(list(texts), own, counts)
-    followers = [{} for _ in texts]
-    for found, lang in zip(followers, texts, strict=True):
-        for text in texts[lang]:
-            whole = b"   " + text
-            for at in range(3, len(whole)):
-                for order in range(4):
-                    seen = found.setdefault(whole[at - order : at], {})
-                    seen[whole[at]] = seen.get(whole[at], 0) + 1
-
-    def bits(found, text):
-        whole, total = b"   " + text, 0.0
-        for at in range(3, len(whole)):
-            for order in (3, 2, 1, 0, -1):
-                if order < 0:
-                    total += 8
-                elif seen := found.get(whole[at - order : at]):
-                    n, kinds = sum(seen.values()), len(seen)
-                    if whole[at] in seen:
-                        total += np.log2((n + kinds) / seen[whole[at]])
-                        break
-                    total += np.log2((n + kinds) / kinds)
-        return total
-
-    for text in (b"band", b"", b"zebra cab", b"abba banana"):
-        assert language.code_lengths(trees, [text])[0] == pytest.approx([bits(f, text) for f in followers], rel=1e-5)
-
-
 def test_model_probabilities_sum_to_one():
     groups, rows = lblm.dealt(50)
     assert sorted(rows) == list(range(len(rows))) and groups == 5
@@ -140,7 +107,7 @@ def test_model_learns_what_follows():
 
 
 def test_matching_statistics_equal_a_search():
-    sequences = [b"a b c a b d".split(), b"b c a e".split()]
+    sequences = [b"a b c a b d".split(), b"b c a e".split(), b"c a".split(), b"a b".split(), b"b".split()]
     automaton = licences.Automaton(sequences)
     draw = random.Random(4)
     inside = lambda run: any(run == s[i : i + len(run)] for s in sequences for i in range(len(s)))
@@ -148,7 +115,9 @@ def test_matching_statistics_equal_a_search():
         words = [draw.choice([b"a", b"b", b"c", b"d", b"e", b"x"]) for _ in range(12)]
         longest = [max((n for n in range(1, i + 1) if inside(words[i - n : i])), default=0) for i in range(1, 13)]
         ends = [(i, n) for i, n in enumerate(longest, 1) if n and (i == 12 or longest[i] != n + 1)]
-        found = automaton.matches(words)
+        found, whole = automaton.read(words)
+        places = [(i + len(s), len(s), n) for n, s in enumerate(sequences) for i in range(13 - len(s)) if words[i : i + len(s)] == s]
+        assert sorted(whole) == sorted(places)
         assert [f[:2] for f in found] == ends
         for end, length, state in found:
             for number, place in automaton.places[state].items():
@@ -156,19 +125,20 @@ def test_matching_statistics_equal_a_search():
 
 
 def test_licence_template_with_a_change_is_one_span():
-    text = "x y " + licences.TEMPLATES["mit"].replace("free of charge", "free of any charge") + " z. Released under the MIT License."
+    text = "x y " + dict(reversed(licences.NOTICES))["mit"].replace("free of charge", "free of any charge") + " z. Released under the MIT License."
     phrases, spans = licences.Scanner().scan(licences.split_words(text.encode()))
-    assert [(s.label, s.start) for s in spans] == [("mit", 2)] and spans[0].covered > 0.9
+    assert [(s.label, s.start) for s in spans] == [("mit", 2), ("mit", 55)] and spans[0].covered > 0.9
     assert [p.label for p in phrases] == ["mit"]
 
 
 def test_similar_licences_are_told_apart():
     for label in ("cc-by", "cc-by-sa", "cc-by-nc", "cc-by-nc-sa", "cc-by-nd", "cc-by-nc-nd", "gpl-2", "gpl-3"):
-        text = f"x Licensed under: {licences.TEMPLATES.get(label) or licences.STATEMENTS[label][-1]}. y"
-        _, spans = licences.Scanner().scan(licences.split_words(text.encode()))
-        assert [s.label for s in spans] == [label]
+        for known in (licences.NOTICES, licences.STATEMENTS):
+            for text in (text for own, text in known if own == label):
+                _, spans = licences.Scanner().scan(licences.split_words(f"x Licensed under: {text}. y".encode()))
+                assert [s.label for s in spans] == [label]
     # a change near the end leaves most of both versions in common
-    text = licences.TEMPLATES["gpl-3"].replace("software foundation", "software foundations")
+    text = dict(licences.NOTICES)["gpl-3"].replace("software foundation", "software foundations")
     _, spans = licences.Scanner().scan(licences.split_words(text.encode()))
     assert [s.label for s in spans] == ["gpl-3"]
 
@@ -181,6 +151,13 @@ def test_similar_licences_are_told_apart():
     ("cc-by-sa", "Text: CC BY-SA 4.0"),
     ("cc-by-nc", "Creative Commons Attribution-NonCommercial 3.0 Unported License"),
     ("cc0", "released under CC0 1.0"),
+    ("mit", "# SPDX-License-Identifier: MIT"),
+    ("apache-2", "// SPDX-License-Identifier: Apache-2.0"),
+    ("lgpl-2.1", "SPDX-License-Identifier: LGPL-2.1-or-later"),
+    ("apache-2", "Apache License 2.0"),
+    ("bsd-3-clause", "BSD 3-Clause License"),
+    ("mpl-2", "Mozilla Public License 2.0"),
+    ("cc-by-sa", "see https://creativecommons.org/licenses/by-sa/4.0/"),
 ])
 def test_licences_by_kind_and_version(label, text):
     _, spans = licences.Scanner().scan(licences.split_words(text.encode()))

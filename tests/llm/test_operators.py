@@ -2,7 +2,10 @@
 
 import hashlib
 import itertools
+import math
 import os
+import random
+from zlib import crc32
 
 import pytest
 from xxhash import xxh64_intdigest
@@ -84,9 +87,6 @@ def test_rules_keep_what_no_cutoff_rejects(docs, labels):
 
 
 def test_scores_by_count_equal_brute_force(docs):
-    import math
-    from zlib import crc32
-
     held = lambda r: r[0] is None or crc32(str(r[0]).encode()) % 10 == 0
     words = lambda r: [*(r[1] or "").encode().lower().split(), b"\n"]
     train = [w for r in ROWS if not held(r) for w in words(r)]
@@ -165,6 +165,38 @@ def test_licences_and_languages_take_odd_rows(docs):
     assert {r["lang_pred"] for r in language.identify_languages(docs.where("lang is null")).collect()} == {"und"}
 
 
+def test_language_code_lengths_equal_a_plain_walk(spark):
+    texts = {"a": [b"banana band", b"bandana"], "b": [b"abba", b"cab b"]}
+    # The row with id 1 isn't held out.
+    rows = [(1, text.decode(), lang) for lang, own in texts.items() for text in own]
+    trees = language.learn_languages(spark.createDataFrame(rows, "doc_id int, text string, lang string"))
+    followers = [{} for _ in texts]
+    for found, lang in zip(followers, texts, strict=True):
+        for text in texts[lang]:
+            whole = b"   " + text
+            for at in range(3, len(whole)):
+                for order in range(4):
+                    seen = found.setdefault(whole[at - order : at], {})
+                    seen[whole[at]] = seen.get(whole[at], 0) + 1
+
+    def bits(found, text):
+        whole, total = b"   " + text, 0.0
+        for at in range(3, len(whole)):
+            for order in (3, 2, 1, 0, -1):
+                if order < 0:
+                    total += 8
+                elif seen := found.get(whole[at - order : at]):
+                    n, kinds = sum(seen.values()), len(seen)
+                    if whole[at] in seen:
+                        total += math.log2((n + kinds) / seen[whole[at]])
+                        break
+                    total += math.log2((n + kinds) / kinds)
+        return total
+
+    for text in (b"band", b"", b"zebra cab", b"abba banana"):
+        assert language.code_lengths(trees, [text])[0] == pytest.approx([bits(f, text) for f in followers], rel=1e-5)
+
+
 def test_language_accuracy_on_held_out_documents(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     held = language.identify_languages(docs).where("held_out").join(docs.where("lang is not null"), "doc_id")
@@ -187,5 +219,41 @@ def test_model_scores_words_beyond_the_most_frequent(spark):
 def test_small_language_keeps_its_runs_beside_a_large_one(spark):
     # Made-up texts: one language has a thousand times the text of the other.
     rows = [(i, "abcd" * 5000, "large") for i in range(20)] + [(i, "wxyz" * 5, "small") for i in range(20, 40)]
-    trees = language.learn_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), nodes=100)
-    assert int.from_bytes(b"wxyz") in trees.levels[language.ORDER].runs.tolist()
+    trees = language.learn_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), nodes=200)
+    assert int.from_bytes(b"wxyz") in trees.levels[language.ORDER].followers.numbers.tolist()
+
+
+def test_hundred_languages_keep_small_tables_and_their_labels(spark):
+    # Made-up languages: each has its own thirty words of the same letters.
+    draw = random.Random(8)
+    words = {f"l{i:02}": ["".join(draw.choices("abcdefghij", k=6)) for _ in range(30)] for i in range(100)}
+    rows = [(d, " ".join(draw.choices(words[lang], k=60)), lang) for d, lang in enumerate(sorted(words) * 6)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert language.identify_languages(docs).join(docs, "doc_id").where("held_out and lang <> lang_pred").count() == 0
+    for level in language.learn_languages(docs, nodes=5_000).levels:
+        assert len(level.followers.bits) <= 5_000
+    # Followers too rare to be kept are priced by shorter contexts, which still tell languages apart.
+    small = language.learn_languages(docs, nodes=10_000)
+    bits = language.code_lengths(small, [text.encode() for _, text, _ in rows])
+    assert sum(small.languages[b] == r[2] for b, r in zip(bits.argmin(1), rows, strict=True)) > 0.95 * len(rows)
+
+
+def test_licence_phrases_equal_brute_force(spark):
+    draw = random.Random(5)
+    pieces = ["Under", "the", "MIT", "license", "apache", "License,", "version", "2", "2.0", "cc", "BY", "nc", "é", "under the mit license", "cc-by-nc", "apache license version 2", "\n"]
+    texts = [None, "", *(" ".join(draw.choices(pieces, k=draw.randrange(1, 40))) for _ in range(400))]
+    got = licence_rows(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    for doc_id, text in enumerate(texts):
+        words = "".join(c if c.isalnum() else " " for c in (text or "").lower()).split()
+        places = sorted((i, label) for phrase, label in licences.PHRASES.items() for i in range(len(words)) if words[i : i + len(phrase.split())] == phrase.split())
+        assert got[doc_id] == (len(words), places)
+
+
+def licence_rows(docs):
+    return {r["doc_id"]: (r["n_words"], sorted((p["start"], p["label"]) for p in r["phrases"])) for r in licences.scan_licences(docs).collect()}
+
+
+def test_no_documents_give_no_rows(docs, labels):
+    none = docs.limit(0)
+    assert licences.scan_licences(none).count() == language.identify_languages(none).count() == 0
+    assert quality.score_quality(none, labels).count() == rules.apply_rules(none, labels).count() == 0
