@@ -11,7 +11,7 @@ import argparse
 import json
 import os
 
-from sheaf.plans import activity, exams, forum, loans, prices, prose, shop, subjects
+from sheaf.plans import activity, exams, forum, instalments, loans, prices, prose, shop, subjects
 from sheaf.session import build_session
 
 
@@ -54,6 +54,7 @@ JOBS = {
     "posts-snapshot": (forum.run_posts_snapshot, ["input", "output"]),
     "loan-summaries": (loans.run_loan_summaries, ["ratings", "loans", "payments", "output"]),
     "loan-risk": (loans.run_loan_risk, ["ratings", "loans", "payments", "summaries"]),
+    "cash-forecast": (instalments.run_cash_forecast, ["ratings", "loans", "payments", "output"]),
     "region-prices": (prices.run_region_prices, ["input", "output", "quarantine"]),
     "customer-totals": (shop.run_customer_totals, ["customers", "orders", "output"]),
     "dump-reports": (forum.run_dump_reports, ["input", "output_root", "quarantine"]),
@@ -73,6 +74,7 @@ OPTIONS = {
     "phrases": {"--mode": ("mode", str), "--min-count": ("min_count", int)},
     "loan-summaries": {"--cutoff": ("cutoff", str)},
     "loan-risk": {"--cutoff": ("cutoff", str)},
+    "cash-forecast": {"--cutoff": ("cutoff", str)},
     "region-prices": {"--sep": ("sep", str)},
     "customer-totals": {"--sep": ("sep", str)},
     "thread-pages": {"--page-size": ("page_size", int)},

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sheaf.operators import forecast
 from sheaf.operators import instalments as ops
+from sheaf.operators.loans import CUTOFF
 from sheaf.plans.loans import PAYMENTS_SQL, RATINGS_SQL
 from sheaf.sources.tables import table
 
@@ -56,3 +58,14 @@ SELECT strftime(d, '%Y-%m') AS month, COUNT(*) AS open_loans, SUM(borrowed - rec
        coalesce(SUM(borrowed - received) FILTER (CAST(received AS DOUBLE) < scheduled - 0.001), 0) / SUM(borrowed - received) AS at_risk_share
 FROM t GROUP BY 1
 """
+
+
+def loan_cash_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Money that the running loans are scheduled, and expected, to bring in each coming month."""
+    return forecast.cash_forecast(*(table(spark, tables_dir, t) for t in ("loans", "loan_ratings", "loan_payments")))
+
+
+def run_cash_forecast(spark: SparkSession, ratings_path: str, loans_path: str, payments_path: str, output_path: str, cutoff: str = CUTOFF) -> None:
+    """Write the forecast made on the day of ``cutoff`` from three Parquet tables."""
+    ratings, loans, payments = (spark.read.parquet(p) for p in (ratings_path, loans_path, payments_path))
+    forecast.cash_forecast(loans, ratings, payments, cutoff).write.mode("overwrite").parquet(output_path)
