@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from sheaf.functions.loans import is_late
 from sheaf.operators.loans import distinct_payments, impute_ratings
 
+#: Payments that a task puts in order for their settlement, about: it holds them in several orders at once.
+SETTLED_TOGETHER = 500_000
+
 
 def _cents(amount: str | Column) -> Column:
     return ((F.col(amount) if isinstance(amount, str) else amount) * 100).cast("bigint")
@@ -48,9 +51,10 @@ def instalment_settlement(payments: DataFrame) -> DataFrame:
     An instalment is settled on the first date by which the loan has received all that is due
     up to it. Both running totals of a loan are put on one scale of money; going down from the
     top, the earliest payment date seen so far is the answer. A payment without a date counts
-    on its due date.
+    on its due date. The rows are counted first, so that more payments make more tasks, not larger ones.
     """
-    p = distinct_payments(payments, "due_date", "due_amount", "received_date", "received_amount")
+    tasks = max(payments.sparkSession.sparkContext.defaultParallelism, -(-payments.count() // SETTLED_TOGETHER))
+    p = distinct_payments(payments, "due_date", "due_amount", "received_date", "received_amount", tasks=tasks)
     p = p.withColumn("paid_on", F.coalesce("received_date", "due_date"))
     loan = Window.partitionBy("loan_id")
     p = p.withColumn("owed", F.sum("due_amount").over(loan.orderBy("pay_no")))

@@ -45,12 +45,15 @@ def future_loan_audit(loans: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
     return with_maturity(loans).agg(F.count_if(F.col("maturity") > _date(cutoff)).alias("future_loans"))
 
 
-def distinct_payments(payments: DataFrame, *cols: str) -> DataFrame:
+def distinct_payments(payments: DataFrame, *cols: str, tasks: int | None = None) -> DataFrame:
     """One copy per ``(loan_id, pay_no)`` (a repeated pair is always an exact copy).
 
-    Rows are dealt out by loan, so that totals per loan need no second shuffle.
+    Rows are dealt out by loan, so that totals per loan need no second shuffle; to as many
+    ``tasks`` as given, or as Spark finds fit for the size of the data.
     """
-    return payments.select("loan_id", "pay_no", *cols).repartition("loan_id").dropDuplicates(["loan_id", "pay_no"])
+    p = payments.select("loan_id", "pay_no", *cols)
+    p = p.repartition(tasks, "loan_id") if tasks else p.repartition("loan_id")
+    return p.dropDuplicates(["loan_id", "pay_no"])
 
 
 def payment_totals(payments: DataFrame, legacy_calendar: bool = False) -> DataFrame:

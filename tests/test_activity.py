@@ -53,6 +53,15 @@ def test_oldest_debt_is_paid_first(spark):
     assert got == [(1, day(4), 31), (2, None, None)]
 
 
+def test_more_payments_are_settled_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(instalments, "SETTLED_TOGETHER", 250)
+    payments = spark.range(20_000).selectExpr(
+        "id div 10 as loan_id", "cast(id % 10 as int) as pay_no", "date'2013-01-01' as due_date", "cast(5 as decimal(18,2)) as due_amount",
+        "date'2013-01-02' as received_date", "cast(5 as decimal(18,2)) as received_amount")
+    tasks = instalments.instalment_settlement(payments).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(t["count"] for t in tasks) == 20_000 and max(t["count"] for t in tasks) < 2 * 250
+
+
 def test_places_in_a_group_spread_over_tasks(spark):
     rows = spark.range(20000).select(F.expr("if(id % 10 < 7, 1, id % 10)").alias("k"), (F.col("id") * 7919 % 20011).alias("v"))
     got = ranking.number_rows(rows, ["k"], [F.desc("v")], "place")
