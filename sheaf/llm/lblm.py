@@ -20,12 +20,16 @@ import numpy as np
 SIZE = 16
 #: Tokens that are scored together.
 BATCH = 2048
+#: Tokens that are told from the same noise at once: what is computed for them fits the processor's cache.
+TOLD = 1024
 #: Tokens that are learned from together, at first and at most.
 LEAST_LEARNED, MOST_LEARNED = 1024, 16384
 #: Noise rows for each group, and noise groups, for each batch.
 NOISE = 64
 #: Scores beyond this are cut off, so that their exponentials stay finite.
 MOST = 60.0
+#: Sums of products of exponentials below this have lost terms.
+LEAST = 1e-28
 
 
 class Parameters(NamedTuple):
@@ -94,19 +98,18 @@ class Trainer:
     def _learn(self, last: np.ndarray, before: np.ndarray, word: np.ndarray) -> None:
         context, position, rows, groups = self.parameters
         members = len(rows) // len(groups)
-        order = np.argsort(word.astype(np.uint16) if len(rows) <= 1 << 16 else word, kind="stable")
+        order = _in_order(word, len(rows))
         last, before, word = last[order], before[order], word[order]
-        group = word // members
-        one, two = context[last], context[before]
+        one, two = context.take(last, 0), context.take(before, 0)
         sought = np.ones((len(word), SIZE + 1), np.float32)
         sought[:, :-1] = one * position[0] + two * position[1]
         step = np.zeros((len(word), SIZE), np.float32)
-        self._tell(groups, 1, sought, group, [0, len(word)], step)
-        begins = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1], [True]])).tolist()
-        self._tell(rows, 0, sought, word, begins, step)
-        self._adjust_contexts(np.concatenate([last, before]), np.concatenate([step * position[0], step * position[1]]))
+        group = word // members
+        self._tell(groups, 1, sought, group, [*range(0, len(word), TOLD), len(word)], step)
+        self._tell(rows, 0, sought, word, [*_begins(group).tolist(), len(word)], step)
+        self._adjust_contexts((last, before), step)
         self.uses[1] += len(word)
-        self._adjust(1, slice(None), np.stack([(step * one).sum(0), (step * two).sum(0)]) / len(word))
+        self._adjust(1, np.arange(2), np.stack([np.einsum("ij,ij->j", step, x) for x in (one, two)]) / len(word))
 
     def _tell(self, table: np.ndarray, kind: int, sought: np.ndarray, own: np.ndarray, begins: list[int], step: np.ndarray) -> None:
         """Learns to tell what follows from noise of the same part of a table; adds to ``step`` how ``sought`` should move for that.
@@ -117,61 +120,121 @@ class Trainer:
         members, total = len(table) // parts, np.zeros_like(table)
         drawn = np.searchsorted(ladder, (self._random.random((NOISE, parts)) * (1 - 1e-9) + np.arange(parts)).ravel())
         times = np.bincount(np.minimum(drawn, len(table) - 1), minlength=len(table)).astype(np.float32)
-        true = table[own]
+        true = table.take(own, 0)
         pull = _sigmoid(offsets[own] - np.einsum("ij,ij->i", sought, true))[:, None]
         step += pull * true[:, :-1]
-        first = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
+        first = _begins(own)
         total[own[first]] = np.add.reduceat(pull * sought, first, axis=0)
         noise = np.flatnonzero(times)
-        false, offset, weight = table[noise], offsets[noise], -times[noise]
+        false, weight = table[noise], -times[noise]
+        # Products with this are the scores over the noise's own chance, with the sign turned.
+        against, vectors, moved = -false, np.ascontiguousarray(false[:, :-1]), np.zeros_like(false)
+        against[:, -1] += offsets[noise]
         ends = np.searchsorted(noise, np.arange(parts + 1) * members).tolist()
-        for begin, end in zip(begins, begins[1:], strict=False):
-            part = int(own[begin]) // members
+        for begin, end, part in zip(begins, begins[1:], (own[begins[:-1]] // members).tolist(), strict=False):
             part, asked = slice(ends[part], ends[part + 1]), sought[begin:end]
-            blame = _sigmoid(asked @ false[part].T - offset[part]) * weight[part]
-            step[begin:end] += blame @ false[part, :-1]
-            total[noise[part]] += blame.T @ asked
-        self.uses[2 + kind] += np.bincount(own, minlength=len(table)) + times
-        self._adjust(2 + kind, slice(None), total)
-
-    def _adjust(self, which: int, part, total: np.ndarray) -> None:
-        self._squares[which][part] += total**2
-        self.parameters[which][part] += self._rate * total / np.sqrt(self._squares[which][part])
-
-    def _adjust_contexts(self, places: np.ndarray, steps: np.ndarray) -> None:
-        order = np.argsort(places.astype(np.uint16) if len(self.parameters.context) <= 1 << 16 else places, kind="stable")
-        places = places[order]
-        begins = np.flatnonzero(np.concatenate([[True], places[1:] != places[:-1]]))
-        self.uses[0][places[begins]] += np.diff(np.append(begins, len(places)))
-        self._adjust(0, places[begins], np.add.reduceat(steps[order], begins, axis=0))
+            blame = asked @ against[part].T
+            np.exp(blame.clip(-30, 30, out=blame), out=blame)
+            blame += 1
+            np.divide(weight[part], blame, out=blame)
+            step[begin:end] += blame @ vectors[part]
+            moved[part] += blame.T @ asked
+        total[noise] += moved
+        uses = np.bincount(own, minlength=len(table)) + times
+        self.uses[2 + kind] += uses
+        used = np.flatnonzero(uses)
+        self._adjust(2 + kind, used, total.take(used, 0))
+
+    def _adjust(self, which: int, places: np.ndarray, total: np.ndarray) -> None:
+        squares = self._squares[which].take(places, 0)
+        squares += total * total
+        self._squares[which][places] = squares
+        total *= self._rate
+        total /= np.sqrt(squares, out=squares)
+        self.parameters[which][places] += total
+
+    def _adjust_contexts(self, words: tuple[np.ndarray, np.ndarray], step: np.ndarray) -> None:
+        context, position = self.parameters[:2]
+        total, uses = np.zeros_like(context), np.zeros(len(context), np.float32)
+        for places, weights in zip(words, position, strict=True):
+            order = _in_order(places, len(context))
+            places = places[order]
+            begins = _begins(places)
+            total[places[begins]] += np.add.reduceat(step.take(order, 0), begins, axis=0) * weights
+            uses[places[begins]] += np.diff(np.append(begins, len(places)))
+        self.uses[0] += uses
+        used = np.flatnonzero(uses)
+        self._adjust(0, used, total.take(used, 0))
+
+
+def _in_order(places: np.ndarray, n: int) -> np.ndarray:
+    """The order that sorts places below ``n``; short numbers are sorted faster."""
+    return np.argsort(places.astype(np.uint16) if n <= 1 << 16 else places, kind="stable")
+
+
+def _begins(values: np.ndarray) -> np.ndarray:
+    """Where each stretch of equal values begins."""
+    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(np.clip(-x, -30, 30)))
 
 
+class Scorer:
+    """Probabilities under finished parameters.
+
+    A group's score is a sum of what the last word and the one before it give, so its
+    exponential is a product. Those of all words are kept, and the sum over all groups
+    takes one product of two rows for each token. Where the two words want groups so different
+    that the product is too small to be exact, the sum is taken over the scores themselves.
+    """
+
+    def __init__(self, parameters: Parameters):
+        self._parameters = context, position, _, groups = parameters
+        self._given = []
+        for weights, bias in zip(position, (groups[:, -1], 0), strict=True):
+            scores = (context * weights) @ groups[:, :-1].T + bias
+            most = scores.max(1, keepdims=True)
+            self._given.append((np.exp(scores - most), most[:, 0].astype(np.float64)))
+
+    def log_probabilities(self, *texts: np.ndarray) -> np.ndarray:
+        """Natural log of each word's probability after the words before it, the texts one after another."""
+        context, position, rows, groups = self._parameters
+        last, before = (np.concatenate(x) for x in zip(*(contexts(t, len(rows)) for t in texts), strict=True))
+        word, members = np.concatenate(texts), len(rows) // len(groups)
+        group = word // members
+        order = _in_order(group, len(groups))
+        (one, most_one), (two, most_two) = self._given
+        found = np.empty(len(word), np.float64)
+        begins = _begins(group[order]).tolist()
+        for begin, end in zip(begins, [*begins[1:], len(word)], strict=True):
+            g = int(group[order[begin]])
+            table = np.ascontiguousarray(rows[g * members : (g + 1) * members].T)
+            for at in range(begin, end, BATCH):
+                own = order[at : min(at + BATCH, end)]
+                a, b = last[own], before[own]
+                sought = np.ones((len(own), SIZE + 1), np.float32)
+                sought[:, :-1] = context.take(a, 0) * position[0] + context.take(b, 0) * position[1]
+                total = np.einsum("ij,ij->i", one.take(a, 0), two.take(b, 0))
+                everything = np.log(np.maximum(total, LEAST)) + most_one[a] + most_two[b]
+                small = np.flatnonzero(total < LEAST)
+                if len(small):
+                    scores = sought[small] @ groups.T
+                    most = scores.max(1)
+                    everything[small] = most + np.log(np.exp(scores - most[:, None]).sum(1))
+                found[own] = sought @ groups[g] - everything + _normalised(sought, table, word[own] - g * members)
+        return found
+
+
 def _normalised(sought: np.ndarray, table: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Log-probability of the chosen row of ``table`` for each row of ``sought``."""
-    scores = sought @ table.T
+    """Log-probability of the chosen column of ``table`` for each row of ``sought``."""
+    scores = sought @ table
     np.clip(scores, -MOST, MOST, out=scores)
     own = scores[np.arange(len(chosen)), chosen]
-    return own - np.log(np.exp(scores, out=scores).sum(1))
+    return own - np.log(np.exp(scores, out=scores) @ np.ones(table.shape[1], np.float32))
 
 
 def log_probabilities(model: Parameters, *texts: np.ndarray) -> np.ndarray:
-    """Natural log of each word's probability after the words before it, the texts one after another."""
-    context, position, rows, groups = model
-    last, before = (np.concatenate(x) for x in zip(*(contexts(t, len(rows)) for t in texts), strict=True))
-    word, members = np.concatenate(texts), len(rows) // len(groups)
-    sought = np.ones((len(word), SIZE + 1), np.float32)
-    sought[:, :-1] = context[last] * position[0] + context[before] * position[1]
-    group, found = word // members, np.empty(len(word), np.float64)
-    for at in range(0, len(word), BATCH):
-        found[at : at + BATCH] = _normalised(sought[at : at + BATCH], groups, group[at : at + BATCH])
-    order = np.argsort(group.astype(np.uint16), kind="stable")
-    ends = np.cumsum(np.bincount(group, minlength=len(groups)))
-    for g in np.unique(group).tolist():
-        for at in range(ends[g - 1] if g else 0, ends[g], BATCH):
-            own = order[at : min(at + BATCH, ends[g])]
-            found[own] += _normalised(sought[own], rows[g * members : (g + 1) * members], word[own] % members)
-    return found
+    """:meth:`Scorer.log_probabilities` for a single use of a model."""
+    return Scorer(model).log_probabilities(*texts)

@@ -48,6 +48,8 @@ BLOCK = 256
 #: Tokens that a task looks up before it learns from them, or scores them.
 HELD = 1 << 18
 HASH_SEED = 42
+#: How rows of the model are written: there are fewer than 65,536.
+ROW = np.dtype("<u2")
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -91,8 +93,12 @@ class Vocabulary(NamedTuple):
         return place, row, hashes
 
 
-def _train(texts: DataFrame, vocabulary, begin: lblm.Parameters) -> lblm.Parameters:
-    """The average of the models that all partitions of ``texts`` train from one beginning."""
+def _unpacked(rows: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(rows.as_buffer(), ROW).astype(np.int32)
+
+
+def _train(texts: DataFrame, begin: lblm.Parameters) -> lblm.Parameters:
+    """The average of the models that all partitions of ``texts``, as rows of the model, train from one beginning."""
     sent = texts.sparkSession.sparkContext.broadcast(begin)
     n = len(begin.rows)
 
@@ -113,7 +119,7 @@ def _train(texts: DataFrame, vocabulary, begin: lblm.Parameters) -> lblm.Paramet
 
         for batch in batches:
             for text in batch.column(0):
-                row = vocabulary.value.look_up((text.as_py() or b"").lower().split())[1]
+                row = _unpacked(text)
                 words.append((*lblm.contexts(row, n), row))
                 held += len(row)
                 if held >= HELD:
@@ -176,48 +182,60 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     frequencies = np.zeros(len(row_of))
     frequencies[row_of[:own]], frequencies[row_of[own : own + shared]] = frequent[:own], in_row[0]
-    model = spark.sparkContext.broadcast(_train(texts, vocabulary, lblm.start(frequencies, groups)))
     # Log10 of what a word's count gives it, and of what its row has in all; rare words get
     # their counts from the join below.
     logs = np.append(np.log10(frequent + EXTRA), 0.0)
     row_logs = np.zeros(len(row_of))
     row_logs[row_of[own : own + shared]] = np.log10(in_row[0] + EXTRA * (in_row[1] + 1))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            rows, hashes, texts, modelled, held = [], [], [], [], 0
+            rows, hashes = [], []
             for text in batch.column(2):
                 place, found, unknown = vocabulary.value.look_up((text.as_py() or b"").lower().split())
                 # A word with a row of its own has all of it.
                 within = logs[place[place >= own]].sum() - row_logs[found].sum()
-                rows.append((row, len(place), float(logs[place].sum()), float(within)))
+                rows.append((row, len(place), float(logs[place].sum()), float(within), found.astype(ROW).tobytes()))
                 hashes.append(unknown)
-                texts.append(found)
-                held += len(found)
                 row += 1
-                if held >= HELD or row - rows[0][0] == len(batch):
-                    begins = np.cumsum([0, *map(len, texts[:-1])])
-                    modelled += (np.add.reduceat(lblm.log_probabilities(model.value, *texts), begins) / np.log(10)).tolist()
-                    texts, held = [], 0
-            rows = [(*r[:3], r[3] + m) for r, m in zip(rows, modelled, strict=True)]
-            columns = [pa.array(c) for c in zip(*rows, strict=True)] if rows else [pa.array([], t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64())]
+            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary())
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True) if rows else [[]] * len(kinds), kinds, strict=True)]
             ends = np.cumsum([0, *map(len, hashes)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *hashes])))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), *columns, lists],
-                names=["doc_id", "held_out", "row", "n_tokens", "by_count", "modelled", "rare"],
+                names=["doc_id", "held_out", "row", "n_tokens", "by_count", "within", "rows", "rare"],
             )
 
+    # Words are looked up once, for training and for scores.
     ids = docs.schema["doc_id"].dataType.simpleString()
-    scored = docs.select("doc_id", held_out.alias("held_out"), F.col("text").cast("binary")).mapInArrow(
-        score, f"doc_id {ids}, held_out boolean, row bigint, n_tokens bigint, by_count double, modelled double, rare array<bigint>"
+    encoded = docs.select("doc_id", held_out.alias("held_out"), F.col("text").cast("binary")).mapInArrow(
+        encode, f"doc_id {ids}, held_out boolean, row bigint, n_tokens bigint, by_count double, within double, rows binary, rare array<bigint>"
     ).checkpoint()
-    words = scored.select("row", F.explode("rare").alias("hash"))
+    model = spark.sparkContext.broadcast(_train(encoded.where("not held_out").select("rows"), lblm.start(frequencies, groups)))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = lblm.Scorer(model.value)
+        for batch in batches:
+            texts, modelled, held = [], [], 0
+            for i, text in enumerate(batch["rows"], 1):
+                texts.append(_unpacked(text))
+                held += len(texts[-1])
+                if held >= HELD or i == len(batch):
+                    begins = np.cumsum([0, *map(len, texts[:-1])])
+                    modelled.append(np.add.reduceat(scorer.log_probabilities(*texts), begins) / np.log(10))
+                    texts, held = [], 0
+            total = np.concatenate([np.zeros(0), *modelled]) + batch["within"].to_numpy()
+            yield batch.drop_columns(["within", "rows"]).append_column("modelled", pa.array(total))
+
+    scored = encoded.select("doc_id", "held_out", "row", "n_tokens", "by_count", F.size("rare").alias("n_rare"), "within", "rows").mapInArrow(
+        score, f"doc_id {ids}, held_out boolean, row bigint, n_tokens bigint, by_count double, n_rare int, modelled double")
+    words = encoded.select("row", F.explode("rare").alias("hash"))
     hashed = counts.select(F.xxhash64("word").alias("hash"), "n")
     met = words.join(hashed, "hash").groupBy("row").agg(F.sum(F.log10(F.col("n") + EXTRA)).alias("rare_log"), F.count("*").alias("rare_known"))
     known = F.coalesce("rare_known", F.lit(0))
-    unseen = F.size("rare") - known
+    unseen = F.col("n_rare") - known
     rare_log = F.coalesce("rare_log", F.lit(0.0)) + unseen * F.log10(F.lit(EXTRA))
     everything = float(np.log10(tokens + EXTRA * (kinds + 1)))
     return scored.join(met, "row", "left").select(

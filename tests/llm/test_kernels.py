@@ -94,6 +94,24 @@ def test_model_probabilities_sum_to_one():
         assert sum(chances) == pytest.approx(1, rel=1e-5)
 
 
+def test_kept_group_sums_give_the_same_probabilities():
+    random, (groups, ranks) = np.random.default_rng(1), lblm.dealt(200)
+    n = len(ranks)
+    # Groups get scores so far apart that some sums of their exponentials are tiny.
+    shapes = ((n + 1, 16, 1), (2, 16, 1), (n, 17, 1), (groups, 17, 8))
+    model = lblm.Parameters(*(random.normal(0, wide, (rows, columns)).astype(np.float32) for rows, columns, wide in shapes))
+    scorer, texts = lblm.Scorer(model), [random.integers(0, n, size) for size in (1, 40, 3000)]
+    want = []
+    for text in texts:
+        for last, before, word in zip(*lblm.contexts(text, n), text, strict=True):
+            sought = np.append(model.context[last] * model.position[0] + model.context[before] * model.position[1], 1).astype(float)
+            g = word // (n // groups)
+            for table, own in ((model.groups, g), (model.rows[g * (n // groups) :][: n // groups], word % (n // groups))):
+                scores = table @ sought
+                want.append(scores[own] - scores.max() - np.log(np.exp(scores - scores.max()).sum()))
+    assert scorer.log_probabilities(*texts) == pytest.approx(np.reshape(want, (-1, 2)).sum(1), rel=1e-4, abs=1e-3)
+
+
 def test_model_learns_what_follows():
     # Every word of 60 is followed by the next one; the last is rare.
     words = np.concatenate([np.tile(np.arange(59), 8000), np.tile(np.arange(60), 200)])
