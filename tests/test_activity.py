@@ -99,6 +99,25 @@ def test_ease_of_subjects_is_the_least_squares_fit(spark):
     assert league["school2"]["adjusted_mean"] == pytest.approx(np.mean([r[3] - got[r[2]] for r in own]))
 
 
+def test_related_questions_of_odd_posts(spark):
+    ask = lambda i, body: (i, 1, None, None, 0, body)
+    rows = [ask(1, "Blue whale song, blue whale song"), ask(2, "blue whale SONG"), ask(3, "whale song"), ask(4, "rare bird"), ask(5, None), ask(6, "")]
+    rows += [ask(2, "blue whale SONG"), ask(None, "blue whale"), (7, 2, 1, None, 0, "rare bird"), (8, None, None, None, 0, "whale song")]
+    posts = spark.createDataFrame(rows, POST)
+    related = lambda **kw: sorted(tuple(r) for r in activity.related_questions(posts, **kw).collect())
+    assert related() == [(1, 1, 2, 2), (1, 2, 3, 1), (2, 1, 1, 2), (2, 2, 3, 1), (3, 1, 1, 1), (3, 2, 2, 1)]
+    assert related(k=1) == [(1, 1, 2, 2), (2, 1, 1, 2), (3, 1, 1, 1)]
+    # "whale song" occurs five times, "blue whale" four times.
+    assert related(common=5) == [(1, 1, 2, 1), (2, 1, 1, 1)] and related(common=4) == []
+    assert activity.related_questions(posts.limit(0)).count() == 0
+
+
+def test_phrases_are_summed_before_they_are_shuffled(spark, sf0001):
+    plan = plans.related_questions(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    by_phrase = [line for line in plan.splitlines() if "Exchange hashpartitioning(phrase" in line]
+    assert len(by_phrase) == 2 and not any("post_id" in line for line in by_phrase)
+
+
 def test_first_answers_in_any_order_of_arrival(spark, scratch):
     batches = [[post(5, 1, at(9)), post(1, None, at(8))], [post(4, 1, at(7, 30)), post(5, 1, at(9)), post(6, 2, at(9))], [post(3, 1, at(7, 30)), post(2, None, at(9, 30))]]
     want = [{(1, at(8), 5, at(9))}, {(1, at(8), 4, at(7, 30))}, {(1, at(8), 3, at(7, 30)), (2, at(9, 30), 6, at(9))}]
