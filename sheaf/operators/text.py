Concordance: gather a word's lines in parts before the shuffle

Symptom: prose_concordance shuffled 165 MB for 0.02 GB of prose lines.
Evidence: the first shuffle sent word, file and line number for each line that a word is in, 4.4 million rows and 91 MB, only to count a word once in its line; the second sent 3.0 million half-gathered lists.
Fix: each task gathers a word's line numbers as lists, one for each 4,096 lines of a file, and these lists are shuffled; the final list joins them.
Effect: at 1 GB of input CPU 696 -> 604 s, shuffle 1.91 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 31 -> 32 s, peak JVM execution memory of a task 537 -> 0 MB; at 6 GB of input CPU 3500 -> 2751 s, shuffle 10.89 -> 7.73 GB, spill 2.98 -> 3.18 GB, read 1.09 -> 1.09 GB, longest task 110 -> 90 s, peak JVM execution memory of a task 885 -> 0 MB; with hot keys, at 1 GB of input CPU 613 -> 634 s, shuffle 1.91 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 26 -> 34 s, peak JVM execution memory of a task 537 -> 0 MB.

@@ -30,6 +30,8 @@ MIN_WORD_LEN = 7
 MIN_PAIR_LEN = 4
 MIN_PHRASE_COUNT = 200
 VOWELS = "aeiou"
+#: Neighbouring lines of a file whose numbers a word gathers in one list first.
+LINES_IN_PART = 4096
 
 
 # ---- prose lines -------------------------------------------------------------------
@@ -114,11 +116,14 @@ def concordance(lines: DataFrame) -> DataFrame:
     """``word, source, count, lines``: where each cleaned token occurs.
 
     ``lines`` holds the numbers of the file's lines with the word, ascending and each once.
-    Occurrences are counted per line before they are shuffled by word and file.
+    A word's lines gather in parts before they are shuffled, so the word travels once for a
+    part, not for every line, and many tasks share the lines of a frequent word.
     """
-    per_line = _nonempty_tokens(lines, keep=["line_no"]).groupBy("token", "source", "line_no").agg(F.count("*").alias("n"))
-    return per_line.groupBy(F.col("token").alias("word"), "source").agg(
-        F.sum("n").alias("count"), F.sort_array(F.collect_list("line_no")).alias("lines"))
+    tokens = _nonempty_tokens(lines, keep=["line_no"])
+    parts = tokens.groupBy("token", "source", F.floor(F.col("line_no") / LINES_IN_PART).alias("part")).agg(
+        F.count("*").alias("n"), F.collect_set("line_no").alias("lines"))
+    return parts.groupBy(F.col("token").alias("word"), "source").agg(
+        F.sum("n").alias("count"), F.sort_array(F.flatten(F.collect_list("lines"))).alias("lines"))
 
 
 # ---- forum post bodies -------------------------------------------------------------

@@ -127,3 +127,17 @@ def test_frequent_phrases_equal_exact_heavy_hitters(spark, sf001):
     n = sum(exact.values())
     assert {p for p, c in exact.items() if c >= support * n} <= set(got)
     assert all(exact[p] >= 0.9 * support * n and exact[p] == c for p, c in got.items())
+
+
+def test_concordance_of_odd_lines(spark):
+    rows = [("a", 1, "The the, end"), ("a", 5000, "the\r"), ("a", 5000, "the end"), ("a", 2, None), ("a", 3, " "), ("a", None, "the"), (None, 1, "the"), ("b", None, "end")]
+    lines = spark.createDataFrame(rows, "source string, line_no bigint, line string")
+    got = {(r["word"], r["source"]): (r["count"], r["lines"]) for r in text.concordance(lines).collect()}
+    assert got == {("the", "a"): (5, [1, 5000]), ("end", "a"): (2, [1, 5000]), ("the", None): (1, [1]), ("end", "b"): (1, [])}
+
+
+def test_concordance_ships_no_single_lines(spark):
+    lines = spark.createDataFrame([("a", 1, "the end")], "source string, line_no bigint, line string")
+    plan = text.concordance(lines)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("line_no" in line for line in shuffles)
