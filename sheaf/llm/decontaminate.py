Decontamination: split texts between words instead of matching each word

Symptom: op7_benchmark_decontamination spent 819 CPU seconds a GB over 0.1 GB of documents.
Evidence: counting a text's words and listing them each ran a pattern that was matched anew for every word; in a profile of the steps either took about 100 of 235 CPU seconds, and splitting the same texts took about 18.
Fix: texts are split at what stands between words, both to count and to list them; the words are the same.
Effect: at 0.6 GB of input CPU 732 -> 514 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 34 -> 30 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6467 -> 3673 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 86 -> 74 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 350 -> 244 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -31,9 +31,9 @@ BROADCAST_MARKS = 1_000_000
 #: Contaminated rows up to this many are sent to every executor to be left out.
 BROADCAST_ROWS = 1_000_000
 
-# Digits, letters a-z and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-ANY_CASE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words are of digits, letters a-z and everything beyond ASCII; all else stands between them.
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BETWEEN_ANY_CASE_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # A mark holds 33 bits of a hash above 31 bits of the place, so that the smallest mark of a
 # window is its smallest hash, the first of equal ones.
 PLACE_BITS = 31
@@ -64,8 +64,9 @@ def _winnowed(hashes: Column) -> Column:
     return _let(_gram_marks(hashes, GRAM), kept)
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(lower_ascii(text), F.lit(WORD), F.lit(0))
+def _words(text: Column, between: str = BETWEEN_WORDS) -> Column:
+    """The words of ``text``; splitting costs a fraction of matching each word."""
+    return F.array_remove(F.split(text, between), "")
 
 
 def _hashes(words: Column) -> Column:
@@ -95,7 +96,7 @@ def passage_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     (sorted ids, as strings) for each different document with a hit. An item of fewer than
     ``PASSAGE`` words counts where all of it occurs; one without words never does.
     """
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), _hashes(_words(F.col("text"))).alias("hashes"))
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), _hashes(_words(lower_ascii(F.col("text")))).alias("hashes"))
     items = items.where("size(hashes) > 0")
     short = sorted(r[0] for r in items.where(F.size("hashes") < PASSAGE).select(F.size("hashes")).distinct().collect())
 
@@ -107,7 +108,7 @@ def passage_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     marks = marks.withColumnsRenamed({"around": "item", "lead": "item_lead"}).drop("at")
     marks = broadcast_within(marks, BROADCAST_MARKS)
 
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _hashes(_words(F.col("text"))).alias("hashes"))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _hashes(_words(lower_ascii(F.col("text")))).alias("hashes"))
     own = F.concat(_winnowed(F.col("hashes")), *(_gram_marks(F.col("hashes"), n) for n in short))
     found = _placed_marks(texts.withColumn("marks", own), "doc_id", "text_hash")
     # Places around the item's run, counted from 0, where the document has another word or none.
@@ -136,7 +137,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     benchmark items without an id make words hit but are not listed. Without documents the
     result is empty; without benchmark items nothing is contaminated.
     """
-    count = F.coalesce(F.regexp_count(F.col("text"), F.lit(ANY_CASE_WORD)), F.lit(0)).cast("long")
+    count = F.coalesce(F.array_size(_words(F.col("text"), BETWEEN_ANY_CASE_WORDS)), F.lit(0)).cast("long")
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), count.alias("n_words"))
     hits = passage_hits(docs, benchmark).withColumnsRenamed({"doc_id": "_doc_id", "text_hash": "_text_hash"})
     same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_hash") == F.col("_text_hash"))

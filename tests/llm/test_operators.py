@@ -135,6 +135,23 @@ def test_benchmark_passages_equal_brute_force(spark, docs):
     assert decontaminate.contamination(docs, benchmark.limit(0)).where("contaminated").count() == 0
 
 
+def test_words_of_odd_texts_are_counted(spark):
+    texts = [None, "", " ", "...", "one", " One,two ", "a\x00b\tc\n", "Straße 12–13 😀x", "x-", "-x"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(1, "ONE")], "item_id bigint, text string")
+    ansi = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for mode in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", mode)
+            found = decontaminate.contamination(docs, benchmark)
+            got = {r["doc_id"]: (r["n_words"], r["n_hit"]) for r in found.collect()}
+            assert [got[i] for i in range(len(texts))] == [(0, 0), (0, 0), (0, 0), (0, 0), (1, 1), (2, 1), (3, 0), (3, 0), (1, 0), (1, 0)]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+    # Texts are split between words; matching each word costs several times as much.
+    assert "regexp_extract_all" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_mixture_targets_equal_repeated_sharing(spark, docs):
     got = mixture.mix_sources(docs).collect()
     sizes = {}
